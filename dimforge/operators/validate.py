@@ -90,6 +90,7 @@ def flag_violations(
     only: Iterable[str] | None = None,
     skip: Iterable[str] = (),
     key_copies: DataFrame | None = None,
+    output: str = VIOLATIONS,
 ) -> DataFrame:
     """Add the ``violations`` array naming every rule each row breaks.
 
@@ -99,7 +100,8 @@ def flag_violations(
     an append cannot repeat them. ``only``/``skip`` select rules by name or
     kind. ``key_copies`` (key, ``copies``) may supply the number of rows per
     non-NULL key when it is cheaper to derive than by grouping the candidate
-    (for a join result, from the per-key counts of its inputs).
+    (for a join result, from the per-key counts of its inputs). ``output``
+    names the added column.
     """
     rules = _selected(contract, only, skip)
     parents = dict(parents or {})
@@ -139,7 +141,7 @@ def flag_violations(
         arr = F.array_compact(F.array(*parts))
     else:
         arr = F.array().cast("array<string>")
-    out = flagged.withColumn(VIOLATIONS, arr)
+    out = flagged.withColumn(output, arr)
     helpers = [c for c in out.columns
                if c.startswith("__pk_broken") or c.startswith("__fk_ok_") or c == SALT]
     return out.drop(*helpers)

@@ -41,7 +41,7 @@ AS_OF = dt.date(2025, 12, 31)
 
 INTERNAL = "cust_internal"
 EXTERNAL = "cust_external"
-CHANNELS = "channel_src"
+CHANNEL_SOURCE = "channel_src"
 KEY_MAP = "country_key_map"
 DELETE_REQUESTS = "country_delete_req"
 
@@ -154,7 +154,7 @@ REQUIRED_STAGING = {
          DECIMAL_18_2 if c == "cust_credit_limit" else "string")
         for c in EXTERNAL_FIELDS
     ],
-    CHANNELS: [(c, "int" if c == "channel_id" else "string") for c in CHANNEL_FIELDS],
+    CHANNEL_SOURCE: [(c, "int" if c == "channel_id" else "string") for c in CHANNEL_FIELDS],
 }
 
 
@@ -168,7 +168,7 @@ def read_external(spark: SparkSession, folder: str, extra: list[str] | None = No
 
 
 def read_channels(spark: SparkSession, folder: str) -> DataFrame:
-    return read_source(spark, staging_path(folder, CHANNELS), CHANNEL_FIELDS)
+    return read_source(spark, staging_path(folder, CHANNEL_SOURCE), CHANNEL_FIELDS)
 
 
 # --------------------------------------------------------------- candidates

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -39,6 +40,7 @@ class LoadResult:
     loaded: bool
     rows_written: int
     commit: str | None
+    report_path: str | None = None
 
     def report(self, *columns: str) -> DataFrame:
         """One row per offending row and broken rule."""
@@ -62,6 +64,8 @@ def validated_append(
     *,
     as_of: dt.date,
     parents: Mapping[str, DataFrame] | None = None,
+    key_copies: DataFrame | None = None,
+    report_columns: tuple[str, ...] | None = None,
 ) -> LoadResult:
     """Validate ``candidate`` against ``contract`` and append it all-or-nothing.
 
@@ -69,20 +73,28 @@ def validated_append(
     table's lock, so a repeated load is refused as a whole. The candidate is
     flagged and written once to the shared scratch folder; the check counts
     that snapshot and the append converts and copies it, so both see the
-    same rows. A rule failure writes nothing to the table.
+    same rows. A rule failure writes nothing to the table; the violation
+    report (``report_columns`` plus ``rule_name``, default the key) is then
+    written beside it under ``_rejected/`` where table reads do not look.
     """
     ensure_table(spark, contract, path)
     with table_lock(spark, path):
         existing = read_table(spark, contract, path).select(contract.key.field)
         flagged = flag_violations(
-            candidate, contract, as_of=as_of, parents=parents, existing_keys=existing
+            candidate, contract, as_of=as_of, parents=parents, existing_keys=existing,
+            key_copies=key_copies,
         )
         snapshot = materialize(spark, flagged, new_scratch_path(spark, f"candidate-{contract.table.lower()}"))
         n, bad = load_counts(snapshot)
         converted = conform(snapshot, contract)
         commit = None
+        report_path = None
         if bad == 0 and n > 0:
             commit = append_atomic(spark, converted, path)
+        elif bad > 0:
+            cols = report_columns or (contract.key.field,)
+            report_path = f"{path}/_rejected/{uuid.uuid4().hex}"
+            snapshot.select(*cols, F.explode(VIOLATIONS).alias("rule_name")).write.parquet(report_path)
         return LoadResult(
             table=contract.table,
             flagged=snapshot,
@@ -92,4 +104,5 @@ def validated_append(
             loaded=bad == 0,
             rows_written=n if bad == 0 else 0,
             commit=commit,
+            report_path=report_path,
         )
