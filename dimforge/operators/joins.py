@@ -12,9 +12,14 @@ from pyspark.sql import functions as F
 # them only stops a mass of NULL keys from hashing into one shuffle partition.
 NULL_KEY_SPREAD = 4096
 
-# Name of the salt column. A join output that keeps it stays partitioned by
-# (key, salt), so a later join on the same key can reuse that partitioning.
-SALT = "__null_key_salt"
+# Prefix of salt columns. A salt belongs to the key it was made for (the
+# column is named after it); a join output that keeps it stays partitioned by
+# (key, salt), so a later join on the same key reuses that partitioning.
+SALT = "__salt_"
+
+
+def salt_column(keys: Sequence[str]) -> str:
+    return SALT + "_".join(keys)
 
 
 def _any_null(keys: Sequence[str]) -> Column:
@@ -41,31 +46,32 @@ def left_join_on_key(
     Rows whose key is NULL are given distinct salt values, so the shuffle of
     the join does not send all of them to one task. The right side gets salt
     0 for every non-NULL key, so matches are exactly those of ``key = key``.
-    If ``left`` already carries a salt column it is reused.
+    If ``left`` already carries the salt of the same key it is reused.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    if SALT in left.columns:
+    salt = salt_column(keys)
+    if salt in left.columns:
         salted_left = left
     else:
         salted_left = left.withColumn(
-            SALT,
+            salt,
             F.when(_any_null(keys),
                    F.pmod(F.monotonically_increasing_id(), F.lit(NULL_KEY_SPREAD)) + 1)
             .otherwise(F.lit(0).cast("bigint")),
         )
-    salted_right = right.withColumn(SALT, _right_salt(keys))
-    joined = salted_left.join(salted_right, keys + [SALT], "left")
-    return joined if keep_salt else joined.drop(SALT)
+    salted_right = right.withColumn(salt, _right_salt(keys))
+    joined = salted_left.join(salted_right, keys + [salt], "left")
+    return joined if keep_salt else joined.drop(salt)
 
 
 def keyed_flag(left: DataFrame, keys: DataFrame, key: str, flag: str) -> DataFrame:
     """Add boolean ``flag``: whether the row's non-NULL ``key`` is in ``keys``.
 
     ``keys`` must hold each key at most once (callers pass an aggregate). A
-    salt column on ``left`` is kept, so several flags in a row reuse one
-    partitioning of ``left``.
+    salt of the same key on ``left`` is reused and kept, so several flags on
+    one key reuse one partitioning of ``left``.
     """
     marked = keys.select(F.col(key)).withColumn(flag, F.lit(True))
-    keep = SALT in left.columns
+    keep = salt_column([key]) in left.columns
     joined = left_join_on_key(left, marked, key, keep_salt=keep)
     return joined.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))

@@ -143,7 +143,7 @@ def flag_violations(
         arr = F.array().cast("array<string>")
     out = flagged.withColumn(output, arr)
     helpers = [c for c in out.columns
-               if c.startswith("__pk_broken") or c.startswith("__fk_ok_") or c == SALT]
+               if c.startswith("__pk_broken") or c.startswith("__fk_ok_") or c.startswith(SALT)]
     return out.drop(*helpers)
 
 

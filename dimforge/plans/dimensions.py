@@ -31,7 +31,7 @@ from dimforge.contract import (
     year_between,
 )
 from dimforge.operators.enrich import enrich, key_counts
-from dimforge.operators.joins import SALT
+from dimforge.operators.joins import salt_column
 from dimforge.operators.extract import extract_dimension
 from dimforge.sources.staging import read_source, staging_path
 
@@ -219,7 +219,7 @@ def customer_candidate(
             F.coalesce(F.col("matched"), F.lit(False)).alias("matched"),
         ]
     if keep_salt:
-        cols.append(F.col(SALT))
+        cols.append(F.col(salt_column(["cust_id"])))
     return merged.select(*cols)
 
 

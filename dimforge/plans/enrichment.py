@@ -43,7 +43,7 @@ SELECT TRY_CAST(cust_id AS INTEGER) AS cust_id, cust_gender,
                    AND TRY_CAST(cust_year_of_birth AS INTEGER) IS NULL THEN 'cust_year_of_birth' END,
          CASE WHEN cust_credit_limit IS NOT NULL
                    AND TRY_CAST(cust_credit_limit AS DECIMAL(18,2)) IS NULL THEN 'cust_credit_limit' END
-       ], x -> x IS NOT NULL) AS lost
+       ], lambda x: x IS NOT NULL) AS lost
 FROM cust_external
 """
 

@@ -291,3 +291,215 @@ def violation_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Rows breaking each rule, per table, over a full v2 validation run."""
     flagged = flagged_candidates(spark, folder)
     return _union([rule_counts(df, table) for table, df in flagged.items()])
+
+
+# ------------------------------------------------------------ reference SQL
+# Reference SQL (DuckDB dialect) stating what the rule reports return, over
+# the staging extracts as views under their table names. VALIDATION_CTES
+# builds the three candidates and one report per table: one row per
+# candidate row and broken v2 rule.
+VALIDATION_CTES = """
+WITH country AS (
+  SELECT DISTINCT country_id, country_name, country_subregion, country_region
+  FROM cust_internal
+), customer AS (
+  SELECT i.cust_id, i.cust_first_name, i.cust_last_name,
+         COALESCE(e.cust_gender, i.cust_gender) AS cust_gender,
+         i.cust_main_phone_number, i.cust_email, i.cust_street_address,
+         i.cust_postal_code, i.cust_city, i.cust_state_province, i.country_id,
+         e.cust_year_of_birth, e.cust_marital_status, e.cust_income_level,
+         e.cust_credit_limit
+  FROM cust_internal i LEFT JOIN cust_external e ON i.cust_id = e.cust_id
+), channel AS (
+  SELECT channel_id, channel_desc AS channels_desc, channel_class, channel_total
+  FROM channel_src
+), country_report AS (
+  SELECT country_id, country_name, 'NOT_NULL:COUNTRY_ID' AS rule_name FROM country WHERE country_id IS NULL
+  UNION ALL SELECT country_id, country_name, 'NOT_NULL:COUNTRY_NAME' FROM country WHERE country_name IS NULL
+  UNION ALL SELECT country_id, country_name, 'NOT_NULL:COUNTRY_SUBREGION' FROM country WHERE country_subregion IS NULL
+  UNION ALL SELECT country_id, country_name, 'NOT_NULL:COUNTRY_REGION' FROM country WHERE country_region IS NULL
+  UNION ALL SELECT country_id, country_name, 'LENGTH:COUNTRY_NAME' FROM country WHERE length(rtrim(country_name, ' ')) > 100
+  UNION ALL SELECT country_id, country_name, 'LENGTH:COUNTRY_SUBREGION' FROM country WHERE length(rtrim(country_subregion, ' ')) > 100
+  UNION ALL SELECT country_id, country_name, 'LENGTH:COUNTRY_REGION' FROM country WHERE length(rtrim(country_region, ' ')) > 100
+  UNION ALL SELECT country_id, country_name, 'TYPE:COUNTRY_ID' FROM country
+            WHERE country_id IS NOT NULL AND TRY_CAST(country_id AS INTEGER) IS NULL
+  UNION ALL SELECT country_id, country_name, 'PK_COUNTRY' FROM country
+            WHERE country_id IN (SELECT country_id FROM country WHERE country_id IS NOT NULL
+                                 GROUP BY country_id HAVING count(*) > 1)
+), country_parent AS (
+  SELECT country_id FROM country WHERE country_id IS NOT NULL
+  EXCEPT
+  SELECT country_id FROM country_report WHERE country_id IS NOT NULL
+), customer_report AS (
+  SELECT cust_id, 'NOT_NULL:CUST_ID' AS rule_name FROM customer WHERE cust_id IS NULL
+  UNION ALL SELECT cust_id, 'NOT_NULL:CUST_FIRST_NAME' FROM customer WHERE cust_first_name IS NULL
+  UNION ALL SELECT cust_id, 'NOT_NULL:CUST_LAST_NAME' FROM customer WHERE cust_last_name IS NULL
+  UNION ALL SELECT cust_id, 'NOT_NULL:COUNTRY_ID' FROM customer WHERE country_id IS NULL
+  UNION ALL SELECT cust_id, 'LENGTH:CUST_FIRST_NAME' FROM customer WHERE length(rtrim(cust_first_name, ' ')) > 50
+  UNION ALL SELECT cust_id, 'LENGTH:CUST_LAST_NAME' FROM customer WHERE length(rtrim(cust_last_name, ' ')) > 50
+  UNION ALL SELECT cust_id, 'LENGTH:CUST_GENDER' FROM customer WHERE length(rtrim(cust_gender, ' ')) > 1
+  UNION ALL SELECT cust_id, 'LENGTH:CUST_MAIN_PHONE_NUMBER' FROM customer WHERE length(rtrim(cust_main_phone_number, ' ')) > 25
+  UNION ALL SELECT cust_id, 'LENGTH:CUST_EMAIL' FROM customer WHERE length(rtrim(cust_email, ' ')) > 100
+  UNION ALL SELECT cust_id, 'LENGTH:CUST_STREET_ADDRESS' FROM customer WHERE length(rtrim(cust_street_address, ' ')) > 200
+  UNION ALL SELECT cust_id, 'LENGTH:CUST_POSTAL_CODE' FROM customer WHERE length(rtrim(cust_postal_code, ' ')) > 20
+  UNION ALL SELECT cust_id, 'LENGTH:CUST_CITY' FROM customer WHERE length(rtrim(cust_city, ' ')) > 100
+  UNION ALL SELECT cust_id, 'LENGTH:CUST_STATE_PROVINCE' FROM customer WHERE length(rtrim(cust_state_province, ' ')) > 100
+  UNION ALL SELECT cust_id, 'LENGTH:CUST_MARITAL_STATUS' FROM customer WHERE length(rtrim(cust_marital_status, ' ')) > 20
+  UNION ALL SELECT cust_id, 'LENGTH:CUST_INCOME_LEVEL' FROM customer WHERE length(rtrim(cust_income_level, ' ')) > 50
+  UNION ALL SELECT cust_id, 'TYPE:CUST_ID' FROM customer
+            WHERE cust_id IS NOT NULL AND TRY_CAST(cust_id AS INTEGER) IS NULL
+  UNION ALL SELECT cust_id, 'TYPE:COUNTRY_ID' FROM customer
+            WHERE country_id IS NOT NULL AND TRY_CAST(country_id AS INTEGER) IS NULL
+  UNION ALL SELECT cust_id, 'TYPE:CUST_YEAR_OF_BIRTH' FROM customer
+            WHERE cust_year_of_birth IS NOT NULL AND TRY_CAST(cust_year_of_birth AS INTEGER) IS NULL
+  UNION ALL SELECT cust_id, 'TYPE:CUST_CREDIT_LIMIT' FROM customer
+            WHERE cust_credit_limit IS NOT NULL AND TRY_CAST(cust_credit_limit AS DECIMAL(18,2)) IS NULL
+  UNION ALL SELECT cust_id, 'PK_CUSTOMER' FROM customer
+            WHERE cust_id IN (SELECT cust_id FROM customer WHERE cust_id IS NOT NULL
+                              GROUP BY cust_id HAVING count(*) > 1)
+  UNION ALL SELECT cust_id, 'FK_CUSTOMER_COUNTRY' FROM customer
+            WHERE country_id IS NOT NULL AND country_id NOT IN (SELECT country_id FROM country_parent)
+  UNION ALL SELECT cust_id, 'CK_CUSTOMER_GENDER' FROM customer WHERE cust_gender NOT IN ('M', 'F', 'U')
+  UNION ALL SELECT cust_id, 'CK_CUSTOMER_CREDITLIMIT' FROM customer
+            WHERE TRY_CAST(cust_credit_limit AS DECIMAL(18,2)) < 0
+  UNION ALL SELECT cust_id, 'CK_CUSTOMER_YOB' FROM customer
+            WHERE TRY_CAST(cust_year_of_birth AS INTEGER) NOT BETWEEN 1900 AND 2025
+  UNION ALL SELECT cust_id, 'CK_CUSTOMER_EMAIL' FROM customer WHERE NOT contains(cust_email, '@')
+), channel_report AS (
+  SELECT channel_id, channels_desc, 'NOT_NULL:CHANNEL_ID' AS rule_name FROM channel WHERE channel_id IS NULL
+  UNION ALL SELECT channel_id, channels_desc, 'NOT_NULL:CHANNELS_DESC' FROM channel WHERE channels_desc IS NULL
+  UNION ALL SELECT channel_id, channels_desc, 'NOT_NULL:CHANNEL_CLASS' FROM channel WHERE channel_class IS NULL
+  UNION ALL SELECT channel_id, channels_desc, 'LENGTH:CHANNELS_DESC' FROM channel WHERE length(rtrim(channels_desc, ' ')) > 100
+  UNION ALL SELECT channel_id, channels_desc, 'LENGTH:CHANNEL_CLASS' FROM channel WHERE length(rtrim(channel_class, ' ')) > 20
+  UNION ALL SELECT channel_id, channels_desc, 'LENGTH:CHANNEL_TOTAL' FROM channel WHERE length(rtrim(channel_total, ' ')) > 30
+  UNION ALL SELECT channel_id, channels_desc, 'TYPE:CHANNEL_ID' FROM channel
+            WHERE channel_id IS NOT NULL AND TRY_CAST(channel_id AS INTEGER) IS NULL
+  UNION ALL SELECT channel_id, channels_desc, 'PK_LL_CHANNELS' FROM channel
+            WHERE channel_id IN (SELECT channel_id FROM channel WHERE channel_id IS NOT NULL
+                                 GROUP BY channel_id HAVING count(*) > 1)
+)
+"""
+
+VALIDATE_CUSTOMER_BATCH_SQL = VALIDATION_CTES + "SELECT cust_id, rule_name FROM customer_report"
+
+VALIDATE_COUNTRY_BATCH_SQL = VALIDATION_CTES + (
+    "SELECT country_id, country_name, rule_name FROM country_report")
+
+VALIDATE_CHANNEL_BATCH_SQL = VALIDATION_CTES + (
+    "SELECT channel_id, channels_desc, rule_name FROM channel_report")
+
+VIOLATION_SUMMARY_SQL = VALIDATION_CTES + """
+SELECT 'COUNTRY' AS table_name, rule_name, count(*)::BIGINT AS violations FROM country_report GROUP BY rule_name
+UNION ALL
+SELECT 'CUSTOMER', rule_name, count(*)::BIGINT FROM customer_report GROUP BY rule_name
+UNION ALL
+SELECT 'LL_CHANNELS', rule_name, count(*)::BIGINT FROM channel_report GROUP BY rule_name
+"""
+
+RULE_NOT_NULL_SQL = VALIDATION_CTES + """
+SELECT 'COUNTRY' AS table_name, country_id AS row_key, split_part(rule_name, ':', 2) AS column_name
+FROM country_report WHERE rule_name LIKE 'NOT_NULL:%'
+UNION ALL
+SELECT 'CUSTOMER', cust_id, split_part(rule_name, ':', 2) FROM customer_report WHERE rule_name LIKE 'NOT_NULL:%'
+UNION ALL
+SELECT 'LL_CHANNELS', channel_id, split_part(rule_name, ':', 2) FROM channel_report WHERE rule_name LIKE 'NOT_NULL:%'
+"""
+
+RULE_MAX_LENGTH_SQL = VALIDATION_CTES + """, lengths AS (
+  SELECT 'COUNTRY' AS table_name, country_id AS row_key, c AS column_name, CAST(n AS INTEGER) AS length FROM (
+    SELECT country_id, 'COUNTRY_NAME' AS c, length(rtrim(country_name, ' ')) AS n, 100 AS lim FROM country
+    UNION ALL SELECT country_id, 'COUNTRY_SUBREGION', length(rtrim(country_subregion, ' ')), 100 FROM country
+    UNION ALL SELECT country_id, 'COUNTRY_REGION', length(rtrim(country_region, ' ')), 100 FROM country
+  ) WHERE n > lim
+  UNION ALL
+  SELECT 'CUSTOMER', cust_id, c, CAST(n AS INTEGER) FROM (
+    SELECT cust_id, 'CUST_FIRST_NAME' AS c, length(rtrim(cust_first_name, ' ')) AS n, 50 AS lim FROM customer
+    UNION ALL SELECT cust_id, 'CUST_LAST_NAME', length(rtrim(cust_last_name, ' ')), 50 FROM customer
+    UNION ALL SELECT cust_id, 'CUST_GENDER', length(rtrim(cust_gender, ' ')), 1 FROM customer
+    UNION ALL SELECT cust_id, 'CUST_MAIN_PHONE_NUMBER', length(rtrim(cust_main_phone_number, ' ')), 25 FROM customer
+    UNION ALL SELECT cust_id, 'CUST_EMAIL', length(rtrim(cust_email, ' ')), 100 FROM customer
+    UNION ALL SELECT cust_id, 'CUST_STREET_ADDRESS', length(rtrim(cust_street_address, ' ')), 200 FROM customer
+    UNION ALL SELECT cust_id, 'CUST_POSTAL_CODE', length(rtrim(cust_postal_code, ' ')), 20 FROM customer
+    UNION ALL SELECT cust_id, 'CUST_CITY', length(rtrim(cust_city, ' ')), 100 FROM customer
+    UNION ALL SELECT cust_id, 'CUST_STATE_PROVINCE', length(rtrim(cust_state_province, ' ')), 100 FROM customer
+    UNION ALL SELECT cust_id, 'CUST_MARITAL_STATUS', length(rtrim(cust_marital_status, ' ')), 20 FROM customer
+    UNION ALL SELECT cust_id, 'CUST_INCOME_LEVEL', length(rtrim(cust_income_level, ' ')), 50 FROM customer
+  ) WHERE n > lim
+  UNION ALL
+  SELECT 'LL_CHANNELS', channel_id, c, CAST(n AS INTEGER) FROM (
+    SELECT channel_id, 'CHANNELS_DESC' AS c, length(rtrim(channels_desc, ' ')) AS n, 100 AS lim FROM channel
+    UNION ALL SELECT channel_id, 'CHANNEL_CLASS', length(rtrim(channel_class, ' ')), 20 FROM channel
+    UNION ALL SELECT channel_id, 'CHANNEL_TOTAL', length(rtrim(channel_total, ' ')), 30 FROM channel
+  ) WHERE n > lim
+)
+SELECT table_name, row_key, column_name, length FROM lengths
+"""
+
+RULE_PRIMARY_KEY_SQL = VALIDATION_CTES + """
+SELECT 'COUNTRY' AS table_name, country_id AS key_value, count(*)::BIGINT AS copies
+FROM country WHERE country_id IS NOT NULL GROUP BY country_id HAVING count(*) > 1
+UNION ALL
+SELECT 'CUSTOMER', cust_id, count(*)::BIGINT FROM customer WHERE cust_id IS NOT NULL
+GROUP BY cust_id HAVING count(*) > 1
+UNION ALL
+SELECT 'LL_CHANNELS', channel_id, count(*)::BIGINT FROM channel WHERE channel_id IS NOT NULL
+GROUP BY channel_id HAVING count(*) > 1
+"""
+
+RULE_FOREIGN_KEY_SQL = VALIDATION_CTES + """
+SELECT cust_id, country_id FROM customer
+WHERE country_id IS NOT NULL AND country_id NOT IN (SELECT country_id FROM country_parent)
+"""
+
+RULE_TYPE_CONVERSION_SQL = VALIDATION_CTES + """
+SELECT 'COUNTRY' AS table_name, 'COUNTRY_ID' AS column_name, CAST(country_id AS VARCHAR) AS raw_value
+FROM country WHERE country_id IS NOT NULL AND TRY_CAST(country_id AS INTEGER) IS NULL
+UNION ALL SELECT 'CUSTOMER', 'CUST_ID', CAST(cust_id AS VARCHAR) FROM customer
+  WHERE cust_id IS NOT NULL AND TRY_CAST(cust_id AS INTEGER) IS NULL
+UNION ALL SELECT 'CUSTOMER', 'COUNTRY_ID', CAST(country_id AS VARCHAR) FROM customer
+  WHERE country_id IS NOT NULL AND TRY_CAST(country_id AS INTEGER) IS NULL
+UNION ALL SELECT 'CUSTOMER', 'CUST_YEAR_OF_BIRTH', CAST(cust_year_of_birth AS VARCHAR) FROM customer
+  WHERE cust_year_of_birth IS NOT NULL AND TRY_CAST(cust_year_of_birth AS INTEGER) IS NULL
+UNION ALL SELECT 'CUSTOMER', 'CUST_CREDIT_LIMIT', CAST(cust_credit_limit AS VARCHAR) FROM customer
+  WHERE cust_credit_limit IS NOT NULL AND TRY_CAST(cust_credit_limit AS DECIMAL(18,2)) IS NULL
+UNION ALL SELECT 'LL_CHANNELS', 'CHANNEL_ID', CAST(channel_id AS VARCHAR) FROM channel
+  WHERE channel_id IS NOT NULL AND TRY_CAST(channel_id AS INTEGER) IS NULL
+"""
+
+RULE_GENDER_SQL = VALIDATION_CTES + """
+SELECT cust_id, cust_gender FROM customer WHERE cust_gender NOT IN ('M', 'F', 'U')
+"""
+
+RULE_GENDER_CASE_INSENSITIVE_SQL = VALIDATION_CTES + """
+SELECT cust_id, cust_gender FROM customer
+WHERE upper(rtrim(cust_gender, ' ')) NOT IN ('M', 'F', 'U')
+"""
+
+RULE_MARITAL_STATUS_V1_SQL = VALIDATION_CTES + """
+SELECT cust_id, cust_marital_status FROM customer
+WHERE cust_marital_status NOT IN ('single', 'married', 'divorced', 'widow')
+"""
+
+RULE_INCOME_LEVEL_V1_SQL = VALIDATION_CTES + """
+SELECT cust_id, cust_income_level FROM customer
+WHERE cust_income_level NOT IN ('A', 'B', 'C', 'D', 'E', 'F', 'G', 'H')
+"""
+
+RULE_CREDIT_LIMIT_SQL = VALIDATION_CTES + """
+SELECT cust_id, TRY_CAST(cust_credit_limit AS DECIMAL(18,2)) AS cust_credit_limit FROM customer
+WHERE TRY_CAST(cust_credit_limit AS DECIMAL(18,2)) < 0
+"""
+
+RULE_BIRTH_YEAR_SQL = VALIDATION_CTES + """
+SELECT cust_id, cust_year_of_birth FROM customer
+WHERE TRY_CAST(cust_year_of_birth AS INTEGER) NOT BETWEEN 1900 AND 2025
+"""
+
+RULE_EMAIL_SQL = VALIDATION_CTES + """
+SELECT cust_id, cust_email FROM customer WHERE NOT contains(cust_email, '@')
+"""
+
+RULE_CHANNEL_CLASS_V1_SQL = VALIDATION_CTES + """
+SELECT channel_id, channel_class FROM channel
+WHERE channel_class NOT IN ('Direct', 'Indirect', 'Other')
+"""
