@@ -28,7 +28,7 @@ from dimforge.plans.dimensions import (
     read_external,
     read_internal,
 )
-from dimforge.plans.quality import candidates, flagged_candidates
+from dimforge.plans.quality import VALIDATION_CTES, candidates, flagged_candidates
 from dimforge.session import new_scratch_path
 from dimforge.sinks.tables import materialize
 
@@ -210,3 +210,55 @@ def contract_relaxation_search(spark: SparkSession, folder: str) -> DataFrame:
         final[(row[0], row[1])] = row
     return spark.createDataFrame(list(final.values()), RELAXATION_SCHEMA)
 
+
+
+# ------------------------------------------------------------ reference SQL
+WIDEN_COLUMN_SQL = VALIDATION_CTES + """
+SELECT 20::INTEGER AS max_length,
+       (count(*) FILTER (WHERE length(rtrim(cust_income_level, ' ')) > 20))::BIGINT AS violations
+FROM customer
+UNION ALL
+SELECT 50::INTEGER, (count(*) FILTER (WHERE length(rtrim(cust_income_level, ' ')) > 50))::BIGINT
+FROM customer
+"""
+
+DROP_RULE_SQL = VALIDATION_CTES + """
+SELECT 'CUSTOMER' AS table_name, 'CK_CUSTOMER_MARITAL' AS rule_name,
+       (count(*) FILTER (WHERE cust_marital_status NOT IN ('single', 'married', 'divorced', 'widow')))::BIGINT
+         AS violations_before, 0::BIGINT AS violations_after
+FROM customer
+UNION ALL
+SELECT 'CUSTOMER', 'CK_CUSTOMER_INCOME',
+       (count(*) FILTER (WHERE cust_income_level NOT IN ('A', 'B', 'C', 'D', 'E', 'F', 'G', 'H')))::BIGINT, 0
+FROM customer
+UNION ALL
+SELECT 'LL_CHANNELS', 'CK_CHANNEL_CLASS',
+       (count(*) FILTER (WHERE channel_class NOT IN ('Direct', 'Indirect', 'Other')))::BIGINT, 0
+FROM channel
+"""
+
+CONTRACT_VERSION_DIFF_SQL = VALIDATION_CTES + """, v1 AS (
+  SELECT 'COUNTRY' AS t, rule_name FROM country_report
+  UNION ALL SELECT 'CUSTOMER', rule_name FROM customer_report WHERE rule_name <> 'LENGTH:CUST_INCOME_LEVEL'
+  UNION ALL SELECT 'CUSTOMER', 'LENGTH:CUST_INCOME_LEVEL' FROM customer
+            WHERE length(rtrim(cust_income_level, ' ')) > 20
+  UNION ALL SELECT 'CUSTOMER', 'CK_CUSTOMER_MARITAL' FROM customer
+            WHERE cust_marital_status NOT IN ('single', 'married', 'divorced', 'widow')
+  UNION ALL SELECT 'CUSTOMER', 'CK_CUSTOMER_INCOME' FROM customer
+            WHERE cust_income_level NOT IN ('A', 'B', 'C', 'D', 'E', 'F', 'G', 'H')
+  UNION ALL SELECT 'LL_CHANNELS', rule_name FROM channel_report
+  UNION ALL SELECT 'LL_CHANNELS', 'CK_CHANNEL_CLASS' FROM channel
+            WHERE channel_class NOT IN ('Direct', 'Indirect', 'Other')
+), v2 AS (
+  SELECT 'COUNTRY' AS t, rule_name FROM country_report
+  UNION ALL SELECT 'CUSTOMER', rule_name FROM customer_report
+  UNION ALL SELECT 'LL_CHANNELS', rule_name FROM channel_report
+), a AS (SELECT t, rule_name, count(*) AS n FROM v1 GROUP BY t, rule_name),
+   b AS (SELECT t, rule_name, count(*) AS n FROM v2 GROUP BY t, rule_name)
+SELECT COALESCE(a.t, b.t) AS table_name, COALESCE(a.rule_name, b.rule_name) AS rule_name,
+       COALESCE(a.n, 0)::BIGINT AS violations_v1,
+       (CASE WHEN COALESCE(a.rule_name, b.rule_name) IN
+                  ('CK_CUSTOMER_MARITAL', 'CK_CUSTOMER_INCOME', 'CK_CHANNEL_CLASS') THEN NULL
+             ELSE COALESCE(b.n, 0) END)::BIGINT AS violations_v2
+FROM a FULL OUTER JOIN b ON a.t = b.t AND a.rule_name = b.rule_name
+"""

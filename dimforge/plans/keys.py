@@ -88,3 +88,69 @@ def country_rekey_apply(spark: SparkSession, folder: str) -> DataFrame:
         F.col("new_id").cast("bigint").alias("new_country_id"),
         F.col("country_name"),
     )
+
+
+# ------------------------------------------------------------ reference SQL
+# Parent ids, the customer candidate's country references, and the requests.
+KEY_CTES = """
+WITH parent AS (
+  SELECT DISTINCT country_id AS id FROM cust_internal WHERE country_id IS NOT NULL
+), child AS (
+  SELECT i.cust_id, i.country_id, i.country_name
+  FROM cust_internal i LEFT JOIN cust_external e ON i.cust_id = e.cust_id
+), m AS (
+  SELECT request_id, old_country_id AS old_id, new_country_id AS new_id FROM country_key_map
+), reqs AS (
+  SELECT DISTINCT request_id FROM m
+), mapped AS (
+  SELECT r.request_id, p.id,
+         COALESCE((SELECT min(m.new_id) FROM m WHERE m.request_id = r.request_id AND m.old_id = p.id),
+                  p.id) AS nid
+  FROM reqs r, parent p
+), verdict AS (
+  SELECT r.request_id,
+         CASE WHEN r.request_id IN (SELECT request_id FROM m GROUP BY request_id
+                                    HAVING count(old_id) > count(DISTINCT old_id)) THEN 'repeated_old_id'
+              WHEN r.request_id IN (SELECT request_id FROM m WHERE new_id IS NULL) THEN 'null_new_id'
+              WHEN r.request_id IN (SELECT request_id FROM mapped GROUP BY request_id
+                                    HAVING count(*) > count(DISTINCT nid)) THEN 'collision'
+         END AS reason
+  FROM reqs r
+)
+"""
+
+COUNTRY_REKEY_CHECK_SQL = KEY_CTES + """, changed AS (
+  SELECT m.request_id, count(*) AS n FROM m JOIN parent p ON p.id = m.old_id
+  WHERE m.new_id <> m.old_id GROUP BY m.request_id
+), moved AS (
+  SELECT m.request_id, count(*) AS n FROM m JOIN child c ON c.country_id = m.old_id
+  WHERE m.new_id <> m.old_id GROUP BY m.request_id
+)
+SELECT v.request_id, v.reason IS NULL AS valid, v.reason,
+       (CASE WHEN v.reason IS NULL THEN COALESCE(changed.n, 0) ELSE 0 END)::BIGINT AS countries_changed,
+       (CASE WHEN v.reason IS NULL THEN COALESCE(moved.n, 0) ELSE 0 END)::BIGINT AS customers_moved
+FROM verdict v LEFT JOIN changed USING (request_id) LEFT JOIN moved USING (request_id)
+"""
+
+COUNTRY_REKEY_APPLY_SQL = KEY_CTES + """
+SELECT m.request_id, c.cust_id, m.old_id AS old_country_id, m.new_id AS new_country_id, c.country_name
+FROM m JOIN verdict v ON v.request_id = m.request_id AND v.reason IS NULL
+JOIN child c ON c.country_id = m.old_id
+WHERE m.new_id <> m.old_id
+"""
+
+COUNTRY_DELETE_RESTRICT_SQL = KEY_CTES + """, req AS (
+  SELECT DISTINCT request_id, country_id FROM country_delete_req WHERE country_id IS NOT NULL
+), per AS (
+  SELECT r.request_id, count(*) AS requested, count(p.id) AS known
+  FROM req r LEFT JOIN parent p ON p.id = r.country_id GROUP BY r.request_id
+), blk AS (
+  SELECT r.request_id, count(*) AS n FROM req r JOIN child c ON c.country_id = r.country_id
+  GROUP BY r.request_id
+)
+SELECT ids.request_id, COALESCE(per.requested, 0)::BIGINT AS requested,
+       COALESCE(blk.n, 0)::BIGINT AS blocking_rows, COALESCE(blk.n, 0) > 0 AS blocked,
+       (CASE WHEN COALESCE(blk.n, 0) > 0 THEN 0 ELSE COALESCE(per.known, 0) END)::BIGINT AS deleted_countries
+FROM (SELECT DISTINCT request_id FROM country_delete_req) ids
+LEFT JOIN per USING (request_id) LEFT JOIN blk USING (request_id)
+"""

@@ -40,6 +40,12 @@ from dimforge.sinks.tables import (
     table_lock,
 )
 from dimforge.operators.conform import conform
+from dimforge.plans.quality import (
+    CUSTOMER_KEY_REPEATED,
+    CUSTOMER_ROW_BROKEN,
+    VALID_CUSTOMER_BATCH_SQL,
+    VALIDATION_CTES,
+)
 
 FK_COUNTRY = "FK_CUSTOMER_COUNTRY"
 
@@ -258,3 +264,51 @@ def customer_load_with_quarantine(spark: SparkSession, folder: str) -> DataFrame
         f"{run}/CUSTOMER", f"{run}/CUSTOMER_QUARANTINE",
     )
     return read_table(spark, CUSTOMER, f"{run}/CUSTOMER")
+
+
+# Reference SQL of the rerun and quarantine loads: both end with exactly the
+# customer rows that break no rule, once each.
+CUSTOMER_LOAD_RERUN_SQL = VALID_CUSTOMER_BATCH_SQL
+CUSTOMER_LOAD_WITH_QUARANTINE_SQL = VALID_CUSTOMER_BATCH_SQL
+
+# Reference SQL of the three-table load: per table, candidate rows, rows
+# breaking a v2 rule, and whether the table loaded. The customer foreign key
+# sees COUNTRY as the country load left it: all its ids, or none.
+DIMENSION_LOAD_ALL_SQL = VALIDATION_CTES + f""", country_flags AS (
+  SELECT count(*) AS n,
+         count(*) FILTER (WHERE country_id IS NULL OR country_name IS NULL
+                            OR country_subregion IS NULL OR country_region IS NULL
+                            OR COALESCE(length(rtrim(country_name, ' ')) > 100, false)
+                            OR COALESCE(length(rtrim(country_subregion, ' ')) > 100, false)
+                            OR COALESCE(length(rtrim(country_region, ' ')) > 100, false)
+                            OR (country_id IS NOT NULL AND TRY_CAST(country_id AS INTEGER) IS NULL)
+                            OR country_id IN (SELECT country_id FROM country WHERE country_id IS NOT NULL
+                                              GROUP BY country_id HAVING count(*) > 1)) AS bad
+  FROM country
+), country_loaded AS (
+  SELECT country_id FROM country WHERE (SELECT bad FROM country_flags) = 0
+), customer_flags AS (
+  SELECT count(*) AS n,
+         count(*) FILTER (WHERE {CUSTOMER_ROW_BROKEN}
+                            OR COALESCE({CUSTOMER_KEY_REPEATED}, false)
+                            OR (country_id IS NOT NULL
+                                AND country_id NOT IN (SELECT country_id FROM country_loaded))) AS bad
+  FROM customer
+), channel_flags AS (
+  SELECT count(*) AS n,
+         count(*) FILTER (WHERE channel_id IS NULL OR channels_desc IS NULL OR channel_class IS NULL
+                            OR COALESCE(length(rtrim(channels_desc, ' ')) > 100, false)
+                            OR COALESCE(length(rtrim(channel_class, ' ')) > 20, false)
+                            OR COALESCE(length(rtrim(channel_total, ' ')) > 30, false)
+                            OR (channel_id IS NOT NULL AND TRY_CAST(channel_id AS INTEGER) IS NULL)
+                            OR channel_id IN (SELECT channel_id FROM channel WHERE channel_id IS NOT NULL
+                                              GROUP BY channel_id HAVING count(*) > 1)) AS bad
+  FROM channel
+)
+SELECT 'COUNTRY' AS table_name, n::BIGINT AS candidate_rows, bad::BIGINT AS violating_rows,
+       bad = 0 AS loaded, (CASE WHEN bad = 0 THEN n ELSE 0 END)::BIGINT AS rows_written FROM country_flags
+UNION ALL
+SELECT 'CUSTOMER', n, bad, bad = 0, CASE WHEN bad = 0 THEN n ELSE 0 END FROM customer_flags
+UNION ALL
+SELECT 'LL_CHANNELS', n, bad, bad = 0, CASE WHEN bad = 0 THEN n ELSE 0 END FROM channel_flags
+"""

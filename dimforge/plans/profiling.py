@@ -36,7 +36,7 @@ from dimforge.plans.dimensions import (
     read_external,
     read_internal,
 )
-from dimforge.plans.quality import candidates
+from dimforge.plans.quality import VALIDATION_CTES, candidates
 from dimforge.sources.staging import read_source, staging_path
 
 
@@ -198,3 +198,48 @@ def sampled_violation_rates(spark: SparkSession, folder: str, seed: int = 7) ->
         .otherwise(F.lit(0.0)).cast("double").alias("est_share"),
         F.col("sampled_rows").cast("bigint"),
     )
+
+
+# ------------------------------------------------------------ reference SQL
+CUSTOMER_DOMAIN_PROFILE_SQL = VALIDATION_CTES + """
+SELECT 'cust_gender' AS column_name, cust_gender AS value, count(*)::BIGINT AS rows FROM customer GROUP BY cust_gender
+UNION ALL SELECT 'cust_marital_status', cust_marital_status, count(*) FROM customer GROUP BY cust_marital_status
+UNION ALL SELECT 'cust_income_level', cust_income_level, count(*) FROM customer GROUP BY cust_income_level
+UNION ALL SELECT 'channel_class', channel_class, count(*) FROM channel_src GROUP BY channel_class
+"""
+
+
+def _length_profile_sql(table: str, source: str, limits: dict[str, int]) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT '{table}' AS table_name, '{c.upper()}' AS column_name, {n}::INTEGER AS max_length, "
+        f"max(length(rtrim({c}, ' ')))::INTEGER AS max_chars, max(strlen({c}))::INTEGER AS max_bytes, "
+        f"(count(*) FILTER (WHERE length(rtrim({c}, ' ')) > {n}))::BIGINT AS over_limit FROM {source}"
+        for c, n in limits.items()
+    )
+
+
+COLUMN_LENGTH_PROFILE_SQL = VALIDATION_CTES + "\nUNION ALL\n".join([
+    _length_profile_sql("COUNTRY", "country", _limits(COUNTRY)),
+    _length_profile_sql("CUSTOMER", "customer", _limits(CUSTOMER)),
+    _length_profile_sql("LL_CHANNELS", "channel", _limits(CHANNELS)),
+])
+
+COUNTRY_SPELLING_CONFLICTS_SQL = """
+SELECT country_id, count(*)::BIGINT AS variants, sum(n)::BIGINT AS rows
+FROM (SELECT country_id, country_name, country_subregion, country_region, count(*) AS n
+      FROM cust_internal WHERE country_id IS NOT NULL
+      GROUP BY country_id, country_name, country_subregion, country_region)
+GROUP BY country_id HAVING count(*) > 1
+"""
+
+CUSTOMER_KEY_CONFLICTS_SQL = """
+SELECT cust_id, sum(n)::BIGINT AS rows, count(*)::BIGINT AS versions,
+       min(b0) AS first_batch_id, max(b1) AS last_batch_id
+FROM (SELECT cust_id, cust_first_name, cust_last_name, cust_gender, cust_main_phone_number,
+             cust_email, cust_street_address, cust_postal_code, cust_city, cust_state_province,
+             country_id, country_name, country_subregion, country_region,
+             count(*) AS n, min(batch_id) AS b0, max(batch_id) AS b1
+      FROM cust_internal WHERE cust_id IS NOT NULL
+      GROUP BY ALL)
+GROUP BY cust_id HAVING sum(n) > 1
+"""

@@ -503,3 +503,48 @@ RULE_CHANNEL_CLASS_V1_SQL = VALIDATION_CTES + """
 SELECT channel_id, channel_class FROM channel
 WHERE channel_class NOT IN ('Direct', 'Indirect', 'Other')
 """
+
+# Row-level verdicts over the candidates of VALIDATION_CTES: whether a row
+# breaks any v2 row rule (required values, lengths, types, checks). Keys are
+# judged separately, since their parent differs between jobs.
+CUSTOMER_ROW_BROKEN = """(
+  cust_id IS NULL OR cust_first_name IS NULL OR cust_last_name IS NULL OR country_id IS NULL
+  OR COALESCE(length(rtrim(cust_first_name, ' ')) > 50, false)
+  OR COALESCE(length(rtrim(cust_last_name, ' ')) > 50, false)
+  OR COALESCE(length(rtrim(cust_gender, ' ')) > 1, false)
+  OR COALESCE(length(rtrim(cust_main_phone_number, ' ')) > 25, false)
+  OR COALESCE(length(rtrim(cust_email, ' ')) > 100, false)
+  OR COALESCE(length(rtrim(cust_street_address, ' ')) > 200, false)
+  OR COALESCE(length(rtrim(cust_postal_code, ' ')) > 20, false)
+  OR COALESCE(length(rtrim(cust_city, ' ')) > 100, false)
+  OR COALESCE(length(rtrim(cust_state_province, ' ')) > 100, false)
+  OR COALESCE(length(rtrim(cust_marital_status, ' ')) > 20, false)
+  OR COALESCE(length(rtrim(cust_income_level, ' ')) > 50, false)
+  OR (cust_id IS NOT NULL AND TRY_CAST(cust_id AS INTEGER) IS NULL)
+  OR (country_id IS NOT NULL AND TRY_CAST(country_id AS INTEGER) IS NULL)
+  OR (cust_year_of_birth IS NOT NULL AND TRY_CAST(cust_year_of_birth AS INTEGER) IS NULL)
+  OR (cust_credit_limit IS NOT NULL AND TRY_CAST(cust_credit_limit AS DECIMAL(18,2)) IS NULL)
+  OR COALESCE(cust_gender NOT IN ('M', 'F', 'U'), false)
+  OR COALESCE(TRY_CAST(cust_credit_limit AS DECIMAL(18,2)) < 0, false)
+  OR COALESCE(TRY_CAST(cust_year_of_birth AS INTEGER) NOT BETWEEN 1900 AND 2025, false)
+  OR COALESCE(NOT contains(cust_email, '@'), false)
+)"""
+
+CUSTOMER_KEY_REPEATED = """(
+  cust_id IN (SELECT cust_id FROM customer WHERE cust_id IS NOT NULL
+              GROUP BY cust_id HAVING count(*) > 1)
+)"""
+
+# The customer rows a load keeps when the foreign key checks every country
+# id the internal extract carries, converted to the target types.
+VALID_CUSTOMER_BATCH_SQL = VALIDATION_CTES + f"""
+SELECT TRY_CAST(cust_id AS INTEGER) AS cust_id, cust_first_name, cust_last_name, cust_gender,
+       cust_main_phone_number, cust_email, cust_street_address, cust_postal_code,
+       cust_city, cust_state_province, TRY_CAST(country_id AS INTEGER) AS country_id,
+       TRY_CAST(cust_year_of_birth AS INTEGER) AS cust_year_of_birth,
+       cust_marital_status, cust_income_level,
+       TRY_CAST(cust_credit_limit AS DECIMAL(18,2)) AS cust_credit_limit
+FROM customer
+WHERE NOT {CUSTOMER_ROW_BROKEN} AND NOT COALESCE({CUSTOMER_KEY_REPEATED}, false)
+  AND country_id IN (SELECT country_id FROM cust_internal WHERE country_id IS NOT NULL)
+"""
