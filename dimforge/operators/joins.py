@@ -46,9 +46,13 @@ def left_join_on_key(
     Rows whose key is NULL are given distinct salt values, so the shuffle of
     the join does not send all of them to one task. The right side gets salt
     0 for every non-NULL key, so matches are exactly those of ``key = key``.
-    If ``left`` already carries the salt of the same key it is reused.
+    If ``left`` already carries the salt of the same key it is reused. A
+    streaming ``left`` is joined on the key alone: each micro-batch is
+    small, and row ids, which the salt is made from, do not exist there.
     """
     keys = [key] if isinstance(key, str) else list(key)
+    if left.isStreaming:
+        return left.join(right, keys, "left")
     salt = salt_column(keys)
     if salt in left.columns:
         salted_left = left

@@ -120,6 +120,15 @@ def read_table(spark: SparkSession, contract: Contract, path: str) -> DataFrame:
     return reader.parquet(*[f"{path}/{c}" for c in list_commits(spark, path)])
 
 
+def read_commits(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """All committed data files of a folder of commits, in ``schema``."""
+    commits = list_commits(spark, path)
+    if not commits:
+        return spark.createDataFrame([], schema)
+    return (spark.read.schema(schema).option("recursiveFileLookup", "true")
+            .parquet(*[f"{path}/{c}" for c in commits]))
+
+
 def read_meta(spark: SparkSession, path: str, name: str, schema: T.StructType) -> DataFrame:
     """The side table ``name`` of every commit, unioned."""
     folders = [f"{path}/{c}/_meta/{name}" for c in list_commits(spark, path)]
