@@ -1,0 +1,106 @@
+"""All-or-nothing loads under concurrency and crashes.
+
+Two guarantees make a load all-or-nothing on plain Parquet folders:
+
+* an append becomes visible through one directory rename, so a job that
+  dies while writing leaves nothing a reader can see;
+* a load that checks keys against the target holds the target's lock from
+  the check to the commit, so two loads of the same rows cannot both pass
+  the key check and both append.
+
+``concurrent_load_isolation`` exercises both on the three dimensions: the
+same valid batch is loaded twice at the same time into an empty target,
+and an append is made to fail half-way through its write.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from dimforge.contract import Contract
+from dimforge.operators.conform import conform
+from dimforge.operators.validate import flag_violations, is_violating
+from dimforge.plans.dimensions import (
+    AS_OF,
+    CHANNELS,
+    COUNTRY,
+    CUSTOMER,
+    channel_candidate,
+    country_candidate,
+    internal_country_ids,
+    read_channels,
+    read_external,
+    read_internal,
+)
+from dimforge.plans.loads import FK_COUNTRY, valid_customer_batch
+from dimforge.session import new_scratch_path
+from dimforge.sinks.load import validated_append
+from dimforge.sinks.tables import append_atomic, ensure_table, materialize, read_table
+
+ISOLATION_SCHEMA = T.StructType([
+    T.StructField("table_name", T.StringType()),
+    T.StructField("scenario", T.StringType()),
+    T.StructField("attempts", T.LongType()),
+    T.StructField("committed", T.LongType()),
+    T.StructField("batch_rows", T.LongType()),
+    T.StructField("rows_in_target", T.LongType()),
+    T.StructField("all_or_nothing", T.BooleanType()),
+])
+
+
+def concurrent_loads(spark: SparkSession, batch: DataFrame, contract: Contract, target: str,
+                     parents: dict | None = None, attempts: int = 2,
+                     as_of: dt.date = AS_OF) -> tuple[int, int]:
+    """Load ``batch`` from ``attempts`` threads at once; return (committed, rows)."""
+    def attempt(_: int) -> bool:
+        return validated_append(spark, batch, contract, target, as_of=as_of, parents=parents).loaded
+
+    with ThreadPoolExecutor(max_workers=attempts) as pool:
+        results = list(pool.map(attempt, range(attempts)))
+    return sum(results), read_table(spark, contract, target).count()
+
+
+def crashing_append(spark: SparkSession, batch: DataFrame, contract: Contract, target: str) -> int:
+    """Append ``batch`` with a write that fails part-way; return rows visible after."""
+    ensure_table(spark, contract, target)
+    key = contract.key.field
+    # Spread the rows over four write tasks; every task but the first fails
+    # after the first has written its file.
+    poisoned = conform(batch, contract).repartition(4).withColumn(
+        key, F.when(F.spark_partition_id() == 0, F.col(key))
+        .otherwise(F.raise_error(F.lit("simulated executor failure during the write")).cast("int")))
+    try:
+        append_atomic(spark, poisoned, target)
+    except Exception:
+        pass
+    return read_table(spark, contract, target).count()
+
+
+def concurrent_load_isolation(spark: SparkSession, folder: str) -> DataFrame:
+    """Race two identical loads per dimension and crash one append per dimension."""
+    run = new_scratch_path(spark, "isolation")
+    internal = read_internal(spark, folder)
+    external = read_external(spark, folder)
+    country = flag_violations(country_candidate(internal), COUNTRY, as_of=AS_OF)
+    channels = flag_violations(channel_candidate(read_channels(spark, folder)), CHANNELS, as_of=AS_OF)
+    batches = {
+        "COUNTRY": (COUNTRY, country.where(~is_violating()).drop("violations"), None),
+        "CUSTOMER": (CUSTOMER, valid_customer_batch(spark, internal, external),
+                     {FK_COUNTRY: internal_country_ids(internal)}),
+        "LL_CHANNELS": (CHANNELS, channels.where(~is_violating()).drop("violations"), None),
+    }
+    rows = []
+    for table, (contract, batch, parents) in batches.items():
+        batch = materialize(spark, batch, f"{run}/batch-{table}")
+        n = batch.count()
+        committed, visible = concurrent_loads(spark, batch, contract, f"{run}/race/{table}", parents)
+        rows.append((table, "concurrent", 2, committed, n, visible,
+                     committed == (1 if n else 0) and visible == n))
+        visible = crashing_append(spark, batch, contract, f"{run}/crash/{table}")
+        rows.append((table, "crash", 1, 0, n, visible, visible == 0))
+    return spark.createDataFrame(rows, ISOLATION_SCHEMA)
