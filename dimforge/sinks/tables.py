@@ -23,6 +23,7 @@ from __future__ import annotations
 import contextlib
 import datetime as dt
 import json
+import os
 import time
 import uuid
 from collections.abc import Iterator, Mapping
@@ -91,6 +92,25 @@ def _write_text(spark: SparkSession, path: str, text: str, overwrite: bool) -> N
         stream.close()
 
 
+def _create_exclusive(spark: SparkSession, path: str, text: str) -> None:
+    """Create a file only if it does not exist, atomically.
+
+    HDFS makes a create without overwrite atomic. The local file system
+    checks and creates in two steps, so there the operating system's
+    exclusive create is used instead.
+    """
+    fs, p = _fs(spark, path)
+    if fs.getUri().getScheme() == "file":
+        local = p.toUri().getPath()
+        fd = os.open(local, os.O_CREAT | os.O_EXCL | os.O_WRONLY, 0o644)
+        try:
+            os.write(fd, text.encode("utf-8"))
+        finally:
+            os.close(fd)
+        return
+    _write_text(spark, path, text, overwrite=False)
+
+
 # ---------------------------------------------------------------- tables
 def create_table(spark: SparkSession, contract: Contract, path: str) -> None:
     """Create an empty table with the contract's schema; fail if it exists."""
@@ -100,7 +120,7 @@ def create_table(spark: SparkSession, contract: Contract, path: str) -> None:
     fs.mkdirs(p)
     schema = {"table": contract.table, "columns": [[c.field, c.type] for c in contract.columns]}
     try:
-        _write_text(spark, f"{path}/{SCHEMA_FILE}", json.dumps(schema), overwrite=False)
+        _create_exclusive(spark, f"{path}/{SCHEMA_FILE}", json.dumps(schema))
     except Exception as exc:  # the file appeared between the check and the create
         raise TableExistsError(path) from exc
 
@@ -169,7 +189,7 @@ def table_lock(spark: SparkSession, path: str, timeout_s: float = 600.0) -> Iter
     delay = 0.05
     while True:
         try:
-            _write_text(spark, f"{path}/{LOCK}", owner, overwrite=False)
+            _create_exclusive(spark, f"{path}/{LOCK}", owner)
             break
         except Exception as exc:
             if time.monotonic() > deadline:
