@@ -64,32 +64,34 @@ def length_profile(df: DataFrame, limits: dict[str, int]) -> DataFrame:
 EXACT_BELOW = 1000
 
 
-def distinct_profile(df: DataFrame, rsd: float = 0.01) -> DataFrame:
+def distinct_profile(df: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Per column: approximate distinct non-NULL values and exact NULL count.
 
-    HyperLogLog++ with relative standard deviation ``rsd`` (1% gives about 2%
-    at 95%), in one pass over all columns. Columns whose estimate is small are
-    then counted exactly in a second, cheap pass.
+    The columns are unpivoted to (column, value) rows and aggregated by
+    column, so each column gets its own HyperLogLog++ sketch in one pass;
+    with a relative standard deviation of 2% the estimate is within 4% of
+    the truth with 95% probability. Columns whose estimate is small are
+    then counted exactly in a second, cheap pass over those columns only.
     """
     cols = df.columns
-    aggs = []
-    for c in cols:
-        aggs += [
-            F.approx_count_distinct(F.col(f"`{c}`"), rsd).alias(f"{c}:approx"),
-            F.count(F.when(F.col(f"`{c}`").isNull(), 1)).alias(f"{c}:nulls"),
-        ]
-    first = df.agg(*aggs).first()
-    small = [c for c in cols if first[f"{c}:approx"] < EXACT_BELOW]
-    exact = {}
+    long = _unpivot(df, cols)
+    first = {
+        r["column_name"]: r
+        for r in long.groupBy("column_name").agg(
+            F.approx_count_distinct("value", rsd).alias("approx"),
+            F.count(F.when(F.col("value").isNull(), 1)).alias("nulls"),
+        ).collect()
+    }
+    small = [c for c in cols if first[c]["approx"] < EXACT_BELOW]
+    exact = {c: 0 for c in small}
     if small:
         counts = (
-            _unpivot(df, small).where(F.col("value").isNotNull()).distinct()
-            .groupBy("column_name").count().collect()
+            long.where(F.col("column_name").isin(*small) & F.col("value").isNotNull())
+            .distinct().groupBy("column_name").count().collect()
         )
-        exact = {r["column_name"]: r["count"] for r in counts}
-        exact.update({c: 0 for c in small if c not in exact})
+        exact.update({r["column_name"]: r["count"] for r in counts})
     rows = [
-        (c, int(exact.get(c, first[f"{c}:approx"])), int(first[f"{c}:nulls"]))
+        (c, int(exact.get(c, first[c]["approx"])), int(first[c]["nulls"]))
         for c in cols
     ]
     return df.sparkSession.createDataFrame(

@@ -10,7 +10,9 @@ fixpoint over (group, batch, value) pairs:
 * a batch whose groups appear in no other batch commits if its checks pass;
 * the rest are *contested*. In each round, a contested batch is blocked when
   an earlier committed batch holds one of its groups with another value, and
-  commits when none of its groups is still undecided in an earlier batch.
+  commits when no earlier undecided batch holds one of its groups with
+  another value. Batches that agree on a group's value never wait on each
+  other, so a group every batch carries the same way adds no rounds.
 
 Each round decides at least the earliest undecided batch, so the loop ends;
 in practice a round or two suffices, since keys repeat across few batches.
@@ -42,8 +44,8 @@ def first_commits(pairs: DataFrame, batches: DataFrame, max_rounds: int = 100_00
     checkpoint_root(pairs.sparkSession)
     ok_pairs = pairs.join(batches.where(F.col("ok")).select("batch_id"), "batch_id", "left_semi")
     contested_groups = (
-        ok_pairs.groupBy("group").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-        .select("group")
+        ok_pairs.groupBy("group").agg(F.count_distinct("value").alias("n"))
+        .where(F.col("n") > 1).select("group")
     )
     contested = ok_pairs.join(contested_groups, "group", "left_semi").checkpoint()
     contested_batches = contested.select("batch_id").distinct().withColumn("contested", F.lit(True))
@@ -62,15 +64,20 @@ def first_commits(pairs: DataFrame, batches: DataFrame, max_rounds: int = 100_00
     for _ in range(max_rounds):
         if status.where(F.col("status") == UNDECIDED).limit(1).count() == 0:
             break
+        def differs(state: str) -> F.Column:
+            # Whether an earlier batch in ``state`` holds the group with
+            # another value: the smallest or the largest such value differs.
+            v = F.when(F.col("status") == state, F.col("value"))
+            lo, hi = F.min(v).over(earlier), F.max(v).over(earlier)
+            return F.coalesce((lo != F.col("value")) | (hi != F.col("value")), F.lit(False))
+
         judged = (
             contested.join(status, "batch_id")
-            .withColumn("taken", F.max(F.when(F.col("status") == COMMITTED, F.col("value")))
-                        .over(earlier))
-            .withColumn("waiting", F.max(F.col("status") == UNDECIDED).over(earlier))
+            .withColumn("blocked", differs(COMMITTED))
+            .withColumn("waiting", differs(UNDECIDED))
             .where(F.col("status") == UNDECIDED)
             .groupBy("batch_id")
-            .agg(F.max(F.coalesce(F.col("taken") != F.col("value"), F.lit(False))).alias("blocked"),
-                 F.max(F.coalesce(F.col("waiting"), F.lit(False))).alias("waiting"))
+            .agg(F.max("blocked").alias("blocked"), F.max("waiting").alias("waiting"))
         )
         status = (
             status.join(judged, "batch_id", "left")
