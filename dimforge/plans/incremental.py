@@ -143,9 +143,10 @@ def incremental_customer_run(
                           "batch_id", "left_semi"),
             CUSTOMER,
         )
-        rows = materialize(spark, rows, f"{run}/rows")
+        progress = materialize(spark, progress, f"{run}/progress")
         append_atomic(spark, rows, target, meta={PROGRESS: progress})
-        return rows.count()
+        written = progress.where(F.col("committed")).agg(F.sum("candidate_rows")).first()[0]
+        return int(written or 0)
 
 
 def incremental_customer_load(spark: SparkSession, folder: str) -> DataFrame:

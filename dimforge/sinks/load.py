@@ -7,19 +7,20 @@ import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from dimforge.contract import Contract
 from dimforge.operators.conform import conform
 from dimforge.operators.validate import VIOLATIONS, flag_violations, is_violating
-from dimforge.session import new_scratch_path
 from dimforge.sinks.tables import (
-    append_atomic,
+    commit_staged,
     ensure_table,
-    materialize,
+    park_staged,
     read_table,
+    stage,
     table_lock,
+    target_schema,
 )
 
 
@@ -27,9 +28,10 @@ from dimforge.sinks.tables import (
 class LoadResult:
     """What one load did.
 
-    ``candidate`` holds the candidate rows converted to the target types and
-    ``flagged`` the same rows as they arrived with their ``violations``;
-    both read a snapshot written once, so they match what was judged.
+    ``candidate`` reads the candidate rows converted to the target types, as
+    written by the load (committed, or kept under ``_rejected/`` when the
+    load was refused). ``flagged`` is the candidate as it arrived with its
+    ``violations``; the report is built from it.
     """
 
     table: str
@@ -47,15 +49,6 @@ class LoadResult:
         return self.flagged.select(*columns, F.explode(VIOLATIONS).alias("rule_name"))
 
 
-def load_counts(flagged: DataFrame) -> tuple[int, int]:
-    """(candidate rows, rows breaking at least one rule), in one pass."""
-    row = flagged.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.coalesce(F.sum(F.when(is_violating(), 1).otherwise(0)), F.lit(0)).alias("bad"),
-    ).first()
-    return int(row["n"]), int(row["bad"])
-
-
 def validated_append(
     spark: SparkSession,
     candidate: DataFrame,
@@ -70,12 +63,14 @@ def validated_append(
     """Validate ``candidate`` against ``contract`` and append it all-or-nothing.
 
     Keys are checked against the rows already in the table, under the
-    table's lock, so a repeated load is refused as a whole. The candidate is
-    flagged and written once to the shared scratch folder; the check counts
-    that snapshot and the append converts and copies it, so both see the
-    same rows. A rule failure writes nothing to the table; the violation
-    report (``report_columns`` plus ``rule_name``, default the key) is then
-    written beside it under ``_rejected/`` where table reads do not look.
+    table's lock, so a repeated load is refused as a whole. One job flags
+    every row, converts it and writes it below the table's ``_pending/``
+    folder, while Spark's observed metrics count the rows and the violating
+    rows of exactly what was written. With no violation the written copy is
+    committed by a rename; otherwise it is moved under ``_rejected/``, where
+    table reads do not look, together with the violation report
+    (``report_columns`` plus ``rule_name``, default the key). The data is
+    written once either way.
     """
     ensure_table(spark, contract, path)
     with table_lock(spark, path):
@@ -84,20 +79,31 @@ def validated_append(
             candidate, contract, as_of=as_of, parents=parents, existing_keys=existing,
             key_copies=key_copies,
         )
-        snapshot = materialize(spark, flagged, new_scratch_path(spark, f"candidate-{contract.table.lower()}"))
-        n, bad = load_counts(snapshot)
-        converted = conform(snapshot, contract)
-        commit = None
-        report_path = None
+        observation = Observation(f"validated-append-{uuid.uuid4().hex}")
+        observed = flagged.observe(
+            observation,
+            F.count(F.lit(1)).alias("rows"),
+            F.count(F.when(is_violating(), 1)).alias("violating"),
+        )
+        token = stage(spark, conform(observed, contract), path)
+        metrics = observation.get
+        n, bad = int(metrics["rows"]), int(metrics["violating"])
+        commit = report_path = None
         if bad == 0 and n > 0:
-            commit = append_atomic(spark, converted, path)
-        elif bad > 0:
-            cols = report_columns or (contract.key.field,)
-            report_path = f"{path}/_rejected/{uuid.uuid4().hex}"
-            snapshot.select(*cols, F.explode(VIOLATIONS).alias("rule_name")).write.parquet(report_path)
+            commit = commit_staged(spark, path, token)
+            written = f"{path}/{commit}"
+        else:
+            rejected = f"{path}/_rejected/{token}"
+            written = park_staged(spark, path, token, f"{rejected}/candidate")
+            if bad > 0:
+                cols = report_columns or (contract.key.field,)
+                report_path = f"{rejected}/report"
+                flagged.select(*cols, F.explode(VIOLATIONS).alias("rule_name")).write.parquet(
+                    report_path)
+        converted = spark.read.schema(target_schema(contract)).parquet(written)
         return LoadResult(
             table=contract.table,
-            flagged=snapshot,
+            flagged=flagged,
             candidate=converted,
             candidate_rows=n,
             violating_rows=bad,

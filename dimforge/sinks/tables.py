@@ -158,18 +158,23 @@ def read_meta(spark: SparkSession, path: str, name: str, schema: T.StructType) -
     return spark.read.schema(schema).parquet(*folders)
 
 
-def append_atomic(
-    spark: SparkSession,
-    df: DataFrame,
-    path: str,
-    meta: Mapping[str, DataFrame] | None = None,
-) -> str:
-    """Append ``df`` (and side tables) as one commit; return the commit name."""
+def stage(spark: SparkSession, df: DataFrame, path: str,
+          meta: Mapping[str, DataFrame] | None = None) -> str:
+    """Write ``df`` (and side tables) below ``_pending/``; return its token.
+
+    Nothing staged is visible to readers until :func:`commit_staged`.
+    """
     token = uuid.uuid4().hex
     pending = f"{path}/{PENDING}/{token}"
     df.write.mode("errorifexists").parquet(f"{pending}/data")
     for name, side in (meta or {}).items():
         side.write.mode("errorifexists").parquet(f"{pending}/data/_meta/{name}")
+    return token
+
+
+def commit_staged(spark: SparkSession, path: str, token: str) -> str:
+    """Make a staged append visible with one rename; return the commit name."""
+    pending = f"{path}/{PENDING}/{token}"
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     commit = f"{COMMIT_PREFIX}{stamp}-{token}"
     fs, _ = _fs(spark, path)
@@ -179,6 +184,27 @@ def append_atomic(
     return commit
 
 
+def park_staged(spark: SparkSession, path: str, token: str, dest: str) -> str:
+    """Move a staged append that must not be committed to ``dest``."""
+    pending = f"{path}/{PENDING}/{token}"
+    fs, _ = _fs(spark, path)
+    fs.mkdirs(_path(spark, dest).getParent())
+    if not fs.rename(_path(spark, f"{pending}/data"), _path(spark, dest)):
+        raise RuntimeError(f"could not move {pending} to {dest}")
+    fs.delete(_path(spark, pending), True)
+    return dest
+
+
+def append_atomic(
+    spark: SparkSession,
+    df: DataFrame,
+    path: str,
+    meta: Mapping[str, DataFrame] | None = None,
+) -> str:
+    """Append ``df`` (and side tables) as one commit; return the commit name."""
+    return commit_staged(spark, path, stage(spark, df, path, meta))
+
+
 @contextlib.contextmanager
 def table_lock(spark: SparkSession, path: str, timeout_s: float = 600.0) -> Iterator[None]:
     """Hold the table's lock for the duration of a check-then-append."""
