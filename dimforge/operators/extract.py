@@ -25,14 +25,42 @@ def distinct_values(df: DataFrame, column: str) -> DataFrame:
     return df.select(column).distinct()
 
 
+def number_in_order(df: DataFrame, column: str, position: str = "position",
+                    partitions: int | None = None) -> DataFrame:
+    """Number the rows 1, 2, ... in ascending order of ``column``, NULL first.
+
+    A global window would move every row into one task. Instead the rows are
+    range-partitioned and sorted within their partitions; each partition's
+    row count (one small row per partition) gives the offset of its first
+    row, and rows are numbered within their own partition.
+    """
+    order = F.col(column).asc_nulls_first()
+    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    ranged = (
+        df.repartitionByRange(n, order)
+        .withColumn("__part", F.spark_partition_id())
+    )
+    sizes = ranged.groupBy("__part").agg(F.count(F.lit(1)).alias("__n"))
+    offsets = sizes.select(
+        "__part",
+        F.coalesce(
+            F.sum("__n").over(Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)),
+            F.lit(0),
+        ).alias("__offset"),
+    )
+    within = Window.partitionBy("__part").orderBy(order)
+    return (
+        ranged.join(F.broadcast(offsets), "__part")
+        .withColumn(position, (F.col("__offset") + F.row_number().over(within)).cast("int"))
+        .drop("__part", "__offset")
+    )
+
+
 def sorted_profile(df: DataFrame, column: str, position: str = "position") -> DataFrame:
     """Distinct values of ``column`` in binary order, NULL first, numbered from 1.
 
-    The window that numbers the values runs over the distinct values only,
-    which are few for the low-cardinality columns this is meant for.
+    Spark orders strings by their UTF-8 bytes, which is the binary order
+    wanted here.
     """
     values = distinct_values(df, column)
-    order = Window.orderBy(F.col(column).asc_nulls_first())
-    return values.select(
-        F.row_number().over(order).cast("int").alias(position), F.col(column)
-    )
+    return number_in_order(values, column, position).select(position, column)
