@@ -14,7 +14,16 @@ from dimforge.contract import Check
 FOLD_CASE_RTRIM = "UTF8_LCASE_RTRIM"
 
 
-def check_predicate(check: Check, value: Column, as_of: dt.date) -> Column:
+def current_year(as_of: dt.date | None) -> Column:
+    """The year of the pinned as-of date, or of today's date when none is pinned.
+
+    Spark folds ``current_date()`` to one literal per query, so every row of
+    a query sees the same year.
+    """
+    return F.lit(as_of.year) if as_of is not None else F.year(F.current_date())
+
+
+def check_predicate(check: Check, value: Column, as_of: dt.date | None) -> Column:
     """The check's predicate over the converted value (NULL when the value is)."""
     if check.kind == "one_of":
         if check.fold_case_rtrim:
@@ -23,12 +32,12 @@ def check_predicate(check: Check, value: Column, as_of: dt.date) -> Column:
     if check.kind == "at_least":
         return value >= F.lit(check.lower)
     if check.kind == "year_between":
-        return value.between(F.lit(check.lower), F.lit(as_of.year))
+        return value.between(F.lit(check.lower), current_year(as_of))
     if check.kind == "contains":
         return value.contains(check.text)
     raise ValueError(f"unknown check kind {check.kind}")
 
 
-def check_broken(check: Check, value: Column, as_of: dt.date) -> Column:
+def check_broken(check: Check, value: Column, as_of: dt.date | None) -> Column:
     """True when the check's predicate is false; a NULL value passes."""
     return F.coalesce(~check_predicate(check, value, as_of), F.lit(False))

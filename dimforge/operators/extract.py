@@ -20,6 +20,14 @@ def extract_dimension(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.select(*columns).distinct()
 
 
+def map_columns(df: DataFrame, target_names: Sequence[str]) -> DataFrame:
+    """Bind the n-th column to the n-th target name, as ``INSERT INTO t (a, b)
+    SELECT x, y`` does; the counts must agree."""
+    if len(df.columns) != len(target_names):
+        raise ValueError(f"{len(df.columns)} columns for {len(target_names)} target names")
+    return df.toDF(*target_names)
+
+
 def distinct_values(df: DataFrame, column: str) -> DataFrame:
     """The distinct values one column really holds; NULL is one value."""
     return df.select(column).distinct()

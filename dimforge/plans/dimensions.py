@@ -32,7 +32,7 @@ from dimforge.contract import (
 )
 from dimforge.operators.enrich import enrich, key_counts
 from dimforge.operators.joins import salt_column
-from dimforge.operators.extract import extract_dimension
+from dimforge.operators.extract import extract_dimension, map_columns
 from dimforge.sources.staging import read_source, staging_path
 
 # The as-of date that pins "the current year" for the birth-year rule, so
@@ -239,13 +239,9 @@ def customer_key_copies(internal: DataFrame, external: DataFrame) -> DataFrame:
 
 
 def channel_candidate(channels: DataFrame) -> DataFrame:
-    """Every channel row (repeats kept) with the description renamed."""
-    return channels.select(
-        F.col("channel_id"),
-        F.col("channel_desc").alias("channels_desc"),
-        F.col("channel_class"),
-        F.col("channel_total"),
-    )
+    """Every channel row (repeats kept), mapped by position onto the target
+    columns, which renames ``channel_desc`` to ``channels_desc``."""
+    return map_columns(channels.select(*CHANNEL_FIELDS), CHANNELS.fields)
 
 
 def internal_country_ids(internal: DataFrame) -> DataFrame:

@@ -154,3 +154,33 @@ SELECT ids.request_id, COALESCE(per.requested, 0)::BIGINT AS requested,
 FROM (SELECT DISTINCT request_id FROM country_delete_req) ids
 LEFT JOIN per USING (request_id) LEFT JOIN blk USING (request_id)
 """
+
+
+def country_delete_apply(spark: SparkSession, folder: str) -> DataFrame:
+    """The country ids left after applying every delete request in order.
+
+    A request is refused as a whole while any customer refers to one of its
+    countries; deleting countries never changes which customers refer to
+    which country, so each verdict is the same as in
+    ``country_delete_restrict`` and the survivors are the parent ids minus
+    the ids of unrefused requests.
+    """
+    parent, child = _parent_and_child(spark, folder)
+    raw = read_source(spark, staging_path(folder, DELETE_REQUESTS), ["request_id", "country_id"])
+    n = raw.count()
+    requests = bounded_broadcast(raw.select("request_id", F.col("country_id").alias("key")), n)
+    verdicts = delete_report(parent, _child_counts(child), requests)
+    applied = requests.join(verdicts.where(~F.col("blocked")).select("request_id"),
+                            "request_id", "left_semi")
+    gone = applied.where(F.col("key").isNotNull()).select("key").distinct()
+    return parent.join(gone, "key", "left_anti").select(F.col("key").alias("country_id"))
+
+
+COUNTRY_DELETE_APPLY_SQL = KEY_CTES + """, req AS (
+  SELECT DISTINCT request_id, country_id FROM country_delete_req WHERE country_id IS NOT NULL
+), blocked AS (
+  SELECT DISTINCT r.request_id FROM req r JOIN child c ON c.country_id = r.country_id
+)
+SELECT id AS country_id FROM parent
+WHERE id NOT IN (SELECT country_id FROM req WHERE request_id NOT IN (SELECT request_id FROM blocked))
+"""

@@ -36,6 +36,7 @@ from dimforge.sinks.tables import (
     append_atomic,
     ensure_table,
     materialize,
+    read_commits,
     read_table,
     table_lock,
 )
@@ -217,6 +218,11 @@ def customer_load_rerun(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, CUSTOMER, target)
 
 
+# The quarantine table keeps the rows as they arrived plus ``rule_names``;
+# summaries read only that column.
+QUARANTINE_RULES_SCHEMA = T.StructType([T.StructField("rule_names", T.ArrayType(T.StringType()))])
+
+
 def load_with_quarantine(
     spark: SparkSession,
     internal: DataFrame,
@@ -312,3 +318,34 @@ SELECT 'CUSTOMER', n, bad, bad = 0, CASE WHEN bad = 0 THEN n ELSE 0 END FROM cus
 UNION ALL
 SELECT 'LL_CHANNELS', n, bad, bad = 0, CASE WHEN bad = 0 THEN n ELSE 0 END FROM channel_flags
 """
+
+
+def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows the quarantine load diverted, per broken rule.
+
+    Runs the quarantine load into fresh targets and counts the quarantine
+    table's rows per rule name (a row breaking two rules counts for both).
+    """
+    run = new_scratch_path(spark, "quarantine-summary")
+    load_with_quarantine(
+        spark, read_internal(spark, folder), read_external(spark, folder),
+        f"{run}/CUSTOMER", f"{run}/CUSTOMER_QUARANTINE",
+    )
+    quarantine = read_commits(spark, f"{run}/CUSTOMER_QUARANTINE", QUARANTINE_RULES_SCHEMA)
+    return (
+        quarantine.select(F.explode("rule_names").alias("rule_name"))
+        .groupBy("rule_name").agg(F.count(F.lit(1)).cast("bigint").alias("quarantined_rows"))
+    )
+
+
+# Reference SQL of the quarantine summary: v2 rule counts with the foreign
+# key checked against every country id of the internal extract.
+QUARANTINE_SUMMARY_SQL = VALIDATION_CTES + """
+SELECT rule_name, count(*)::BIGINT AS quarantined_rows FROM (
+  SELECT rule_name FROM customer_report WHERE rule_name <> 'FK_CUSTOMER_COUNTRY'
+  UNION ALL
+  SELECT 'FK_CUSTOMER_COUNTRY' FROM customer
+  WHERE country_id IS NOT NULL
+    AND country_id NOT IN (SELECT country_id FROM cust_internal WHERE country_id IS NOT NULL)
+) GROUP BY rule_name
+"""

@@ -243,3 +243,15 @@ FROM (SELECT cust_id, cust_first_name, cust_last_name, cust_gender, cust_main_ph
       GROUP BY ALL)
 GROUP BY cust_id HAVING sum(n) > 1
 """
+
+
+def channel_total_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per channel roll-up label; a constant label gives one row."""
+    channels = read_channels(spark, folder)
+    return value_counts(channels, ["channel_total"]).select(
+        F.col("value").alias("channel_total"), F.col("rows").cast("bigint"))
+
+
+CHANNEL_TOTAL_PROFILE_SQL = """
+SELECT channel_total, count(*)::BIGINT AS rows FROM channel_src GROUP BY channel_total
+"""

@@ -56,6 +56,9 @@ CASES = [
     (customers.stream_rule_violation_counts, customers.STREAM_RULE_VIOLATION_COUNTS_SQL),
     (countries.country_stream_discovery, countries.COUNTRY_STREAM_DISCOVERY_SQL),
     (countries.stream_late_row_audit, countries.STREAM_LATE_ROW_AUDIT_SQL),
+    (loads.quarantine_summary, loads.QUARANTINE_SUMMARY_SQL),
+    (keys.country_delete_apply, keys.COUNTRY_DELETE_APPLY_SQL),
+    (profiling.channel_total_profile, profiling.CHANNEL_TOTAL_PROFILE_SQL),
 ]
 
 
