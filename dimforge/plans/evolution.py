@@ -96,7 +96,8 @@ def contract_version_diff(spark: SparkSession, folder: str) -> DataFrame:
 
     One flag pass per table: the v1 flags come with the key rules, and the
     v2 row rules are judged in the same projection; key rules are the same
-    in both versions, so v2 reuses their result.
+    in both versions, so v2 reuses their result. Both versions' broken rules
+    are exploded together and counted in one aggregate.
     """
     flagged = flagged_candidates(spark, folder, versions=CONTRACTS_V1, output="v1")
     counts = []
@@ -108,15 +109,17 @@ def contract_version_diff(spark: SparkSession, folder: str) -> DataFrame:
             for r in v2.rules() if r.kind in ROW_RULE_KINDS
         ]))
         v2_keys = F.filter(F.col("v1"), lambda x: x.isin(*key_rules))
-        both = df.select(
-            F.col("v1"), F.concat(v2_rows, v2_keys).alias("v2"))
-        for version in ("v1", "v2"):
-            counts.append(
-                both.select(F.explode(version).alias("rule_name"))
-                .groupBy("rule_name").agg(F.count(F.lit(1)).alias("violations"))
-                .select(F.lit(table).alias("table_name"), "rule_name",
-                        F.lit(version).alias("version"), "violations")
-            )
+        tagged = F.concat(
+            F.transform(F.col("v1"), lambda x: F.struct(F.lit("v1").alias("version"), x.alias("rule"))),
+            F.transform(F.concat(v2_rows, v2_keys),
+                        lambda x: F.struct(F.lit("v2").alias("version"), x.alias("rule"))),
+        )
+        counts.append(
+            df.select(F.explode(tagged).alias("t"))
+            .groupBy("t.version", "t.rule").agg(F.count(F.lit(1)).alias("violations"))
+            .select(F.lit(table).alias("table_name"), F.col("rule").alias("rule_name"),
+                    "version", "violations")
+        )
     rules = spark.createDataFrame(
         [(t, name, CONTRACTS_V1[t].has_rule(name), CONTRACTS_V2[t].has_rule(name))
          for t in CONTRACTS_V1
