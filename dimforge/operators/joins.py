@@ -79,3 +79,24 @@ def keyed_flag(left: DataFrame, keys: DataFrame, key: str, flag: str) -> DataFra
     keep = salt_column([key]) in left.columns
     joined = left_join_on_key(left, marked, key, keep_salt=keep)
     return joined.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
+
+
+# Key sets up to this many rows are broadcast to a join: at 8 to 16 bytes a
+# key, a few tens of megabytes on every executor at most.
+BROADCAST_MAX_KEYS = 2_000_000
+
+
+def checked_broadcast(keys: DataFrame, max_rows: int = BROADCAST_MAX_KEYS) -> DataFrame:
+    """``keys`` written once to the shared scratch folder, broadcast when small.
+
+    The row count is read from the written files' footers, so the size check
+    costs no second pass; above ``max_rows`` the join strategy is left to the
+    planner. Use it for sets bounded by nature (the ids of a small dimension),
+    so a join with a large table does not shuffle the large side.
+    """
+    from dimforge.session import new_scratch_path
+    from dimforge.sinks.tables import materialize
+
+    spark = keys.sparkSession
+    written = materialize(spark, keys, new_scratch_path(spark, "keys"))
+    return F.broadcast(written) if written.count() <= max_rows else written

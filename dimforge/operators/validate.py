@@ -32,7 +32,7 @@ from dimforge.contract import Contract, Rule
 from dimforge.functions.conversion import conformed, fits
 from dimforge.functions.rules import check_broken
 from dimforge.functions.text import trimmed_length
-from dimforge.operators.joins import SALT, keyed_flag
+from dimforge.operators.joins import SALT, checked_broadcast, keyed_flag
 
 VIOLATIONS = "violations"
 ROW_RULE_KINDS = ("not_null", "length", "type", "check")
@@ -95,7 +95,9 @@ def flag_violations(
     """Add the ``violations`` array naming every rule each row breaks.
 
     ``parents`` maps a foreign-key rule name to a one-column DataFrame of the
-    parent key values; a foreign key without a parent is skipped.
+    parent key values; a foreign key without a parent is skipped. Parent keys
+    are written once and broadcast when their count is small, so the check
+    does not shuffle the candidate.
     ``existing_keys`` holds the keys already in the target (one column), so
     an append cannot repeat them. ``only``/``skip`` select rules by name or
     kind. ``key_copies`` (key, ``copies``) may supply the number of rows per
@@ -130,9 +132,9 @@ def flag_violations(
                 continue
             fk_field = contract.column(rule.column).field
             flag = f"__fk_ok_{len(parts)}"
-            keys = parent.select(
+            keys = checked_broadcast(parent.select(
                 F.col(parent.columns[0]).cast(candidate.schema[fk_field].dataType).alias(fk_field)
-            ).where(F.col(fk_field).isNotNull()).distinct()
+            ).where(F.col(fk_field).isNotNull()).distinct())
             flagged = keyed_flag(flagged, keys, fk_field, flag)
             parts.append(
                 F.when(F.col(fk_field).isNotNull() & ~F.col(flag), F.lit(rule.name))
