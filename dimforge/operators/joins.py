@@ -68,16 +68,25 @@ def left_join_on_key(
     return joined if keep_salt else joined.drop(salt)
 
 
-def keyed_flag(left: DataFrame, keys: DataFrame, key: str, flag: str) -> DataFrame:
-    """Add boolean ``flag``: whether the row's non-NULL ``key`` is in ``keys``.
+def keyed_flag(left: DataFrame, keys: DataFrame, key: str, flag: str,
+               also: Sequence[str] = ()) -> DataFrame:
+    """Add boolean ``flag``: whether the row's non-NULL ``key`` (together with
+    the columns ``also``) is in ``keys``.
 
     ``keys`` must hold each key at most once (callers pass an aggregate). A
-    salt of the same key on ``left`` is reused and kept, so several flags on
-    one key reuse one partitioning of ``left``.
+    salt of ``key`` on ``left`` is reused and kept: the join is then on the
+    key, its salt and ``also``, which the partitioning of ``left`` by (key,
+    salt) already satisfies, so several flags on one key shuffle only the
+    small key sets, never ``left`` again.
     """
-    marked = keys.select(F.col(key)).withColumn(flag, F.lit(True))
-    keep = salt_column([key]) in left.columns
-    joined = left_join_on_key(left, marked, key, keep_salt=keep)
+    on = [key, *also]
+    marked = keys.select(*on).withColumn(flag, F.lit(True))
+    salt = salt_column([key])
+    if salt in left.columns:
+        marked = marked.withColumn(salt, _right_salt([key]))
+        joined = left.join(marked, on + [salt], "left")
+    else:
+        joined = left_join_on_key(left, marked, on)
     return joined.withColumn(flag, F.coalesce(F.col(flag), F.lit(False)))
 
 

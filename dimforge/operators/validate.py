@@ -32,7 +32,13 @@ from dimforge.contract import Contract, Rule
 from dimforge.functions.conversion import conformed, fits
 from dimforge.functions.rules import check_broken
 from dimforge.functions.text import trimmed_length
-from dimforge.operators.joins import SALT, checked_broadcast, keyed_flag
+from dimforge.operators.joins import (
+    SALT,
+    checked_broadcast,
+    keyed_flag,
+    left_join_on_key,
+    salt_column,
+)
 
 VIOLATIONS = "violations"
 ROW_RULE_KINDS = ("not_null", "length", "type", "check")
@@ -145,10 +151,44 @@ def flag_violations(
         arr = F.array().cast("array<string>")
     out = flagged.withColumn(output, arr)
     helpers = [c for c in out.columns
-               if c.startswith("__pk_broken") or c.startswith("__fk_ok_") or c.startswith(SALT)]
+               if c.startswith("__pk_broken") or c.startswith("__fk_ok_")
+               or (c.startswith(SALT) and c not in candidate.columns)]
     return out.drop(*helpers)
 
 
+def batch_key_flags(
+    candidate: DataFrame,
+    key: str,
+    batch: str,
+    batch_copies: DataFrame,
+    prior_keys: DataFrame,
+) -> DataFrame:
+    """Add ``dup`` (the key sits on two or more rows of its batch) and
+    ``prior`` (the key is already committed).
+
+    ``batch_copies`` holds (key, batch, ``copies``). Both facts are folded
+    into one table with a row per key (the batches where it repeats, at most
+    one entry per batch, and whether it is committed) and joined once on the
+    key. When ``candidate`` carries the salt of the key, the join reuses its
+    partitioning and the candidate is not shuffled again.
+    """
+    dup_batches = (
+        batch_copies.where(F.col("copies") > 1)
+        .groupBy(key).agg(F.collect_set(batch).alias("__dup_batches"))
+    )
+    prior = prior_keys.select(key).where(F.col(key).isNotNull()).distinct() \
+        .withColumn("__prior", F.lit(True))
+    info = dup_batches.join(prior, key, "full_outer")
+    had_salt = salt_column([key]) in candidate.columns
+    joined = left_join_on_key(candidate, info, key, keep_salt=had_salt)
+    return (
+        joined.withColumn("dup", F.coalesce(F.array_contains("__dup_batches", F.col(batch)),
+                                            F.lit(False)))
+        .withColumn("prior", F.coalesce(F.col("__prior"), F.lit(False)))
+        .drop("__dup_batches", "__prior")
+    )
+
+
 def violation_report(flagged: DataFrame, *columns: str) -> DataFrame:
     """One row per row and broken rule: the given columns plus ``rule_name``."""
     return flagged.select(*columns, F.explode(VIOLATIONS).alias("rule_name"))

@@ -247,3 +247,17 @@ def channel_candidate(channels: DataFrame) -> DataFrame:
 def internal_country_ids(internal: DataFrame) -> DataFrame:
     """Distinct non-NULL country ids the internal extract carries."""
     return internal.select("country_id").where(F.col("country_id").isNotNull()).distinct()
+
+
+def customer_batch_key_copies(internal: DataFrame, external: DataFrame) -> DataFrame:
+    """Candidate rows per non-NULL ``cust_id`` and extract batch, from the
+    per-key counts of both extracts (``batch_id`` of the internal row)."""
+    n_int = (
+        internal.where(F.col("cust_id").isNotNull())
+        .groupBy("cust_id", "batch_id").agg(F.count(F.lit(1)).alias("n_internal"))
+    )
+    n_ext = key_counts(external, "cust_id", "n_external")
+    return n_int.join(n_ext, "cust_id", "left").select(
+        "cust_id", "batch_id",
+        (F.col("n_internal") * F.coalesce(F.col("n_external"), F.lit(1))).alias("copies"),
+    )

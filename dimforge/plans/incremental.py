@@ -20,12 +20,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dimforge.operators.conform import conform
-from dimforge.operators.joins import keyed_flag, left_join_on_key
+from dimforge.operators.joins import left_join_on_key, salt_column
 from dimforge.operators.sequential import first_commits
-from dimforge.operators.validate import flag_violations, is_violating
+from dimforge.operators.validate import batch_key_flags, flag_violations, is_violating
 from dimforge.plans.dimensions import (
     AS_OF,
     CUSTOMER,
+    customer_batch_key_copies,
     customer_candidate,
     internal_country_ids,
     read_external,
@@ -90,22 +91,21 @@ def incremental_customer_run(
         if pending is None:
             return 0
         committed_keys = read_table(spark, CUSTOMER, target).select("cust_id")
-        candidate = customer_candidate(pending, external, keep=["batch_id"])
+        candidate = customer_candidate(pending, external, keep=["batch_id"], keep_salt=True)
+        # Key checks first, on the join's (cust_id, salt) partitioning: keys
+        # repeated within a batch (from per-extract counts) and keys that
+        # earlier runs committed.
+        flagged = batch_key_flags(candidate, "cust_id", "batch_id",
+                                  customer_batch_key_copies(pending, external), committed_keys)
         flagged = flag_violations(
-            candidate, CUSTOMER, as_of=as_of, skip=["primary_key"],
+            flagged, CUSTOMER, as_of=as_of, skip=["primary_key"],
             parents={FK_COUNTRY: internal_country_ids(internal)},
         )
-        in_batch_dups = (
-            candidate.where(F.col("cust_id").isNotNull())
-            .groupBy("batch_id", "cust_id").agg(F.count(F.lit(1)).alias("n"))
-            .where(F.col("n") > 1).select("batch_id", "cust_id", F.lit(True).alias("dup"))
-        )
-        flagged = left_join_on_key(flagged, in_batch_dups, ["batch_id", "cust_id"])
-        flagged = keyed_flag(flagged, committed_keys.distinct(), "cust_id", "prior")
         flagged = flagged.withColumn(
-            "static_bad", is_violating() | F.coalesce(F.col("dup"), F.lit(False)) | F.col("prior"))
+            "static_bad", is_violating() | F.col("dup") | F.col("prior"))
         run = new_scratch_path(spark, "incremental")
-        snapshot = materialize(spark, flagged.drop("dup", "prior"), f"{run}/candidate")
+        snapshot = materialize(spark, flagged.drop("dup", "prior", salt_column(["cust_id"])),
+                               f"{run}/candidate")
 
         batches = snapshot.groupBy("batch_id").agg(
             F.count(F.lit(1)).alias("candidate_rows"),

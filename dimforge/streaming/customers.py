@@ -14,15 +14,16 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dimforge.operators.conform import conform
-from dimforge.operators.joins import keyed_flag, left_join_on_key
+from dimforge.operators.joins import SALT, salt_column
 from dimforge.operators.validate import (
     ROW_RULE_KINDS,
     VIOLATIONS,
+    batch_key_flags,
     flag_violations,
     is_violating,
 )
@@ -32,6 +33,7 @@ from dimforge.plans.dimensions import (
     CUSTOMER_FIELDS,
     INTERNAL,
     INTERNAL_FIELDS,
+    customer_batch_key_copies,
     customer_candidate,
     internal_country_ids,
     read_external,
@@ -66,38 +68,43 @@ def epoch_done(spark: SparkSession, target: str, epoch: int) -> bool:
 
 def accept_customers(
     candidate: DataFrame, parent_keys: DataFrame, prior_keys: DataFrame,
-    as_of: dt.date = AS_OF,
+    as_of: dt.date = AS_OF, batch_copies: DataFrame | None = None,
 ) -> DataFrame:
     """Flag each candidate row ``accepted`` and list its broken rules.
 
     ``candidate`` carries ``batch_id``. The key rule breaks for a row whose
     key repeats within its batch, was accepted before (``prior_keys``), or
     is accepted by an earlier batch of this candidate: the first batch in
-    which the key sits on one otherwise valid row.
+    which the key sits on one otherwise valid row. ``batch_copies``
+    (``cust_id``, ``batch_id``, ``copies``) may supply the candidate rows
+    per key and batch; by default they are counted from the candidate.
     """
-    flagged = flag_violations(candidate, CUSTOMER, as_of=as_of, skip=["primary_key"],
+    if batch_copies is None:
+        batch_copies = (
+            candidate.where(F.col("cust_id").isNotNull())
+            .groupBy("cust_id", "batch_id").agg(F.count(F.lit(1)).alias("copies"))
+        )
+    flagged = batch_key_flags(candidate, "cust_id", "batch_id", batch_copies, prior_keys)
+    flagged = flag_violations(flagged, CUSTOMER, as_of=as_of, skip=["primary_key"],
                               parents={FK_COUNTRY: parent_keys})
-    dups = (
-        candidate.where(F.col("cust_id").isNotNull())
-        .groupBy("batch_id", "cust_id").agg(F.count(F.lit(1)).alias("n"))
-        .where(F.col("n") > 1).select("batch_id", "cust_id", F.lit(True).alias("dup"))
-    )
-    flagged = left_join_on_key(flagged, dups, ["batch_id", "cust_id"])
-    flagged = keyed_flag(flagged, prior_keys.distinct(), "cust_id", "prior")
-    ok = ~is_violating() & ~F.coalesce(F.col("dup"), F.lit(False)) & ~F.col("prior")
+    ok = ~is_violating() & ~F.col("dup") & ~F.col("prior")
     flagged = flagged.withColumn("ok", ok)
-    first_ok = (
-        flagged.where(F.col("ok")).groupBy("cust_id")
-        .agg(F.min("batch_id").alias("accept_batch"))
+    # The first batch in which the key sits on an accepted row, over the
+    # rows of one key: a window on the join's (key, salt) partitioning.
+    salt = salt_column(["cust_id"])
+    by_key = ["cust_id", salt] if salt in flagged.columns else ["cust_id"]
+    flagged = flagged.withColumn(
+        "accept_batch",
+        F.min(F.when(F.col("ok"), F.col("batch_id"))).over(Window.partitionBy(*by_key)),
     )
-    flagged = left_join_on_key(flagged, first_ok, "cust_id")
     key_broken = (
         F.coalesce(F.col("dup"), F.lit(False)) | F.col("prior")
         | F.coalesce(F.col("accept_batch") < F.col("batch_id"), F.lit(False))
     )
     return flagged.select(
         *[c for c in flagged.columns
-          if c not in ("ok", "dup", "prior", "accept_batch", VIOLATIONS)],
+          if c not in ("ok", "dup", "prior", "accept_batch", VIOLATIONS)
+          and not c.startswith(SALT)],
         (F.col("ok") & (F.col("batch_id") == F.col("accept_batch"))).alias("accepted"),
         F.when(key_broken, F.array_union(F.col(VIOLATIONS), F.array(F.lit(PK_CUSTOMER))))
         .otherwise(F.col(VIOLATIONS)).alias("rule_names"),
@@ -115,8 +122,9 @@ def load_customer_micro_batch(
         if epoch_done(spark, target, epoch):
             return
         prior = read_table(spark, CUSTOMER, target).select("cust_id")
-        candidate = customer_candidate(micro, external, keep=["batch_id"])
-        judged = accept_customers(candidate, parent_keys, prior, as_of)
+        candidate = customer_candidate(micro, external, keep=["batch_id"], keep_salt=True)
+        judged = accept_customers(candidate, parent_keys, prior, as_of,
+                                  customer_batch_key_copies(micro, external))
         snapshot = materialize(spark, judged, new_scratch_path(spark, "stream-customer"))
         accepted = conform(snapshot.where(F.col("accepted")), CUSTOMER)
         quarantined = snapshot.where(~F.col("accepted")).select(*CUSTOMER_FIELDS, "batch_id",
