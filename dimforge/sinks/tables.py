@@ -221,7 +221,7 @@ def table_lock(spark: SparkSession, path: str, timeout_s: float = 600.0) -> Iter
             if time.monotonic() > deadline:
                 raise TableLockedError(f"{path} is locked by another load") from exc
             time.sleep(delay)
-            delay = min(delay * 2, 2.0)
+            delay = min(delay * 2, 0.5)
     try:
         yield
     finally:
