@@ -35,6 +35,27 @@ def _right_salt(keys: Sequence[str]) -> Column:
     return F.when(_any_null(keys), F.lit(-1).cast("bigint")).otherwise(F.lit(0).cast("bigint"))
 
 
+def drop_salts(df: DataFrame) -> DataFrame:
+    """``df`` without salt columns (before writing it anywhere)."""
+    return df.drop(*[c for c in df.columns if c.startswith(SALT)])
+
+
+def with_null_salt(df: DataFrame, key: str | Sequence[str]) -> DataFrame:
+    """Add the salt of ``key`` to ``df`` (0 for non-NULL keys).
+
+    The salt is taken from the row's position, so it must be added right on
+    a file scan, where a recomputed task sees its rows in the same order:
+    the salt, and the partition a NULL-keyed row is shuffled to, are then the
+    same on every attempt.
+    """
+    keys = [key] if isinstance(key, str) else list(key)
+    return df.withColumn(
+        salt_column(keys),
+        F.when(_any_null(keys), F.pmod(F.monotonically_increasing_id(), F.lit(NULL_KEY_SPREAD)) + 1)
+        .otherwise(F.lit(0).cast("bigint")),
+    )
+
+
 def left_join_on_key(
     left: DataFrame,
     right: DataFrame,
@@ -54,15 +75,7 @@ def left_join_on_key(
     if left.isStreaming:
         return left.join(right, keys, "left")
     salt = salt_column(keys)
-    if salt in left.columns:
-        salted_left = left
-    else:
-        salted_left = left.withColumn(
-            salt,
-            F.when(_any_null(keys),
-                   F.pmod(F.monotonically_increasing_id(), F.lit(NULL_KEY_SPREAD)) + 1)
-            .otherwise(F.lit(0).cast("bigint")),
-        )
+    salted_left = left if salt in left.columns else with_null_salt(left, keys)
     salted_right = right.withColumn(salt, _right_salt(keys))
     joined = salted_left.join(salted_right, keys + [salt], "left")
     return joined if keep_salt else joined.drop(salt)

@@ -31,7 +31,7 @@ from dimforge.contract import (
     year_between,
 )
 from dimforge.operators.enrich import enrich, key_counts
-from dimforge.operators.joins import salt_column
+from dimforge.operators.joins import salt_column, with_null_salt
 from dimforge.operators.extract import extract_dimension, map_columns
 from dimforge.sources.staging import read_source, staging_path
 
@@ -199,6 +199,9 @@ def customer_candidate(
         F.col("cust_gender").alias("internal_gender"),
         *[F.col(c) for c in keep],
     )
+    if keep_salt and not internal.isStreaming:
+        # Salts of both keys the checks join on, taken on the scan.
+        base = with_null_salt(with_null_salt(base, "cust_id"), "country_id")
     extra = external.select(
         F.col("cust_id"),
         F.col("cust_gender").alias("external_gender"),
@@ -218,8 +221,8 @@ def customer_candidate(
             F.col("external_gender"),
             F.coalesce(F.col("matched"), F.lit(False)).alias("matched"),
         ]
-    if keep_salt:
-        cols.append(F.col(salt_column(["cust_id"])))
+    if keep_salt and not internal.isStreaming:
+        cols += [F.col(salt_column(["cust_id"])), F.col(salt_column(["country_id"]))]
     return merged.select(*cols)
 
 

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dimforge.operators.conform import conform
-from dimforge.operators.joins import left_join_on_key, salt_column
+from dimforge.operators.joins import drop_salts, left_join_on_key
 from dimforge.operators.sequential import first_commits
 from dimforge.operators.validate import batch_key_flags, flag_violations, is_violating
 from dimforge.plans.dimensions import (
@@ -104,7 +104,7 @@ def incremental_customer_run(
         flagged = flagged.withColumn(
             "static_bad", is_violating() | F.col("dup") | F.col("prior"))
         run = new_scratch_path(spark, "incremental")
-        snapshot = materialize(spark, flagged.drop("dup", "prior", salt_column(["cust_id"])),
+        snapshot = materialize(spark, drop_salts(flagged.drop("dup", "prior")),
                                f"{run}/candidate")
 
         batches = snapshot.groupBy("batch_id").agg(

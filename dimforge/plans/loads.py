@@ -41,6 +41,7 @@ from dimforge.sinks.tables import (
     table_lock,
 )
 from dimforge.operators.conform import conform
+from dimforge.operators.joins import drop_salts
 from dimforge.plans.quality import (
     CUSTOMER_KEY_REPEATED,
     CUSTOMER_ROW_BROKEN,
@@ -246,7 +247,8 @@ def load_with_quarantine(
             existing_keys=existing,
             key_copies=customer_key_copies(internal, external),
         )
-        snapshot = materialize(spark, flagged, new_scratch_path(spark, "candidate-customer"))
+        snapshot = materialize(spark, drop_salts(flagged),
+                               new_scratch_path(spark, "candidate-customer"))
         good = conform(snapshot.where(~is_violating()), CUSTOMER)
         bad = snapshot.where(is_violating()).select(
             *CUSTOMER_FIELDS, F.col("violations").alias("rule_names")
