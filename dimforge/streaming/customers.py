@@ -14,12 +14,12 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dimforge.operators.conform import conform
-from dimforge.operators.joins import SALT, salt_column
+from dimforge.operators.joins import SALT, drop_salts, left_join_on_key
 from dimforge.operators.validate import (
     ROW_RULE_KINDS,
     VIOLATIONS,
@@ -66,18 +66,17 @@ def epoch_done(spark: SparkSession, target: str, epoch: int) -> bool:
     return done.where(F.col("epoch") == F.lit(epoch)).limit(1).count() > 0
 
 
-def accept_customers(
+def check_customers(
     candidate: DataFrame, parent_keys: DataFrame, prior_keys: DataFrame,
     as_of: dt.date = AS_OF, batch_copies: DataFrame | None = None,
 ) -> DataFrame:
-    """Flag each candidate row ``accepted`` and list its broken rules.
-
-    ``candidate`` carries ``batch_id``. The key rule breaks for a row whose
-    key repeats within its batch, was accepted before (``prior_keys``), or
-    is accepted by an earlier batch of this candidate: the first batch in
-    which the key sits on one otherwise valid row. ``batch_copies``
-    (``cust_id``, ``batch_id``, ``copies``) may supply the candidate rows
-    per key and batch; by default they are counted from the candidate.
+    """Flag each candidate row: ``violations`` (row rules and foreign key),
+    ``dup`` (key repeated within its batch), ``prior`` (key accepted before,
+    in ``prior_keys``) and ``ok`` (none of these).
+
+    ``candidate`` carries ``batch_id``. ``batch_copies`` (``cust_id``,
+    ``batch_id``, ``copies``) may supply the candidate rows per key and
+    batch; by default they are counted from the candidate.
     """
     if batch_copies is None:
         batch_copies = (
@@ -87,22 +86,28 @@ def accept_customers(
     flagged = batch_key_flags(candidate, "cust_id", "batch_id", batch_copies, prior_keys)
     flagged = flag_violations(flagged, CUSTOMER, as_of=as_of, skip=["primary_key"],
                               parents={FK_COUNTRY: parent_keys})
-    ok = ~is_violating() & ~F.col("dup") & ~F.col("prior")
-    flagged = flagged.withColumn("ok", ok)
-    # The first batch in which the key sits on an accepted row, over the
-    # rows of one key: a window on the join's (key, salt) partitioning.
-    salt = salt_column(["cust_id"])
-    by_key = ["cust_id", salt] if salt in flagged.columns else ["cust_id"]
-    flagged = flagged.withColumn(
-        "accept_batch",
-        F.min(F.when(F.col("ok"), F.col("batch_id"))).over(Window.partitionBy(*by_key)),
+    return flagged.withColumn("ok", ~is_violating() & ~F.col("dup") & ~F.col("prior"))
+
+
+def accept_first(checked: DataFrame) -> DataFrame:
+    """Accept, per key, the ``ok`` row of the earliest batch; list rule names.
+
+    The key rule breaks for a row whose key repeats within its batch, was
+    accepted before, or is accepted by an earlier batch of ``checked``. The
+    earliest batch per key is a grouped minimum, aggregated partially before
+    its shuffle, so a key held by a third of all rows moves one row per task.
+    """
+    first_ok = (
+        checked.where(F.col("ok")).groupBy("cust_id")
+        .agg(F.min("batch_id").alias("accept_batch"))
     )
+    judged = left_join_on_key(checked, first_ok, "cust_id")
     key_broken = (
-        F.coalesce(F.col("dup"), F.lit(False)) | F.col("prior")
+        F.col("dup") | F.col("prior")
         | F.coalesce(F.col("accept_batch") < F.col("batch_id"), F.lit(False))
     )
-    return flagged.select(
-        *[c for c in flagged.columns
+    return judged.select(
+        *[c for c in judged.columns
           if c not in ("ok", "dup", "prior", "accept_batch", VIOLATIONS)
           and not c.startswith(SALT)],
         (F.col("ok") & (F.col("batch_id") == F.col("accept_batch"))).alias("accepted"),
@@ -123,12 +128,13 @@ def load_customer_micro_batch(
             return
         prior = read_table(spark, CUSTOMER, target).select("cust_id")
         candidate = customer_candidate(micro, external, keep=["batch_id"], keep_salt=True)
-        judged = accept_customers(candidate, parent_keys, prior, as_of,
+        checked = check_customers(candidate, parent_keys, prior, as_of,
                                   customer_batch_key_copies(micro, external))
-        snapshot = materialize(spark, judged, new_scratch_path(spark, "stream-customer"))
-        accepted = conform(snapshot.where(F.col("accepted")), CUSTOMER)
-        quarantined = snapshot.where(~F.col("accepted")).select(*CUSTOMER_FIELDS, "batch_id",
-                                                                 "rule_names")
+        snapshot = materialize(spark, drop_salts(checked), new_scratch_path(spark, "stream-customer"))
+        judged = accept_first(snapshot)
+        accepted = conform(judged.where(F.col("accepted")), CUSTOMER)
+        quarantined = judged.where(~F.col("accepted")).select(*CUSTOMER_FIELDS, "batch_id",
+                                                              "rule_names")
         marker = spark.createDataFrame([(epoch,)], EPOCH_SCHEMA)
         append_atomic(spark, accepted, target, meta={QUARANTINE: quarantined, EPOCHS: marker})
 
