@@ -5,12 +5,9 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import functions as F
-
 from dimforge.plans import enrichment, evolution, isolation, profiling
 from dimforge.plans.dimensions import CONTRACTS_V1
 from dimforge.plans.quality import candidates
-from dimforge.sources.staging import read_source, staging_path
 from helpers import duck
 
 
