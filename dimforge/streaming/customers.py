@@ -39,7 +39,7 @@ from dimforge.plans.dimensions import (
     read_external,
     read_internal,
 )
-from dimforge.plans.quality import VALIDATION_CTES
+from dimforge.plans.quality import CUSTOMER_ROW_BROKEN, VALIDATION_CTES
 from dimforge.session import new_scratch_path
 from dimforge.sinks.tables import (
     append_atomic,
@@ -216,3 +216,30 @@ SELECT rule_name, count(*)::BIGINT AS violations FROM customer_report
 WHERE rule_name NOT IN ('PK_CUSTOMER', 'FK_CUSTOMER_COUNTRY')
 GROUP BY rule_name
 """
+
+# Reference SQL of the stream load into an empty CUSTOMER: a row is accepted
+# when it breaks no row rule or the foreign key (all internal country ids),
+# its key sits on one row of its batch, and no earlier batch has such a row
+# for the key.
+CUSTOMER_STREAM_LOAD_SQL = VALIDATION_CTES.replace(
+    "i.cust_state_province, i.country_id,", "i.cust_state_province, i.country_id, i.batch_id,"
+) + f""", checked AS (
+  SELECT *,
+         cust_id IS NOT NULL
+         AND NOT {CUSTOMER_ROW_BROKEN}
+         AND (country_id IS NULL OR country_id IN
+              (SELECT country_id FROM cust_internal WHERE country_id IS NOT NULL))
+         AND count(*) OVER (PARTITION BY cust_id, batch_id) = 1 AS ok
+  FROM customer
+), ranked AS (
+  SELECT *, min(CASE WHEN ok THEN batch_id END) OVER (PARTITION BY cust_id) AS first_ok
+  FROM checked
+)
+SELECT TRY_CAST(cust_id AS INTEGER) AS cust_id, cust_first_name, cust_last_name, cust_gender,
+       cust_main_phone_number, cust_email, cust_street_address, cust_postal_code,
+       cust_city, cust_state_province, TRY_CAST(country_id AS INTEGER) AS country_id,
+       TRY_CAST(cust_year_of_birth AS INTEGER) AS cust_year_of_birth,
+       cust_marital_status, cust_income_level,
+       TRY_CAST(cust_credit_limit AS DECIMAL(18,2)) AS cust_credit_limit
+FROM ranked WHERE ok AND batch_id = first_ok
+"""

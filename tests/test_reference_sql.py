@@ -53,6 +53,7 @@ CASES = [
     (keys.country_delete_restrict, keys.COUNTRY_DELETE_RESTRICT_SQL),
     (keys.country_rekey_check, keys.COUNTRY_REKEY_CHECK_SQL),
     (keys.country_rekey_apply, keys.COUNTRY_REKEY_APPLY_SQL),
+    (customers.customer_stream_load, customers.CUSTOMER_STREAM_LOAD_SQL),
     (customers.stream_rule_violation_counts, customers.STREAM_RULE_VIOLATION_COUNTS_SQL),
     (countries.country_stream_discovery, countries.COUNTRY_STREAM_DISCOVERY_SQL),
     (countries.stream_late_row_audit, countries.STREAM_LATE_ROW_AUDIT_SQL),
