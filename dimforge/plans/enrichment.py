@@ -244,3 +244,43 @@ def staging_schema_check(spark: SparkSession, folder: str) -> DataFrame:
     sources = {t: staging_path(folder, t) for t in REQUIRED_STAGING}
     return schema_check(spark, sources, REQUIRED_STAGING)
 
+
+
+def _required_values_sql() -> str:
+    return ",\n    ".join(f"('{t}', '{c}', '{target}')"
+                          for t, cols in REQUIRED_STAGING.items() for c, target in cols)
+
+
+# Reference SQL of the schema check, from DuckDB's description of the files.
+# Spark's names for the types found in the extracts: VARCHAR is string and a
+# time zone aware timestamp is timestamp.
+STAGING_SCHEMA_CHECK_SQL = f"""
+WITH req(table_name, column_name, target_type) AS (
+  VALUES
+    {_required_values_sql()}
+), cols AS (
+  SELECT 'cust_internal' AS table_name, lower(column_name) AS column_name,
+         lower(column_type) AS column_type FROM (DESCRIBE cust_internal)
+  UNION ALL
+  SELECT 'cust_external', lower(column_name), lower(column_type) FROM (DESCRIBE cust_external)
+  UNION ALL
+  SELECT 'channel_src', lower(column_name), lower(column_type) FROM (DESCRIBE channel_src)
+), typed AS (
+  SELECT table_name, column_name,
+         CASE column_type WHEN 'varchar' THEN 'string' WHEN 'integer' THEN 'int'
+              WHEN 'timestamp with time zone' THEN 'timestamp' ELSE column_type END AS source_type
+  FROM cols
+)
+SELECT r.table_name, r.column_name, t.source_type IS NOT NULL AS present, t.source_type,
+       r.target_type,
+       CASE WHEN t.source_type IS NULL THEN NULL
+            WHEN r.target_type = 'string' THEN true
+            WHEN r.target_type = 'int' THEN t.source_type IN ('tinyint', 'smallint', 'int')
+            WHEN t.source_type LIKE 'decimal(%' THEN
+                 CAST(split_part(split_part(t.source_type, ',', 2), ')', 1) AS INTEGER) <= 2
+                 AND CAST(split_part(split_part(t.source_type, '(', 2), ',', 1) AS INTEGER)
+                     - CAST(split_part(split_part(t.source_type, ',', 2), ')', 1) AS INTEGER) <= 16
+            ELSE t.source_type IN ('tinyint', 'smallint', 'int')
+       END AS fits
+FROM req r LEFT JOIN typed t USING (table_name, column_name)
+"""

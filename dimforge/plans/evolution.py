@@ -265,3 +265,29 @@ SELECT COALESCE(a.t, b.t) AS table_name, COALESCE(a.rule_name, b.rule_name) AS r
              ELSE COALESCE(b.n, 0) END)::BIGINT AS violations_v2
 FROM a FULL OUTER JOIN b ON a.t = b.t AND a.rule_name = b.rule_name
 """
+
+
+# Reference SQL of the relaxation search. One round always reaches the fixed
+# point: a dropped value list cannot break again, and a limit raised to the
+# longest value cannot either. So the result is every value-list or length
+# rule that breaks under v1, dropped or widened to its column's longest value.
+def _widen_sql(table: str, source: str, column: str, limit: int) -> str:
+    n = f"length(rtrim({column.lower()}, ' '))"
+    return (f"SELECT '{table}' AS table_name, 'LENGTH:{column}' AS rule_name, 'widen' AS action, "
+            f"max({n})::INTEGER AS new_limit FROM {source} HAVING max({n}) > {limit}")
+
+
+def _drop_sql(table: str, source: str, rule: str, column: str, values: tuple) -> str:
+    listed = ", ".join(f"'{v}'" for v in values)
+    return (f"SELECT '{table}', '{rule}', 'drop', NULL::INTEGER FROM {source} "
+            f"HAVING count(*) FILTER (WHERE {column.lower()} NOT IN ({listed})) > 0")
+
+
+CONTRACT_RELAXATION_SEARCH_SQL = VALIDATION_CTES + "\nUNION ALL\n".join(
+    [_widen_sql(t, src, c.name, c.max_length)
+     for t, src in (("COUNTRY", "country"), ("CUSTOMER", "customer"), ("LL_CHANNELS", "channel"))
+     for c in CONTRACTS_V1[t].columns if c.is_text and c.max_length is not None]
+    + [_drop_sql(t, src, ck.name, ck.column, ck.values)
+       for t, src in (("CUSTOMER", "customer"), ("LL_CHANNELS", "channel"))
+       for ck in CONTRACTS_V1[t].checks if ck.is_value_list]
+)

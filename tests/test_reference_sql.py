@@ -50,6 +50,8 @@ CASES = [
     (evolution.widen_column, evolution.WIDEN_COLUMN_SQL),
     (evolution.drop_rule, evolution.DROP_RULE_SQL),
     (evolution.contract_version_diff, evolution.CONTRACT_VERSION_DIFF_SQL),
+    (evolution.contract_relaxation_search, evolution.CONTRACT_RELAXATION_SEARCH_SQL),
+    (enrichment.staging_schema_check, enrichment.STAGING_SCHEMA_CHECK_SQL),
     (keys.country_delete_restrict, keys.COUNTRY_DELETE_RESTRICT_SQL),
     (keys.country_rekey_check, keys.COUNTRY_REKEY_CHECK_SQL),
     (keys.country_rekey_apply, keys.COUNTRY_REKEY_APPLY_SQL),
