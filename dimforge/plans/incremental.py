@@ -32,6 +32,7 @@ from dimforge.plans.dimensions import (
     read_external,
     read_internal,
 )
+from dimforge.plans.quality import CUSTOMER_ROW_BROKEN, VALIDATION_CTES
 from dimforge.session import new_scratch_path
 from dimforge.sinks.tables import (
     append_atomic,
@@ -155,3 +156,43 @@ def incremental_customer_load(spark: SparkSession, folder: str) -> DataFrame:
     incremental_customer_run(spark, read_internal(spark, folder, extra=["batch_id"]),
                              read_external(spark, folder), target)
     return load_progress(spark, target)
+
+
+# Reference SQL of the incremental load from empty: a recursive walk over the
+# batches in order, carrying the committed keys that other batches also hold
+# (no other key can be hit). A row violates when it breaks a row rule or the
+# foreign key (all internal country ids), when its key repeats within its
+# batch, or when an earlier batch committed it.
+INCREMENTAL_CUSTOMER_LOAD_SQL = VALIDATION_CTES.replace(
+    "i.cust_state_province, i.country_id,", "i.cust_state_province, i.country_id, i.batch_id,"
+).replace("WITH country AS", "WITH RECURSIVE country AS", 1) + f""", checked AS (
+  SELECT batch_id, cust_id,
+         {CUSTOMER_ROW_BROKEN}
+         OR (country_id IS NOT NULL AND country_id NOT IN
+             (SELECT country_id FROM cust_internal WHERE country_id IS NOT NULL))
+         OR (cust_id IS NOT NULL AND count(*) OVER (PARTITION BY cust_id, batch_id) > 1) AS bad
+  FROM customer
+), shared AS (
+  SELECT cust_id FROM checked WHERE cust_id IS NOT NULL
+  GROUP BY cust_id HAVING count(DISTINCT batch_id) > 1
+), per AS (
+  SELECT row_number() OVER (ORDER BY batch_id) AS seq, batch_id, n, bad_rows, rows, keys
+  FROM (SELECT batch_id, count(*) AS n, count(*) FILTER (WHERE bad) AS bad_rows,
+               list({{'k': cust_id, 'bad': bad}})
+                 FILTER (WHERE cust_id IN (SELECT cust_id FROM shared) AND NOT bad) AS rows,
+               list(cust_id) FILTER (WHERE cust_id IN (SELECT cust_id FROM shared)) AS keys
+        FROM checked GROUP BY batch_id)
+), walk AS (
+  SELECT 0::BIGINT AS seq, NULL::BIGINT AS batch_id, 0::BIGINT AS n, 0::BIGINT AS bad,
+         []::BIGINT[] AS taken
+  UNION ALL
+  SELECT p.seq, p.batch_id, p.n,
+         p.bad_rows + len(list_filter(coalesce(p.rows, []), lambda r: list_contains(w.taken, r.k))),
+         CASE WHEN p.bad_rows
+                   + len(list_filter(coalesce(p.rows, []), lambda r: list_contains(w.taken, r.k))) = 0
+              THEN list_concat(w.taken, coalesce(p.keys, [])) ELSE w.taken END
+  FROM walk w JOIN per p ON p.seq = w.seq + 1
+)
+SELECT batch_id, n::BIGINT AS candidate_rows, bad::BIGINT AS violating_rows, bad = 0 AS committed
+FROM walk WHERE seq > 0
+"""

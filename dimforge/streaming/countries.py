@@ -185,3 +185,47 @@ FROM (SELECT 'cust_internal' AS table_name, batch_id, extracted_at FROM cust_int
       SELECT 'cust_external', batch_id, extracted_at FROM cust_external)
 GROUP BY table_name, batch_id
 """
+
+
+# Reference SQL of the stream load into an empty COUNTRY: a recursive walk
+# over the extract batches in order, carrying the loaded tuples. A batch's new
+# tuples (compared exactly, NULL equal to NULL) are appended only when each
+# is valid, their ids are unique among them, and no id is already loaded.
+COUNTRY_STREAM_LOAD_SQL = """
+WITH RECURSIVE t AS (
+  SELECT DISTINCT batch_id,
+         {'id': country_id, 'name': country_name, 'sub': country_subregion,
+          'reg': country_region} AS tup
+  FROM cust_internal
+), per AS (
+  SELECT row_number() OVER (ORDER BY batch_id) AS seq, batch_id,
+         list(tup) AS tuples, list(to_json(tup)::VARCHAR) AS codes
+  FROM t GROUP BY batch_id
+), walk AS (
+  SELECT 0::BIGINT AS seq,
+         []::STRUCT(id BIGINT, name VARCHAR, sub VARCHAR, reg VARCHAR)[] AS loaded,
+         []::VARCHAR[] AS loaded_codes
+  UNION ALL
+  SELECT p.seq,
+         CASE WHEN ok THEN list_concat(w.loaded, fresh) ELSE w.loaded END,
+         CASE WHEN ok THEN list_concat(w.loaded_codes, fresh_codes) ELSE w.loaded_codes END
+  FROM walk w JOIN per p ON p.seq = w.seq + 1,
+  LATERAL (
+    SELECT list_filter(p.tuples, lambda x, i: NOT list_contains(w.loaded_codes, p.codes[i])) AS fresh,
+           list_filter(p.codes, lambda c: NOT list_contains(w.loaded_codes, c)) AS fresh_codes
+  ) f,
+  LATERAL (
+    SELECT len(list_filter(f.fresh, lambda x:
+                 x.id IS NULL OR x.name IS NULL OR x.sub IS NULL OR x.reg IS NULL
+                 OR length(rtrim(x.name, ' ')) > 100 OR length(rtrim(x.sub, ' ')) > 100
+                 OR length(rtrim(x.reg, ' ')) > 100
+                 OR x.id < -2147483648 OR x.id > 2147483647)) = 0
+           AND len(f.fresh) = len(list_distinct(list_transform(f.fresh, lambda x: x.id)))
+           AND len(list_filter(f.fresh, lambda x:
+                 list_contains(list_transform(w.loaded, lambda y: y.id), x.id))) = 0 AS ok
+  ) v
+)
+SELECT CAST(u.id AS INTEGER) AS country_id, u.name AS country_name,
+       u.sub AS country_subregion, u.reg AS country_region
+FROM (SELECT unnest(loaded) AS u FROM walk WHERE seq = (SELECT max(seq) FROM walk))
+"""

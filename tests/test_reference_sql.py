@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from dimforge.plans import enrichment, evolution, keys, loads, profiling, quality
+from dimforge.plans import enrichment, evolution, incremental, keys, loads, profiling, quality
 from dimforge.streaming import countries, customers
 from helpers import duck, same_rows
 
@@ -56,8 +56,10 @@ CASES = [
     (keys.country_rekey_check, keys.COUNTRY_REKEY_CHECK_SQL),
     (keys.country_rekey_apply, keys.COUNTRY_REKEY_APPLY_SQL),
     (customers.customer_stream_load, customers.CUSTOMER_STREAM_LOAD_SQL),
+    (incremental.incremental_customer_load, incremental.INCREMENTAL_CUSTOMER_LOAD_SQL),
     (customers.stream_rule_violation_counts, customers.STREAM_RULE_VIOLATION_COUNTS_SQL),
     (countries.country_stream_discovery, countries.COUNTRY_STREAM_DISCOVERY_SQL),
+    (countries.country_stream_load, countries.COUNTRY_STREAM_LOAD_SQL),
     (countries.stream_late_row_audit, countries.STREAM_LATE_ROW_AUDIT_SQL),
     (loads.quarantine_summary, loads.QUARANTINE_SUMMARY_SQL),
     (keys.country_delete_apply, keys.COUNTRY_DELETE_APPLY_SQL),
