@@ -9,6 +9,7 @@ with the rows already in the target, and appends it only if no rule breaks.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -122,16 +123,23 @@ def load_channels(
 
 
 def load_all(spark: SparkSession, folder: str, targets: str, as_of: dt.date = AS_OF) -> list[LoadResult]:
-    """Country, then customer against the loaded countries, then channels."""
+    """Country, then customer against the loaded countries; channels alongside.
+
+    The channel load depends on neither, so it runs in a second thread while
+    the country and customer loads run one after the other; Spark schedules
+    the jobs of both side by side.
+    """
     internal = read_internal(spark, folder)
     external = read_external(spark, folder)
-    country = load_country(spark, internal, f"{targets}/COUNTRY", as_of)
-    loaded_countries = read_table(spark, COUNTRY, f"{targets}/COUNTRY").select("country_id")
-    customer = load_customer(
-        spark, internal, external, f"{targets}/CUSTOMER", loaded_countries, as_of
-    )
-    channels = load_channels(spark, read_channels(spark, folder), f"{targets}/LL_CHANNELS", as_of)
-    return [country, customer, channels]
+    with ThreadPoolExecutor(max_workers=1) as side:
+        channels = side.submit(load_channels, spark, read_channels(spark, folder),
+                               f"{targets}/LL_CHANNELS", as_of)
+        country = load_country(spark, internal, f"{targets}/COUNTRY", as_of)
+        loaded_countries = read_table(spark, COUNTRY, f"{targets}/COUNTRY").select("country_id")
+        customer = load_customer(
+            spark, internal, external, f"{targets}/CUSTOMER", loaded_countries, as_of
+        )
+        return [country, customer, channels.result()]
 
 
 # --------------------------------------------------------------- queries
