@@ -185,10 +185,17 @@ def write_snapshots(result: DataFrame, out: str, checkpoint: str) -> None:
 
     Each micro-batch's complete result is committed atomically, tagged with
     its epoch; the aggregation state lives in the checkpoint, so the counts
-    survive a restart and the newest commit is the current result.
+    survive a restart and the newest commit is the current result. An epoch
+    replayed after a failure is recognised by its tag and not written twice.
     """
+    epoch_only = T.StructType([T.StructField("_epoch", T.LongType())])
+
     def process(micro: DataFrame, epoch: int) -> None:
-        append_atomic(micro.sparkSession, micro.withColumn("_epoch", F.lit(epoch).cast("bigint")), out)
+        spark = micro.sparkSession
+        done = read_commits(spark, out, epoch_only).where(F.col("_epoch") == F.lit(epoch))
+        if done.limit(1).count():
+            return
+        append_atomic(spark, micro.withColumn("_epoch", F.lit(epoch).cast("bigint")), out)
 
     foreach_batch_to_end(result, process, checkpoint, output_mode="complete")
 
