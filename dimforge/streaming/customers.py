@@ -180,22 +180,31 @@ def latest_snapshot(spark: SparkSession, folder: str, schema: T.StructType) -> D
     return snapshots.join(last, "_epoch", "left_semi").drop("_epoch")
 
 
+EPOCH_TAG_SCHEMA = T.StructType([T.StructField("_epoch", T.LongType())])
+
+
+def commit_snapshot(micro: DataFrame, epoch: int, out: str) -> bool:
+    """Commit one epoch's complete result, tagged with the epoch.
+
+    An epoch replayed after a failure is recognised by its tag and not
+    written twice. Returns whether it was written.
+    """
+    spark = micro.sparkSession
+    done = read_commits(spark, out, EPOCH_TAG_SCHEMA).where(F.col("_epoch") == F.lit(epoch))
+    if done.limit(1).count():
+        return False
+    append_atomic(spark, micro.withColumn("_epoch", F.lit(epoch).cast("bigint")), out)
+    return True
+
+
 def write_snapshots(result: DataFrame, out: str, checkpoint: str) -> None:
     """Run a complete-mode aggregation to the end, committing each result.
 
-    Each micro-batch's complete result is committed atomically, tagged with
-    its epoch; the aggregation state lives in the checkpoint, so the counts
-    survive a restart and the newest commit is the current result. An epoch
-    replayed after a failure is recognised by its tag and not written twice.
+    The aggregation state lives in the checkpoint, so the counts survive a
+    restart, and the newest committed epoch is the current result.
     """
-    epoch_only = T.StructType([T.StructField("_epoch", T.LongType())])
-
     def process(micro: DataFrame, epoch: int) -> None:
-        spark = micro.sparkSession
-        done = read_commits(spark, out, epoch_only).where(F.col("_epoch") == F.lit(epoch))
-        if done.limit(1).count():
-            return
-        append_atomic(spark, micro.withColumn("_epoch", F.lit(epoch).cast("bigint")), out)
+        commit_snapshot(micro, epoch, out)
 
     foreach_batch_to_end(result, process, checkpoint, output_mode="complete")
 

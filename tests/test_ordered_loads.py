@@ -161,3 +161,12 @@ def test_replayed_micro_batch_is_skipped(spark, small):
     before = read_table(spark, COUNTRY, target).count()
     countries.load_country_micro_batch(micro, 0, target)
     assert read_table(spark, COUNTRY, target).count() == before
+
+
+def test_replayed_snapshot_epoch_is_not_written_twice(spark):
+    out = new_scratch_path(spark, "test-snapshots")
+    counts = spark.createDataFrame([("CK_A", 3), ("CK_B", 1)], "rule_name string, violations bigint")
+    assert customers.commit_snapshot(counts, 0, out)
+    assert not customers.commit_snapshot(counts, 0, out)
+    latest = customers.latest_snapshot(spark, out, customers.VIOLATION_COUNT_SCHEMA)
+    assert sorted(map(tuple, latest.collect())) == [("CK_A", 3), ("CK_B", 1)]
