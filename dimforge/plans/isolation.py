@@ -58,7 +58,8 @@ def concurrent_loads(spark: SparkSession, batch: DataFrame, contract: Contract,
                      as_of: dt.date = AS_OF) -> tuple[int, int]:
     """Load ``batch`` from ``attempts`` threads at once; return (committed, rows)."""
     def attempt(_: int) -> bool:
-        return validated_append(spark, batch, contract, target, as_of=as_of, parents=parents).loaded
+        return validated_append(spark, batch, contract, target, as_of=as_of, parents=parents,
+                                write_report=False).loaded
 
     with ThreadPoolExecutor(max_workers=attempts) as pool:
         results = list(pool.map(attempt, range(attempts)))

@@ -59,6 +59,7 @@ def validated_append(
     parents: Mapping[str, DataFrame] | None = None,
     key_copies: DataFrame | None = None,
     report_columns: tuple[str, ...] | None = None,
+    write_report: bool = True,
 ) -> LoadResult:
     """Validate ``candidate`` against ``contract`` and append it all-or-nothing.
 
@@ -69,8 +70,9 @@ def validated_append(
     rows of exactly what was written. With no violation the written copy is
     committed by a rename; otherwise it is moved under ``_rejected/``, where
     table reads do not look, together with the violation report
-    (``report_columns`` plus ``rule_name``, default the key). The data is
-    written once either way.
+    (``report_columns`` plus ``rule_name``, default the key; with
+    ``write_report`` off the report is only available from the result). The
+    data is written once either way.
     """
     ensure_table(spark, contract, path)
     with table_lock(spark, path):
@@ -95,7 +97,7 @@ def validated_append(
         else:
             rejected = f"{path}/_rejected/{token}"
             written = park_staged(spark, path, token, f"{rejected}/candidate")
-            if bad > 0:
+            if bad > 0 and write_report:
                 cols = report_columns or (contract.key.field,)
                 report_path = f"{rejected}/report"
                 flagged.select(*cols, F.explode(VIOLATIONS).alias("rule_name")).write.parquet(
