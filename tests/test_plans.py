@@ -81,3 +81,18 @@ def test_foreign_key_parent_is_an_aggregate_of_ids(spark, small):
     internal = read_internal(spark, small)
     text = plan_text(internal_country_ids(internal))
     assert "HashAggregate" in text and "country_name" not in text
+
+
+def test_checked_broadcast_respects_its_bound(spark):
+    from dimforge.operators.joins import checked_broadcast
+
+    keys = spark.range(10).withColumnRenamed("id", "k")
+    small = checked_broadcast(keys, max_rows=10)
+    large = checked_broadcast(keys, max_rows=9)
+    probe = spark.range(100).withColumnRenamed("id", "k")
+    assert "BroadcastHashJoin" in plan_text(probe.join(small, "k"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert "BroadcastHashJoin" not in plan_text(probe.join(large, "k"))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
