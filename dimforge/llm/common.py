@@ -87,3 +87,19 @@ def shingle_hashes(word_hashes: np.ndarray, size: int) -> np.ndarray:
         out = out * np.uint64(0x9E3779B97F4A7C15) + word_hashes[i : n - size + 1 + i]
         out ^= out >> np.uint64(29)
     return mix(out)
+
+
+def smallest_in_windows(hashes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """Position of the smallest hash in every window, the first of equals.
+
+    Also returns the values compared: the hashes' high bits, then the position.
+    """
+    mask = np.uint64(2**31 - 1)
+    marked = (hashes & ~mask) | np.arange(len(hashes), dtype=np.uint64)
+    padded = np.full(-(-len(hashes) // window) * window, ~np.uint64(0))
+    padded[: len(hashes)] = marked
+    rows = padded.reshape(-1, window)
+    ahead = np.minimum.accumulate(rows, axis=1).ravel()
+    behind = np.minimum.accumulate(rows[:, ::-1], axis=1)[:, ::-1].ravel()
+    count = len(hashes) - window + 1
+    return (np.minimum(behind[:count], ahead[window - 1 : window - 1 + count]) & mask).astype(np.int64), marked

@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimforge.llm.common import mix, read_table, stored
+from dimforge.llm.common import mix, read_table, smallest_in_windows, stored
 
 THRESHOLD = 400
 #: Surroundings of one anchor that a task compares at once; more are compared
@@ -71,17 +71,8 @@ def anchors(text: bytes, threshold: int) -> tuple[np.ndarray, np.ndarray, np.nda
     """Runs of strings with the same anchor: anchor and surroundings (hashes), first and last start."""
     hashes, half = StringHashes(text), threshold // 2
     short = hashes.all_of(half)
-    window = threshold - half + 1
-    # Smallest hash in every window, the first of equals: the low bits hold the position.
-    mask = np.uint64(2**31 - 1)
-    marked = (short & ~mask) | np.arange(len(short), dtype=np.uint64)
-    padded = np.full(-(-len(short) // window) * window, ~np.uint64(0))
-    padded[: len(short)] = marked
-    rows = padded.reshape(-1, window)
-    ahead = np.minimum.accumulate(rows, axis=1).ravel()
-    behind = np.minimum.accumulate(rows[:, ::-1], axis=1)[:, ::-1].ravel()
     count = len(text) - threshold + 1
-    at = (np.minimum(behind[:count], ahead[window - 1 : window - 1 + count]) & mask).astype(np.int64)
+    at, _ = smallest_in_windows(short, threshold - half + 1)
     first = np.flatnonzero(np.concatenate([[True], at[1:] != at[:-1]]))
     last = np.concatenate([first[1:], [count]]) - 1
     at = at[first]
