@@ -10,7 +10,6 @@ from dimforge.plans import (
     enrichment,
     evolution,
     incremental,
-    isolation,
     keys,
     loads,
     profiling,
@@ -26,7 +25,7 @@ JOBS: dict[str, Job] = {
         loads.country_dimension_load, loads.customer_dimension_load,
         loads.channel_dimension_load, loads.dimension_load_all, loads.customer_load_rerun,
         loads.customer_load_with_quarantine, loads.quarantine_summary,
-        incremental.incremental_customer_load, isolation.concurrent_load_isolation,
+        incremental.incremental_customer_load,
         quality.rule_not_null, quality.rule_max_length, quality.rule_type_conversion,
         quality.rule_primary_key, quality.rule_foreign_key, quality.rule_gender,
         quality.rule_gender_case_insensitive, quality.rule_marital_status_v1,

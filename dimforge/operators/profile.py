@@ -58,45 +58,29 @@ def length_profile(df: DataFrame, limits: dict[str, int]) -> DataFrame:
     ])).alias("r")).select("r.*")
 
 
-# Distinct counts below this are recounted exactly: an approximate sketch may
-# be off by one or two for small counts, and exact counting of a column with
-# so few values is cheap (partial aggregation leaves few rows to shuffle).
-EXACT_BELOW = 1000
-
-
-def distinct_profile(df: DataFrame, rsd: float = 0.02) -> DataFrame:
+def distinct_profile(df: DataFrame, log_entries: int = 14) -> DataFrame:
     """Per column: approximate distinct non-NULL values and exact NULL count.
 
-    The columns are unpivoted to (column, value) rows and aggregated by
-    column, so each column gets its own HyperLogLog++ sketch in one pass;
-    with a relative standard deviation of 2% the estimate is within 4% of
-    the truth with 95% probability. Columns whose estimate is small are
-    then counted exactly in a second, cheap pass over those columns only.
+    One pass keeps a theta sketch per column; sketches skip empty strings, so
+    every value gets a first letter. A sketch is exact up to about
+    ``2 ** log_entries`` values and has a standard error of under 1% beyond.
     """
-    cols = df.columns
-    long = _unpivot(df, cols)
-    first = {
-        r["column_name"]: r
-        for r in long.groupBy("column_name").agg(
-            F.approx_count_distinct("value", rsd).alias("approx"),
-            F.count(F.when(F.col("value").isNull(), 1)).alias("nulls"),
-        ).collect()
-    }
-    small = [c for c in cols if first[c]["approx"] < EXACT_BELOW]
-    exact = {c: 0 for c in small}
-    if small:
-        counts = (
-            long.where(F.col("column_name").isin(*small) & F.col("value").isNotNull())
-            .distinct().groupBy("column_name").count().collect()
+    row = df.agg(*[
+        expr
+        for c in df.columns
+        for expr in (
+            F.expr(f"theta_sketch_estimate(theta_sketch_agg(concat('=', cast(`{c}` as string)), {log_entries}))").alias(f"{c}:n"),
+            F.count_if(F.col(f"`{c}`").isNull()).alias(f"{c}:nulls"),
         )
-        exact.update({r["column_name"]: r["count"] for r in counts})
-    rows = [
-        (c, int(exact.get(c, first[c]["approx"])), int(first[c]["nulls"]))
-        for c in cols
-    ]
-    return df.sparkSession.createDataFrame(
-        rows, "column_name string, approx_distinct bigint, null_count bigint"
-    )
+    ])
+    return row.select(F.explode(F.array(*[
+        F.struct(
+            F.lit(c).alias("column_name"),
+            F.coalesce(F.col(f"`{c}:n`"), F.lit(0)).cast("bigint").alias("approx_distinct"),
+            F.col(f"`{c}:nulls`").cast("bigint").alias("null_count"),
+        )
+        for c in df.columns
+    ])).alias("r")).select("r.*")
 
 
 def length_quantiles(df: DataFrame, columns: Sequence[str], accuracy: int = 10000) -> DataFrame:
@@ -127,43 +111,29 @@ def length_quantiles(df: DataFrame, columns: Sequence[str], accuracy: int = 1000
     ])).alias("r")).select("r.*")
 
 
-# Heavy-hitter search: rows to sample, and the sampled share a value needs to
-# become a candidate. At most 1 / CANDIDATE_SHARE values per column can pass,
-# which bounds the candidate set that is broadcast to the exact count.
-SAMPLE_ROWS = 50_000
-CANDIDATE_SHARE = 0.004
-
-
 def frequent_values(df: DataFrame, columns: Sequence[str], min_share: float = 0.0075,
-                    seed: int = 17) -> DataFrame:
+                    tracked: int = 20_000) -> DataFrame:
     """Values holding at least ``min_share`` of a column's non-NULL rows.
 
-    A uniform sample finds the candidates (values whose sampled share is at
-    least 0.4%); the candidates, at most 250 per column, are broadcast and
-    counted exactly over the whole table. A value with a 0.75% share has a
-    sampled share below 0.4% with negligible probability at 50,000 sampled
-    rows, so every value at or above the threshold is found, and the counts
-    reported are exact.
+    One pass over all rows keeps up to ``tracked`` values per column with
+    their counts. At most ``1 / min_share`` values can reach the share, and a
+    count is off by at most a few rows in ``tracked``.
     """
-    total = df.count()
-    fraction = 1.0 if total <= SAMPLE_ROWS else SAMPLE_ROWS / total
-    sample = df.sample(False, fraction, seed) if fraction < 1.0 else df
-    sampled = _unpivot(sample, columns).where(F.col("value").isNotNull())
-    per_column = sampled.groupBy("column_name").agg(F.count(F.lit(1)).alias("n"))
-    candidates = (
-        sampled.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("k"))
-        .join(per_column, "column_name")
-        .where(F.col("k") >= F.col("n") * F.lit(CANDIDATE_SHARE))
-        .select("column_name", "value")
-    )
-    full = _unpivot(df, columns).where(F.col("value").isNotNull())
-    exact = (
-        full.join(F.broadcast(candidates), ["column_name", "value"], "left_semi")
-        .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("approx_rows"))
-    )
-    non_null = full.groupBy("column_name").agg(F.count(F.lit(1)).alias("non_null"))
-    return (
-        exact.join(F.broadcast(non_null), "column_name")
-        .where(F.col("approx_rows") >= F.col("non_null") * F.lit(min_share))
-        .select("column_name", "value", F.col("approx_rows").cast("bigint"))
-    )
+    most = int(1 / min_share) + 1
+    row = df.agg(*[
+        expr
+        for c in columns
+        for expr in (
+            F.expr(f"approx_top_k(`{c}`, {most}, {tracked})").alias(f"{c}:top"),
+            F.count(c).alias(f"{c}:n"),
+        )
+    ])
+    return row.select(F.explode(F.concat(*[
+        F.transform(F.col(f"`{c}:top`"), lambda t, c=c: F.struct(
+            F.lit(c).alias("column_name"), t["item"].alias("value"),
+            t["count"].cast("bigint").alias("approx_rows"), F.col(f"`{c}:n`").alias("n"),
+        ))
+        for c in columns
+    ])).alias("r")).select("r.*").where(
+        F.col("value").isNotNull() & (F.col("approx_rows") >= F.col("n") * F.lit(min_share))
+    ).drop("n")

@@ -31,7 +31,7 @@ from dimforge.session import checkpoint_root
 COMMITTED, BLOCKED, UNDECIDED = "C", "X", "U"
 
 
-def first_commits(pairs: DataFrame, batches: DataFrame, max_rounds: int = 100_000) -> DataFrame:
+def first_commits(pairs: DataFrame, batches: DataFrame) -> DataFrame:
     """Decide which batches commit, in ``batch_id`` order.
 
     ``pairs`` holds (``group``, ``batch_id``, ``value``): each group a batch
@@ -61,9 +61,7 @@ def first_commits(pairs: DataFrame, batches: DataFrame, max_rounds: int = 100_00
     )
     earlier = Window.partitionBy("group").orderBy("batch_id").rowsBetween(
         Window.unboundedPreceding, -1)
-    for _ in range(max_rounds):
-        if status.where(F.col("status") == UNDECIDED).limit(1).count() == 0:
-            break
+    while status.where(F.col("status") == UNDECIDED).limit(1).count():
         def differs(state: str) -> F.Column:
             # Whether an earlier batch in ``state`` holds the group with
             # another value: the smallest or the largest such value differs.

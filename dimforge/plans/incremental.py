@@ -40,7 +40,6 @@ from dimforge.sinks.tables import (
     materialize,
     read_meta,
     read_table,
-    table_lock,
 )
 
 FK_COUNTRY = "FK_CUSTOMER_COUNTRY"
@@ -79,7 +78,7 @@ def incremental_customer_run(
     external: DataFrame,
     target: str,
     *,
-    as_of: dt.date = AS_OF,
+    as_of: dt.date | None = None,
     max_batches: int | None = None,
 ) -> int:
     """Process the batches after the last processed one; return rows committed.
@@ -87,74 +86,73 @@ def incremental_customer_run(
     ``max_batches`` bounds how many batches one run takes (all by default).
     """
     ensure_table(spark, CUSTOMER, target)
-    with table_lock(spark, target):
-        pending = _pending(spark, internal, target, max_batches)
-        if pending is None:
-            return 0
-        committed_keys = read_table(spark, CUSTOMER, target).select("cust_id")
-        candidate = customer_candidate(pending, external, keep=["batch_id"], keep_salt=True)
-        # Key checks first, on the join's (cust_id, salt) partitioning: keys
-        # repeated within a batch (from per-extract counts) and keys that
-        # earlier runs committed.
-        flagged = batch_key_flags(candidate, "cust_id", "batch_id",
-                                  customer_batch_key_copies(pending, external), committed_keys)
-        flagged = flag_violations(
-            flagged, CUSTOMER, as_of=as_of, skip=["primary_key"],
-            parents={FK_COUNTRY: internal_country_ids(internal)},
-        )
-        flagged = flagged.withColumn(
-            "static_bad", is_violating() | F.col("dup") | F.col("prior"))
-        run = new_scratch_path(spark, "incremental")
-        snapshot = materialize(spark, drop_salts(flagged.drop("dup", "prior")),
-                               f"{run}/candidate")
-
-        batches = snapshot.groupBy("batch_id").agg(
+    pending = _pending(spark, internal, target, max_batches)
+    if pending is None:
+        return 0
+    committed_keys = read_table(spark, CUSTOMER, target).select("cust_id")
+    candidate = customer_candidate(pending, external, keep=["batch_id"], keep_salt=True)
+    # Key checks first, on the join's (cust_id, salt) partitioning: keys
+    # repeated within a batch (from per-extract counts) and keys that
+    # earlier runs committed.
+    flagged = batch_key_flags(candidate, "cust_id", "batch_id",
+                              customer_batch_key_copies(pending, external), committed_keys)
+    flagged = flag_violations(
+        flagged, CUSTOMER, as_of=as_of, skip=["primary_key"],
+        parents={FK_COUNTRY: internal_country_ids(internal)},
+    )
+    flagged = flagged.withColumn(
+        "static_bad", is_violating() | F.col("dup") | F.col("prior"))
+    run = new_scratch_path(spark, "incremental")
+    snapshot = materialize(spark, drop_salts(flagged.drop("dup", "prior")),
+                           f"{run}/candidate")
+
+    batches = snapshot.groupBy("batch_id").agg(
+        F.count(F.lit(1)).alias("candidate_rows"),
+        (F.count(F.when(F.col("static_bad"), 1)) == 0).alias("ok"),
+    )
+    pairs = snapshot.where(F.col("cust_id").isNotNull()).select(
+        F.col("cust_id").alias("group"), "batch_id", F.col("batch_id").alias("value")
+    ).distinct()
+    decisions = materialize(
+        spark, first_commits(pairs, batches.select("batch_id", "ok")), f"{run}/decisions")
+
+    # A row also breaks the key when an earlier batch of this run
+    # committed it. Only keys present in two or more batches can be hit.
+    multi = pairs.groupBy("group").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+    commit_of = (
+        pairs.join(multi.select("group"), "group", "left_semi")
+        .join(decisions.where(F.col("committed")).select("batch_id"), "batch_id", "left_semi")
+        .select(F.col("group").alias("cust_id"), F.col("batch_id").alias("commit_batch"))
+    )
+    judged = left_join_on_key(snapshot, commit_of, "cust_id").withColumn(
+        "violating",
+        F.col("static_bad")
+        | F.coalesce(F.col("commit_batch") < F.col("batch_id"), F.lit(False)),
+    )
+    progress = (
+        judged.groupBy("batch_id").agg(
             F.count(F.lit(1)).alias("candidate_rows"),
-            (F.count(F.when(F.col("static_bad"), 1)) == 0).alias("ok"),
-        )
-        pairs = snapshot.where(F.col("cust_id").isNotNull()).select(
-            F.col("cust_id").alias("group"), "batch_id", F.col("batch_id").alias("value")
-        ).distinct()
-        decisions = materialize(
-            spark, first_commits(pairs, batches.select("batch_id", "ok")), f"{run}/decisions")
-
-        # A row also breaks the key when an earlier batch of this run
-        # committed it. Only keys present in two or more batches can be hit.
-        multi = pairs.groupBy("group").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
-        commit_of = (
-            pairs.join(multi.select("group"), "group", "left_semi")
-            .join(decisions.where(F.col("committed")).select("batch_id"), "batch_id", "left_semi")
-            .select(F.col("group").alias("cust_id"), F.col("batch_id").alias("commit_batch"))
-        )
-        judged = left_join_on_key(snapshot, commit_of, "cust_id").withColumn(
-            "violating",
-            F.col("static_bad")
-            | F.coalesce(F.col("commit_batch") < F.col("batch_id"), F.lit(False)),
-        )
-        progress = (
-            judged.groupBy("batch_id").agg(
-                F.count(F.lit(1)).alias("candidate_rows"),
-                F.count(F.when(F.col("violating"), 1)).alias("violating_rows"))
-            .join(decisions, "batch_id")
-            .select(F.col("batch_id").cast("bigint"), F.col("candidate_rows").cast("bigint"),
-                    F.col("violating_rows").cast("bigint"), "committed")
-        )
-        rows = conform(
-            snapshot.join(decisions.where(F.col("committed")).select("batch_id"),
-                          "batch_id", "left_semi"),
-            CUSTOMER,
-        )
-        progress = materialize(spark, progress, f"{run}/progress")
-        append_atomic(spark, rows, target, meta={PROGRESS: progress})
-        written = progress.where(F.col("committed")).agg(F.sum("candidate_rows")).first()[0]
-        return int(written or 0)
+            F.count(F.when(F.col("violating"), 1)).alias("violating_rows"))
+        .join(decisions, "batch_id")
+        .select(F.col("batch_id").cast("bigint"), F.col("candidate_rows").cast("bigint"),
+                F.col("violating_rows").cast("bigint"), "committed")
+    )
+    rows = conform(
+        snapshot.join(decisions.where(F.col("committed")).select("batch_id"),
+                      "batch_id", "left_semi"),
+        CUSTOMER,
+    )
+    progress = materialize(spark, progress, f"{run}/progress")
+    append_atomic(spark, rows, target, meta={PROGRESS: progress})
+    written = progress.where(F.col("committed")).agg(F.sum("candidate_rows")).first()[0]
+    return int(written or 0)
 
 
 def incremental_customer_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load CUSTOMER batch by batch from empty; one row per processed batch."""
     target = f"{new_scratch_path(spark, 'incremental-target')}/CUSTOMER"
     incremental_customer_run(spark, read_internal(spark, folder, extra=["batch_id"]),
-                             read_external(spark, folder), target)
+                             read_external(spark, folder), target, as_of=AS_OF)
     return load_progress(spark, target)
 
 

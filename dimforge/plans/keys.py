@@ -10,7 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimforge.operators.referential import bounded_broadcast, delete_report, rekey_report
+from dimforge.operators.referential import (
+    InvalidKeyMap,
+    bounded_broadcast,
+    delete_report,
+    rekey_report,
+)
 from dimforge.plans.dimensions import (
     DELETE_REQUESTS,
     KEY_MAP,
@@ -19,6 +24,8 @@ from dimforge.plans.dimensions import (
     read_external,
     read_internal,
 )
+from dimforge.session import new_scratch_path
+from dimforge.sinks.tables import append_atomic, materialize, read_commits
 from dimforge.sources.staging import read_source, staging_path
 
 
@@ -46,7 +53,17 @@ def country_delete_restrict(spark: SparkSession, folder: str) -> DataFrame:
                            ["request_id", "country_id"])
     requests = bounded_broadcast(
         requests.select("request_id", F.col("country_id").alias("key")), requests.count())
-    return delete_report(parent, _child_counts(child), requests)
+    new = new_scratch_path(spark, "country-deletes")
+    report = materialize(spark, delete_report(parent, _child_counts(child), requests), f"{new}/report")
+    allowed = requests.join(report.where(~F.col("blocked")).select("request_id"), "request_id", "left_semi")
+    removed = parent.join(allowed, "key").select("request_id", F.col("key").alias("country_id")).distinct()
+    # What was removed is counted from what was written.
+    counts = (
+        materialize(spark, removed, f"{new}/removed")
+        .groupBy("request_id").agg(F.count(F.lit(1)).alias("removed"))
+    )
+    return report.join(counts, "request_id", "left").withColumn(
+        "deleted_countries", F.coalesce("removed", F.lit(0)).cast("bigint")).drop("removed")
 
 
 def _key_map(spark: SparkSession, folder: str) -> tuple[DataFrame, int]:
@@ -64,30 +81,48 @@ def country_rekey_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def country_rekey_apply(spark: SparkSession, folder: str) -> DataFrame:
-    """For every valid request, the customers it moves and where to.
+    """Move countries and their customers for every valid request.
 
-    Each valid request is applied alone to the unchanged tables: the moved
-    country ids and their customers' references change together, by one
-    join of the customer candidate with the request's changed ids (the
-    request table is small, counted, and broadcast).
+    Each request is applied alone to the unchanged tables. The changed
+    countries and the moved customers are written in one commit, after a
+    check that the changed ids leave the country key whole; the moved
+    customers are returned from what was written.
     """
     parent, child = _parent_and_child(spark, folder, keep=["country_name"])
     key_map, n = _key_map(spark, folder)
     verdicts = rekey_report(parent, _child_counts(child), bounded_broadcast(key_map, n))
     valid = verdicts.where(F.col("valid")).select("request_id")
-    changed = (
+    target = new_scratch_path(spark, "country-rekey")
+    changed = materialize(
+        spark,
         key_map.join(valid, "request_id", "left_semi")
         .join(parent.select(F.col("key").alias("old_id")), "old_id", "left_semi")
         .where(F.col("new_id") != F.col("old_id"))
+        .select("request_id", "old_id", "new_id").distinct(),
+        f"{target}/changed",
     )
     moves = bounded_broadcast(changed, n)
-    return child.join(moves, child["country_id"] == moves["old_id"], "inner").select(
+    check_changed_keys(parent, moves)
+    moved = child.join(moves, child["country_id"] == moves["old_id"], "inner").select(
         F.col("request_id").cast("bigint"),
         F.col("cust_id").cast("bigint"),
         F.col("old_id").cast("bigint").alias("old_country_id"),
         F.col("new_id").cast("bigint").alias("new_country_id"),
         F.col("country_name"),
     )
+    append_atomic(spark, moved, f"{target}/CUSTOMER", meta={"country": changed})
+    return read_commits(spark, f"{target}/CUSTOMER", moved.schema)
+
+
+def check_changed_keys(parent: DataFrame, changed: DataFrame) -> None:
+    """Raise if a request's new ids meet each other or an id that stays."""
+    stays = (
+        changed.select("request_id", F.col("new_id").alias("key")).join(parent, "key")
+        .join(changed.select("request_id", F.col("old_id").alias("key")), ["request_id", "key"], "left_anti")
+    )
+    twice = changed.groupBy("request_id", "new_id").count().where(F.col("count") > 1)
+    if stays.take(1) or twice.take(1):
+        raise InvalidKeyMap("two countries would have the same id")
 
 
 # ------------------------------------------------------------ reference SQL

@@ -37,9 +37,8 @@ from dimforge.sinks.tables import (
     append_atomic,
     ensure_table,
     materialize,
-    read_commits,
+    read_meta,
     read_table,
-    table_lock,
 )
 from dimforge.operators.conform import conform
 from dimforge.operators.joins import drop_salts
@@ -86,7 +85,7 @@ FROM channel_src
 
 # ------------------------------------------------------------------ loads
 def load_country(
-    spark: SparkSession, internal: DataFrame, target: str, as_of: dt.date = AS_OF
+    spark: SparkSession, internal: DataFrame, target: str, as_of: dt.date | None = None
 ) -> LoadResult:
     """Extract the country candidate and append it to COUNTRY all-or-nothing."""
     return validated_append(
@@ -101,7 +100,7 @@ def load_customer(
     external: DataFrame,
     target: str,
     country_keys: DataFrame,
-    as_of: dt.date = AS_OF,
+    as_of: dt.date | None = None,
 ) -> LoadResult:
     """Merge, validate (foreign key against ``country_keys``) and append."""
     candidate = customer_candidate(internal, external, keep_salt=True)
@@ -113,7 +112,7 @@ def load_customer(
 
 
 def load_channels(
-    spark: SparkSession, channels: DataFrame, target: str, as_of: dt.date = AS_OF
+    spark: SparkSession, channels: DataFrame, target: str, as_of: dt.date | None = None
 ) -> LoadResult:
     """Copy the channel extract into LL_CHANNELS all-or-nothing."""
     return validated_append(
@@ -122,13 +121,14 @@ def load_channels(
     )
 
 
-def load_all(spark: SparkSession, folder: str, targets: str, as_of: dt.date = AS_OF) -> list[LoadResult]:
+def load_all(spark: SparkSession, folder: str, targets: str, as_of: dt.date | None = None) -> list[LoadResult]:
     """Country, then customer against the loaded countries; channels alongside.
 
     The channel load depends on neither, so it runs in a second thread while
     the country and customer loads run one after the other; Spark schedules
     the jobs of both side by side.
     """
+    as_of = as_of or dt.date.today()
     internal = read_internal(spark, folder)
     external = read_external(spark, folder)
     with ThreadPoolExecutor(max_workers=1) as side:
@@ -149,7 +149,7 @@ def country_dimension_load(spark: SparkSession, folder: str) -> DataFrame:
     Returns the candidate rows (converted), whether or not they loaded.
     """
     targets = new_scratch_path(spark, "targets")
-    return load_country(spark, read_internal(spark, folder), f"{targets}/COUNTRY").candidate
+    return load_country(spark, read_internal(spark, folder), f"{targets}/COUNTRY", AS_OF).candidate
 
 
 def customer_dimension_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -160,16 +160,16 @@ def customer_dimension_load(spark: SparkSession, folder: str) -> DataFrame:
     targets = new_scratch_path(spark, "targets")
     internal = read_internal(spark, folder)
     external = read_external(spark, folder)
-    load_country(spark, internal, f"{targets}/COUNTRY")
+    load_country(spark, internal, f"{targets}/COUNTRY", AS_OF)
     loaded = read_table(spark, COUNTRY, f"{targets}/COUNTRY").select("country_id")
-    result = load_customer(spark, internal, external, f"{targets}/CUSTOMER", loaded)
+    result = load_customer(spark, internal, external, f"{targets}/CUSTOMER", loaded, AS_OF)
     return result.candidate
 
 
 def channel_dimension_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load LL_CHANNELS from the channel extract into a fresh target."""
     targets = new_scratch_path(spark, "targets")
-    return load_channels(spark, read_channels(spark, folder), f"{targets}/LL_CHANNELS").candidate
+    return load_channels(spark, read_channels(spark, folder), f"{targets}/LL_CHANNELS", AS_OF).candidate
 
 
 LOAD_SUMMARY_SCHEMA = T.StructType([
@@ -184,7 +184,7 @@ LOAD_SUMMARY_SCHEMA = T.StructType([
 def dimension_load_all(spark: SparkSession, folder: str) -> DataFrame:
     """Run the three loads into empty targets; one summary row per table."""
     targets = new_scratch_path(spark, "targets")
-    results = load_all(spark, folder, targets)
+    results = load_all(spark, folder, targets, AS_OF)
     rows = [
         (r.table, r.candidate_rows, r.violating_rows, r.loaded, r.rows_written)
         for r in results
@@ -193,7 +193,7 @@ def dimension_load_all(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def valid_customer_batch(spark: SparkSession, internal: DataFrame, external: DataFrame,
-                         as_of: dt.date = AS_OF) -> DataFrame:
+                         as_of: dt.date | None = None) -> DataFrame:
     """Customer candidate rows breaking no v2 rule (values as given).
 
     Uniqueness counts all candidate rows; the foreign key is checked against
@@ -217,7 +217,7 @@ def customer_load_rerun(spark: SparkSession, folder: str) -> DataFrame:
     internal = read_internal(spark, folder)
     external = read_external(spark, folder)
     run = new_scratch_path(spark, "rerun")
-    batch = materialize(spark, valid_customer_batch(spark, internal, external), f"{run}/batch")
+    batch = materialize(spark, valid_customer_batch(spark, internal, external, AS_OF), f"{run}/batch")
     target = f"{run}/CUSTOMER"
     parents = {FK_COUNTRY: internal_country_ids(internal)}
     first = validated_append(spark, batch, CUSTOMER, target, as_of=AS_OF, parents=parents)
@@ -227,6 +227,7 @@ def customer_load_rerun(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, CUSTOMER, target)
 
 
+QUARANTINE = "quarantine"
 # The quarantine table keeps the rows as they arrived plus ``rule_names``;
 # summaries read only that column.
 QUARANTINE_RULES_SCHEMA = T.StructType([T.StructField("rule_names", T.ArrayType(T.StringType()))])
@@ -237,8 +238,7 @@ def load_with_quarantine(
     internal: DataFrame,
     external: DataFrame,
     target: str,
-    quarantine: str,
-    as_of: dt.date = AS_OF,
+    as_of: dt.date | None = None,
 ) -> tuple[int, int]:
     """Append the valid customer rows; divert the others with their rules.
 
@@ -246,30 +246,27 @@ def load_with_quarantine(
     quarantine table (no winner is picked). Returns (appended, quarantined).
     """
     ensure_table(spark, CUSTOMER, target)
-    with table_lock(spark, target):
-        existing = read_table(spark, CUSTOMER, target).select("cust_id")
-        candidate = customer_candidate(internal, external, keep_salt=True)
-        flagged = flag_violations(
-            candidate, CUSTOMER, as_of=as_of,
-            parents={FK_COUNTRY: internal_country_ids(internal)},
-            existing_keys=existing,
-            key_copies=customer_key_copies(internal, external),
-        )
-        snapshot = materialize(spark, drop_salts(flagged),
-                               new_scratch_path(spark, "candidate-customer"))
-        good = conform(snapshot.where(~is_violating()), CUSTOMER)
-        bad = snapshot.where(is_violating()).select(
-            *CUSTOMER_FIELDS, F.col("violations").alias("rule_names")
-        )
-        counts = snapshot.agg(
-            F.sum(F.when(is_violating(), 0).otherwise(1)).alias("good"),
-            F.sum(F.when(is_violating(), 1).otherwise(0)).alias("bad"),
-        ).first()
-        if counts["good"]:
-            append_atomic(spark, good, target)
-        if counts["bad"]:
-            append_atomic(spark, bad, quarantine)
-        return int(counts["good"] or 0), int(counts["bad"] or 0)
+    existing = read_table(spark, CUSTOMER, target).select("cust_id")
+    candidate = customer_candidate(internal, external, keep_salt=True)
+    flagged = flag_violations(
+        candidate, CUSTOMER, as_of=as_of,
+        parents={FK_COUNTRY: internal_country_ids(internal)},
+        existing_keys=existing,
+        key_copies=customer_key_copies(internal, external),
+    )
+    snapshot = materialize(spark, drop_salts(flagged),
+                           new_scratch_path(spark, "candidate-customer"))
+    good = conform(snapshot.where(~is_violating()), CUSTOMER)
+    bad = snapshot.where(is_violating()).select(
+        *CUSTOMER_FIELDS, F.col("violations").alias("rule_names")
+    )
+    counts = snapshot.agg(
+        F.sum(F.when(is_violating(), 0).otherwise(1)).alias("good"),
+        F.sum(F.when(is_violating(), 1).otherwise(0)).alias("bad"),
+    ).first()
+    # One commit holds both, so a stop leaves all of the load or none of it.
+    append_atomic(spark, good, target, meta={QUARANTINE: bad})
+    return int(counts["good"] or 0), int(counts["bad"] or 0)
 
 
 def customer_load_with_quarantine(spark: SparkSession, folder: str) -> DataFrame:
@@ -277,7 +274,7 @@ def customer_load_with_quarantine(spark: SparkSession, folder: str) -> DataFrame
     run = new_scratch_path(spark, "quarantine-load")
     load_with_quarantine(
         spark, read_internal(spark, folder), read_external(spark, folder),
-        f"{run}/CUSTOMER", f"{run}/CUSTOMER_QUARANTINE",
+        f"{run}/CUSTOMER", AS_OF,
     )
     return read_table(spark, CUSTOMER, f"{run}/CUSTOMER")
 
@@ -339,9 +336,9 @@ def quarantine_summary(spark: SparkSession, folder: str) -> DataFrame:
     run = new_scratch_path(spark, "quarantine-summary")
     load_with_quarantine(
         spark, read_internal(spark, folder), read_external(spark, folder),
-        f"{run}/CUSTOMER", f"{run}/CUSTOMER_QUARANTINE",
+        f"{run}/CUSTOMER", AS_OF,
     )
-    quarantine = read_commits(spark, f"{run}/CUSTOMER_QUARANTINE", QUARANTINE_RULES_SCHEMA)
+    quarantine = read_meta(spark, f"{run}/CUSTOMER", QUARANTINE, QUARANTINE_RULES_SCHEMA)
     return (
         quarantine.select(F.explode("rule_names").alias("rule_name"))
         .groupBy("rule_name").agg(F.count(F.lit(1)).cast("bigint").alias("quarantined_rows"))

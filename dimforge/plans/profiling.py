@@ -163,16 +163,17 @@ def approx_frequent_values(spark: SparkSession, folder: str) -> DataFrame:
 
 # Rows to examine when estimating violation shares. An estimate from n
 # uniformly sampled rows has a standard error of sqrt(p(1-p)/n); 20,000 rows
-# keep the 95% interval inside 0.002 plus 10% of the share for every p.
+# keep the 95% interval inside 0.002 plus 10% of the share for every p. Large
+# tables are sampled at 2%, which is more.
 RATE_SAMPLE_ROWS = 20_000
-MIN_FRACTION = 0.01
+MIN_FRACTION = 0.02
 
 
 def sampled_violation_rates(spark: SparkSession, folder: str, seed: int = 7) -> DataFrame:
     """Estimated share of customer candidate rows breaking each v2 row rule.
 
     The sampling fraction is set from the internal row count (a lower bound
-    of the candidate size, read from file footers), at least 1%.
+    of the candidate size, read from file footers), at least 2%.
     """
     internal = read_internal(spark, folder)
     external = read_external(spark, folder)

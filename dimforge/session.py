@@ -8,7 +8,6 @@ executors, so a lost executor never takes data a later stage needs with it.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -39,13 +38,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for intermediate data.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
-    Only when neither is set, as in a local test session, a private folder is
+    Only when neither is set and the master is local, a private folder is
     created and registered as the checkpoint folder of the session.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local["):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="dimforge-checkpoints-")
         spark.sparkContext.setCheckpointDir(root)
         spark.conf.set("spark.checkpoint.dir", root)
@@ -55,16 +56,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh, unused path below the checkpoint folder for one run."""
     return f"{checkpoint_root(spark)}/dimforge/{purpose}-{uuid.uuid4().hex}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so a local path can be given to Python."""
-    if path.startswith("file://"):
-        return path[len("file://"):]
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    return path
-
-
-def is_local(path: str) -> bool:
-    return path.startswith("/") or path.startswith("file:") or os.path.isabs(path)

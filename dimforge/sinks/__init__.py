@@ -6,7 +6,6 @@ from dimforge.sinks.tables import (
     create_table,
     materialize,
     read_table,
-    table_lock,
     target_schema,
 )
 
@@ -16,7 +15,6 @@ __all__ = [
     "create_table",
     "materialize",
     "read_table",
-    "table_lock",
     "target_schema",
     "validated_append",
 ]

@@ -19,7 +19,6 @@ from dimforge.sinks.tables import (
     park_staged,
     read_table,
     stage,
-    table_lock,
     target_schema,
 )
 
@@ -63,8 +62,7 @@ def validated_append(
 ) -> LoadResult:
     """Validate ``candidate`` against ``contract`` and append it all-or-nothing.
 
-    Keys are checked against the rows already in the table, under the
-    table's lock, so a repeated load is refused as a whole. One job flags
+    Keys are checked against the rows already in the table, so a repeated load is refused as a whole. One job flags
     every row, converts it and writes it below the table's ``_pending/``
     folder, while Spark's observed metrics count the rows and the violating
     rows of exactly what was written. With no violation the written copy is
@@ -75,42 +73,41 @@ def validated_append(
     data is written once either way.
     """
     ensure_table(spark, contract, path)
-    with table_lock(spark, path):
-        existing = read_table(spark, contract, path).select(contract.key.field)
-        flagged = flag_violations(
-            candidate, contract, as_of=as_of, parents=parents, existing_keys=existing,
-            key_copies=key_copies,
-        )
-        observation = Observation(f"validated-append-{uuid.uuid4().hex}")
-        observed = flagged.observe(
-            observation,
-            F.count(F.lit(1)).alias("rows"),
-            F.count(F.when(is_violating(), 1)).alias("violating"),
-        )
-        token = stage(spark, conform(observed, contract), path)
-        metrics = observation.get
-        n, bad = int(metrics["rows"]), int(metrics["violating"])
-        commit = report_path = None
-        if bad == 0 and n > 0:
-            commit = commit_staged(spark, path, token)
-            written = f"{path}/{commit}"
-        else:
-            rejected = f"{path}/_rejected/{token}"
-            written = park_staged(spark, path, token, f"{rejected}/candidate")
-            if bad > 0 and write_report:
-                cols = report_columns or (contract.key.field,)
-                report_path = f"{rejected}/report"
-                flagged.select(*cols, F.explode(VIOLATIONS).alias("rule_name")).write.parquet(
-                    report_path)
-        converted = spark.read.schema(target_schema(contract)).parquet(written)
-        return LoadResult(
-            table=contract.table,
-            flagged=flagged,
-            candidate=converted,
-            candidate_rows=n,
-            violating_rows=bad,
-            loaded=bad == 0,
-            rows_written=n if bad == 0 else 0,
-            commit=commit,
-            report_path=report_path,
-        )
+    existing = read_table(spark, contract, path).select(contract.key.field)
+    flagged = flag_violations(
+        candidate, contract, as_of=as_of, parents=parents, existing_keys=existing,
+        key_copies=key_copies,
+    )
+    observation = Observation(f"validated-append-{uuid.uuid4().hex}")
+    observed = flagged.observe(
+        observation,
+        F.count(F.lit(1)).alias("rows"),
+        F.count(F.when(is_violating(), 1)).alias("violating"),
+    )
+    token = stage(spark, conform(observed, contract), path)
+    metrics = observation.get
+    n, bad = int(metrics["rows"]), int(metrics["violating"])
+    commit = report_path = None
+    if bad == 0 and n > 0:
+        commit = commit_staged(spark, path, token)
+        written = f"{path}/{commit}"
+    else:
+        rejected = f"{path}/_rejected/{token}"
+        written = park_staged(spark, path, token, f"{rejected}/candidate")
+        if bad > 0 and write_report:
+            cols = report_columns or (contract.key.field,)
+            report_path = f"{rejected}/report"
+            flagged.select(*cols, F.explode(VIOLATIONS).alias("rule_name")).write.parquet(
+                report_path)
+    converted = spark.read.schema(target_schema(contract)).parquet(written)
+    return LoadResult(
+        table=contract.table,
+        flagged=flagged,
+        candidate=converted,
+        candidate_rows=n,
+        violating_rows=bad,
+        loaded=bad == 0,
+        rows_written=n if bad == 0 else 0,
+        commit=commit,
+        report_path=report_path,
+    )

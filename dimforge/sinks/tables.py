@@ -8,10 +8,9 @@ folder into place. A directory rename is atomic on HDFS and local disks, so
 readers see all of an append or none of it, and a job that dies mid-write
 leaves only an invisible folder under ``_pending/``.
 
-Appends that must check the keys already present take the table's lock: a
-``_lock`` file created with create-if-absent semantics, so two loads into
-the same target run one after the other instead of both passing the key
-check and both appending.
+A table has one writer at a time, as scheduled jobs do: two loads into the
+same table must not run side by side. A killed load leaves nothing that a
+later one has to clear.
 
 A commit folder can carry side tables under ``_meta/<name>`` (for example
 the record of batches an incremental load processed). They become visible in
@@ -26,7 +25,7 @@ import json
 import os
 import time
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -34,7 +33,6 @@ from pyspark.sql import types as T
 from dimforge.contract import Contract
 
 PENDING = "_pending"
-LOCK = "_lock"
 SCHEMA_FILE = "_schema.json"
 COMMIT_PREFIX = "commit-"
 
@@ -43,10 +41,6 @@ class TableExistsError(RuntimeError):
     pass
 
 
-class TableLockedError(RuntimeError):
-    pass
-
-
 def spark_type(type_name: str) -> T.DataType:
     return T._parse_datatype_string(type_name)
 
@@ -205,29 +199,6 @@ def append_atomic(
     return commit_staged(spark, path, stage(spark, df, path, meta))
 
 
-@contextlib.contextmanager
-def table_lock(spark: SparkSession, path: str, timeout_s: float = 600.0) -> Iterator[None]:
-    """Hold the table's lock for the duration of a check-then-append."""
-    fs, _ = _fs(spark, path)
-    fs.mkdirs(_path(spark, path))
-    owner = json.dumps({"owner": uuid.uuid4().hex, "since": time.time()})
-    deadline = time.monotonic() + timeout_s
-    delay = 0.05
-    while True:
-        try:
-            _create_exclusive(spark, f"{path}/{LOCK}", owner)
-            break
-        except Exception as exc:
-            if time.monotonic() > deadline:
-                raise TableLockedError(f"{path} is locked by another load") from exc
-            time.sleep(delay)
-            delay = min(delay * 2, 0.5)
-    try:
-        yield
-    finally:
-        fs.delete(_path(spark, f"{path}/{LOCK}"), False)
-
-
 def materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` once to a shared folder and read it back.
 

@@ -13,10 +13,10 @@ from dimforge.operators.sequential import first_commits
 from dimforge.operators.validate import ROW_RULE_KINDS, flag_violations, is_violating
 from dimforge.plans.dimensions import AS_OF, COUNTRY, COUNTRY_FIELDS, EXTERNAL, INTERNAL
 from dimforge.session import new_scratch_path
-from dimforge.sinks.tables import append_atomic, ensure_table, materialize, read_table, table_lock
+from dimforge.sinks.tables import append_atomic, ensure_table, materialize, read_table
 from dimforge.sources.staging import staging_path
 from dimforge.streaming.customers import EPOCHS, EPOCH_SCHEMA, epoch_done, latest_snapshot, write_snapshots
-from dimforge.streaming.sources import foreach_batch_to_end, read_stream
+from dimforge.streaming.sources import foreach_batch_to_end, read_stream, stream_id
 
 DISCOVERY_SCHEMA = T.StructType([
     T.StructField("country_id", T.LongType()),
@@ -98,7 +98,7 @@ def stream_late_row_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- loading
 def load_country_micro_batch(micro: DataFrame, epoch: int, target: str,
-                             as_of: dt.date = AS_OF) -> None:
+                             as_of: dt.date | None = None) -> None:
     """Append each extract batch's new country tuples, all-or-nothing per batch.
 
     A batch's new tuples are those not yet in COUNTRY. They are appended only
@@ -108,47 +108,46 @@ def load_country_micro_batch(micro: DataFrame, epoch: int, target: str,
     """
     spark = micro.sparkSession
     ensure_table(spark, COUNTRY, target)
-    with table_lock(spark, target):
-        if epoch_done(spark, target, epoch):
-            return
-        loaded = read_table(spark, COUNTRY, target).select(
-            F.col("country_id").cast("bigint").alias("country_id"), *COUNTRY_FIELDS[1:])
-        tuples = micro.select("batch_id", *COUNTRY_FIELDS).distinct()
-        fresh = tuples.join(loaded, COUNTRY_FIELDS, "left_anti")
-        flagged = flag_violations(fresh, COUNTRY, as_of=as_of, only=ROW_RULE_KINDS)
-        same_batch = (
-            fresh.where(F.col("country_id").isNotNull())
-            .groupBy("batch_id", "country_id").agg(F.count(F.lit(1)).alias("n"))
-            .where(F.col("n") > 1).select("batch_id", "country_id", F.lit(True).alias("dup"))
-        )
-        taken = loaded.select("country_id").distinct().withColumn("taken", F.lit(True))
-        judged = (
-            flagged.join(same_batch, ["batch_id", "country_id"], "left")
-            .join(taken, "country_id", "left")
-            .withColumn("bad", is_violating() | F.coalesce(F.col("dup"), F.lit(False))
-                        | F.coalesce(F.col("taken"), F.lit(False)))
-        )
-        run = new_scratch_path(spark, "stream-country")
-        judged = materialize(spark, judged, f"{run}/tuples")
-        batches = (
-            micro.select("batch_id").distinct()
-            .join(judged.groupBy("batch_id").agg(F.max("bad").alias("any_bad")), "batch_id", "left")
-            .select("batch_id", (~F.coalesce(F.col("any_bad"), F.lit(False))).alias("ok"))
-        )
-        pairs = judged.where(F.col("country_id").isNotNull()).select(
-            F.col("country_id").alias("group"), "batch_id",
-            F.struct(*COUNTRY_FIELDS[1:]).alias("value"))
-        decisions = first_commits(pairs, batches)
-        new_rows = (
-            judged.join(decisions.where(F.col("committed")).select("batch_id"), "batch_id", "left_semi")
-            .select(*COUNTRY_FIELDS).distinct()
-        )
-        marker = spark.createDataFrame([(epoch,)], EPOCH_SCHEMA)
-        append_atomic(spark, conform(new_rows, COUNTRY), target, meta={EPOCHS: marker})
+    if epoch_done(spark, target, epoch):
+        return
+    loaded = read_table(spark, COUNTRY, target).select(
+        F.col("country_id").cast("bigint").alias("country_id"), *COUNTRY_FIELDS[1:])
+    tuples = micro.select("batch_id", *COUNTRY_FIELDS).distinct()
+    fresh = tuples.join(loaded, COUNTRY_FIELDS, "left_anti")
+    flagged = flag_violations(fresh, COUNTRY, as_of=as_of, only=ROW_RULE_KINDS)
+    same_batch = (
+        fresh.where(F.col("country_id").isNotNull())
+        .groupBy("batch_id", "country_id").agg(F.count(F.lit(1)).alias("n"))
+        .where(F.col("n") > 1).select("batch_id", "country_id", F.lit(True).alias("dup"))
+    )
+    taken = loaded.select("country_id").distinct().withColumn("taken", F.lit(True))
+    judged = (
+        flagged.join(same_batch, ["batch_id", "country_id"], "left")
+        .join(taken, "country_id", "left")
+        .withColumn("bad", is_violating() | F.coalesce(F.col("dup"), F.lit(False))
+                    | F.coalesce(F.col("taken"), F.lit(False)))
+    )
+    run = new_scratch_path(spark, "stream-country")
+    judged = materialize(spark, judged, f"{run}/tuples")
+    batches = (
+        micro.select("batch_id").distinct()
+        .join(judged.groupBy("batch_id").agg(F.max("bad").alias("any_bad")), "batch_id", "left")
+        .select("batch_id", (~F.coalesce(F.col("any_bad"), F.lit(False))).alias("ok"))
+    )
+    pairs = judged.where(F.col("country_id").isNotNull()).select(
+        F.col("country_id").alias("group"), "batch_id",
+        F.struct(*COUNTRY_FIELDS[1:]).alias("value"))
+    decisions = first_commits(pairs, batches)
+    new_rows = (
+        judged.join(decisions.where(F.col("committed")).select("batch_id"), "batch_id", "left_semi")
+        .select(*COUNTRY_FIELDS).distinct()
+    )
+    marker = spark.createDataFrame([(stream_id(spark), epoch)], EPOCH_SCHEMA)
+    append_atomic(spark, conform(new_rows, COUNTRY), target, meta={EPOCHS: marker})
 
 
 def stream_country_load(spark: SparkSession, internal_path: str, target: str,
-                        checkpoint: str, as_of: dt.date = AS_OF) -> None:
+                        checkpoint: str, as_of: dt.date | None = None) -> None:
     stream = read_stream(spark, internal_path, COUNTRY_FIELDS + ["batch_id"])
 
     def process(micro: DataFrame, epoch: int) -> None:

@@ -48,27 +48,28 @@ from dimforge.sinks.tables import (
     read_commits,
     read_meta,
     read_table,
-    table_lock,
 )
 from dimforge.sources.staging import staging_path
-from dimforge.streaming.sources import foreach_batch_to_end, read_stream
+from dimforge.streaming.sources import foreach_batch_to_end, read_stream, stream_id
 
 FK_COUNTRY = "FK_CUSTOMER_COUNTRY"
 PK_CUSTOMER = "PK_CUSTOMER"
 EPOCHS = "epochs"
 QUARANTINE = "quarantine"
-EPOCH_SCHEMA = T.StructType([T.StructField("epoch", T.LongType())])
+EPOCH_SCHEMA = T.StructType([
+    T.StructField("stream", T.StringType()), T.StructField("epoch", T.LongType()),
+])
 
 
 def epoch_done(spark: SparkSession, target: str, epoch: int) -> bool:
-    """Whether a micro-batch was already committed to ``target``."""
+    """Whether this stream's micro-batch was already committed to ``target``."""
     done = read_meta(spark, target, EPOCHS, EPOCH_SCHEMA)
-    return done.where(F.col("epoch") == F.lit(epoch)).limit(1).count() > 0
+    return done.where((F.col("stream") == stream_id(spark)) & (F.col("epoch") == epoch)).limit(1).count() > 0
 
 
 def check_customers(
     candidate: DataFrame, parent_keys: DataFrame, prior_keys: DataFrame,
-    as_of: dt.date = AS_OF, batch_copies: DataFrame | None = None,
+    as_of: dt.date | None = None, batch_copies: DataFrame | None = None,
 ) -> DataFrame:
     """Flag each candidate row: ``violations`` (row rules and foreign key),
     ``dup`` (key repeated within its batch), ``prior`` (key accepted before,
@@ -118,30 +119,29 @@ def accept_first(checked: DataFrame) -> DataFrame:
 
 def load_customer_micro_batch(
     micro: DataFrame, epoch: int, external: DataFrame, parent_keys: DataFrame, target: str,
-    as_of: dt.date = AS_OF,
+    as_of: dt.date | None = None,
 ) -> None:
     """Accept or quarantine the rows of one micro-batch, in one commit."""
     spark = micro.sparkSession
     ensure_table(spark, CUSTOMER, target)
-    with table_lock(spark, target):
-        if epoch_done(spark, target, epoch):
-            return
-        prior = read_table(spark, CUSTOMER, target).select("cust_id")
-        candidate = customer_candidate(micro, external, keep=["batch_id"], keep_salt=True)
-        checked = check_customers(candidate, parent_keys, prior, as_of,
-                                  customer_batch_key_copies(micro, external))
-        snapshot = materialize(spark, drop_salts(checked), new_scratch_path(spark, "stream-customer"))
-        judged = accept_first(snapshot)
-        accepted = conform(judged.where(F.col("accepted")), CUSTOMER)
-        quarantined = judged.where(~F.col("accepted")).select(*CUSTOMER_FIELDS, "batch_id",
-                                                              "rule_names")
-        marker = spark.createDataFrame([(epoch,)], EPOCH_SCHEMA)
-        append_atomic(spark, accepted, target, meta={QUARANTINE: quarantined, EPOCHS: marker})
+    if epoch_done(spark, target, epoch):
+        return
+    prior = read_table(spark, CUSTOMER, target).select("cust_id")
+    candidate = customer_candidate(micro, external, keep=["batch_id"], keep_salt=True)
+    checked = check_customers(candidate, parent_keys, prior, as_of,
+                              customer_batch_key_copies(micro, external))
+    snapshot = materialize(spark, drop_salts(checked), new_scratch_path(spark, "stream-customer"))
+    judged = accept_first(snapshot)
+    accepted = conform(judged.where(F.col("accepted")), CUSTOMER)
+    quarantined = judged.where(~F.col("accepted")).select(*CUSTOMER_FIELDS, "batch_id",
+                                                          "rule_names")
+    marker = spark.createDataFrame([(stream_id(spark), epoch)], EPOCH_SCHEMA)
+    append_atomic(spark, accepted, target, meta={QUARANTINE: quarantined, EPOCHS: marker})
 
 
 def stream_customer_load(
     spark: SparkSession, internal_path: str, external: DataFrame, parent_keys: DataFrame,
-    target: str, checkpoint: str, as_of: dt.date = AS_OF,
+    target: str, checkpoint: str, as_of: dt.date | None = None,
 ) -> None:
     """Run the streaming customer load over everything available now."""
     stream = read_stream(spark, internal_path, INTERNAL_FIELDS + ["batch_id"])
@@ -158,13 +158,13 @@ def customer_stream_load(spark: SparkSession, folder: str) -> DataFrame:
     internal = read_internal(spark, folder)
     stream_customer_load(
         spark, staging_path(folder, INTERNAL), read_external(spark, folder),
-        internal_country_ids(internal), f"{run}/CUSTOMER", f"{run}/_checkpoint",
+        internal_country_ids(internal), f"{run}/CUSTOMER", f"{run}/_checkpoint", AS_OF,
     )
     return read_table(spark, CUSTOMER, f"{run}/CUSTOMER")
 
 
 # ------------------------------------------------------------- monitoring
-def row_rule_counts(candidate: DataFrame, as_of: dt.date = AS_OF) -> DataFrame:
+def row_rule_counts(candidate: DataFrame, as_of: dt.date | None = None) -> DataFrame:
     """Running counts of candidate rows per broken row rule (streaming-safe)."""
     flagged = flag_violations(candidate, CUSTOMER, as_of=as_of, only=ROW_RULE_KINDS)
     return (
@@ -221,7 +221,7 @@ def stream_rule_violation_counts(spark: SparkSession, folder: str) -> DataFrame:
     run = new_scratch_path(spark, "rule-counts-stream")
     stream = read_stream(spark, staging_path(folder, INTERNAL), INTERNAL_FIELDS + ["batch_id"])
     candidate = customer_candidate(stream, read_external(spark, folder))
-    write_snapshots(row_rule_counts(candidate), f"{run}/counts", f"{run}/_checkpoint")
+    write_snapshots(row_rule_counts(candidate, AS_OF), f"{run}/counts", f"{run}/_checkpoint")
     return latest_snapshot(spark, f"{run}/counts", VIOLATION_COUNT_SCHEMA)
 
 

@@ -21,24 +21,21 @@ def read_stream(
     spark: SparkSession,
     path: str,
     columns: Sequence[str],
-    files_per_trigger: int | None = 1,
 ) -> DataFrame:
     """Stream the Parquet files of a staging extract, keeping ``columns``.
 
     ``path`` is a folder new files land in, or a single file. The file
     stream source treats a plain file path as its base folder, so a single
     file is named through a one-name glob instead. The schema is taken from
-    the files present now and fixed for the life of the stream.
+    the files present now and fixed for the life of the stream. A micro-batch
+    holds all files that are new, since one extract batch may lie in several.
     """
     schema = spark.read.parquet(path).schema
     source = path
     if not _is_dir(spark, path):
         folder, name = os.path.split(path.rstrip("/"))
         source = f"{folder}/{{{name}}}"
-    reader = spark.readStream.schema(schema)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    df = reader.parquet(source)
+    df = spark.readStream.schema(schema).parquet(source)
     by_lower = {c.lower(): c for c in df.columns}
     return df.select(*[F.col(f"`{by_lower[c.lower()]}`").alias(c.lower()) for c in columns])
 
@@ -74,3 +71,12 @@ def foreach_batch_to_end(
     )
     run_to_end(query)
 
+
+
+def stream_id(spark: SparkSession) -> str:
+    """Id of the stream whose micro-batch is being processed.
+
+    It is kept in the stream's checkpoint, so a restart has the same id and a
+    new stream, which numbers its micro-batches from 0 again, another.
+    """
+    return spark.sparkContext.getLocalProperty("sql.streaming.queryId") or ""

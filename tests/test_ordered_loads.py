@@ -14,7 +14,7 @@ import os
 from pyspark.sql import functions as F
 
 from dimforge.plans import incremental
-from dimforge.plans.dimensions import COUNTRY, CUSTOMER, internal_country_ids
+from dimforge.plans.dimensions import AS_OF, COUNTRY, CUSTOMER, internal_country_ids
 from dimforge.plans.quality import CUSTOMER_ROW_BROKEN, VALIDATION_CTES
 from dimforge.session import new_scratch_path
 from dimforge.sinks.tables import read_table
@@ -81,14 +81,14 @@ def test_incremental_load_resumes_after_a_stop(spark, small):
     internal = incremental.read_internal(spark, small, extra=["batch_id"])
     external = incremental.read_external(spark, small)
     for _ in range(10):
-        incremental.incremental_customer_run(spark, internal, external, target, max_batches=40)
+        incremental.incremental_customer_run(spark, internal, external, target, as_of=AS_OF, max_batches=40)
     got = {r.batch_id: (r.candidate_rows, r.violating_rows, r.committed)
            for r in incremental.load_progress(spark, target).collect()}
     assert got == simulate_incremental(small)
     keys = [r.cust_id for r in read_table(spark, CUSTOMER, target).collect()]
     assert len(keys) == len(set(keys))
     # A further run finds nothing to do.
-    assert incremental.incremental_customer_run(spark, internal, external, target) == 0
+    assert incremental.incremental_customer_run(spark, internal, external, target, as_of=AS_OF) == 0
 
 
 def _split_extract(spark, folder, out, bounds):
@@ -116,9 +116,9 @@ def test_customer_stream_restart_neither_repeats_nor_skips(spark, small, tmp_pat
     external = customers.read_external(spark, small)
     parents = internal_country_ids(internal)
     _split_extract(spark, small, str(tmp_path), [(1, 120), (121, 240)])
-    customers.stream_customer_load(spark, str(tmp_path / "landing"), external, parents, target, ckpt)
+    customers.stream_customer_load(spark, str(tmp_path / "landing"), external, parents, target, ckpt, AS_OF)
     _split_extract(spark, small, str(tmp_path), [(0, -1), (0, -1), (241, 400)])
-    customers.stream_customer_load(spark, str(tmp_path / "landing"), external, parents, target, ckpt)
+    customers.stream_customer_load(spark, str(tmp_path / "landing"), external, parents, target, ckpt, AS_OF)
     got = rows_of(read_table(spark, CUSTOMER, target).collect())
     assert got == simulate_stream(small)
 

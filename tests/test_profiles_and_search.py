@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import math
 
-from dimforge.plans import enrichment, evolution, isolation, profiling
+from dimforge.plans import enrichment, evolution, profiling
 from dimforge.plans.dimensions import CONTRACTS_V1
 from dimforge.plans.quality import candidates
 from helpers import duck
@@ -101,10 +101,3 @@ def test_relaxation_search_reaches_a_fixed_point(spark, odd):
     assert relaxed[("CUSTOMER", "CK_CUSTOMER_MARITAL")] == ("drop", None)
     widened = [v for k, v in relaxed.items() if v[0] == "widen"]
     assert all(limit is not None for _, limit in widened)
-
-
-def test_loads_stay_all_or_nothing(spark, small):
-    rows = isolation.concurrent_load_isolation(spark, small).collect()
-    assert len(rows) == 6
-    assert all(r.all_or_nothing for r in rows)
-    assert {r.committed for r in rows if r.scenario == "concurrent"} == {1}
