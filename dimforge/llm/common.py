@@ -15,6 +15,10 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet")
 
 
+#: Folders that ``stored`` has written in this process and not yet removed.
+WRITTEN: list[str] = []
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once below the shared checkpoint folder and read it back.
 
@@ -25,9 +29,21 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     spark = df.sparkSession
     path = new_scratch_path(spark, purpose)
     df.write.parquet(path)
+    WRITTEN.append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+def stored_alone(spark: SparkSession, make: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """Store what ``make`` returns, then remove all it had stored on the way."""
+    before = len(WRITTEN)
+    result = stored(make(), purpose)
+    for path in WRITTEN[before:-1]:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+    del WRITTEN[before:-1]
+    return result
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once per row and use the result in ``body``."""
     return F.transform(F.array(value), body)[0]

@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimforge.llm.common import WordHashes, mix, normalised_words, read_table, shingle_hashes, stored
+from dimforge.llm.common import WordHashes, mix, normalised_words, read_table, shingle_hashes, stored, stored_alone
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -286,7 +286,8 @@ def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text") -
     ``docs`` must yield its rows in the same order whenever it is read, as a
     table read from files does.
     """
-    found = stored(near_duplicates(docs, key, text).where("_links > 0").select("_row", "_group"), "duplicates")
+    linked_rows = lambda: near_duplicates(docs, key, text).where("_links > 0").select("_row", "_group")
+    found = stored_alone(docs.sparkSession, linked_rows, "duplicates")
     first = found.groupBy("_group").agg(F.min("_row").alias("first"))
     extra = found.join(first, "_group").where("_row != first").select("_row")
     return docs.withColumn("_row", F.monotonically_increasing_id()).join(extra, "_row", "left_anti").select(docs.columns)

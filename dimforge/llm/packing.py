@@ -287,7 +287,7 @@ def pack(docs: DataFrame, text: str, tokenizer_file: str, with_ids: bool = False
     rank = F.col("_before") + F.col("_index")
     nth = rank - F.col("_first")
     placed = (
-        pieces.join(before, ["_class", "_part"])
+        pieces.drop("ids").join(before, ["_class", "_part"])
         # A few rows per class: bounded by the number of classes, not the corpus.
         .join(F.broadcast(layout), "_class")
         .where((rank >= F.col("_first")) & (rank < F.col("_end")))
@@ -297,7 +297,11 @@ def pack(docs: DataFrame, text: str, tokenizer_file: str, with_ids: bool = False
     in_sequence = Window.partitionBy("sequence_id").orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)
     offset = F.coalesce(F.sum("length").over(in_sequence), F.lit(0)).alias("offset")
     carried = [c for c in pieces.columns if not c.startswith("_") and c != "ids"]
-    return placed.select(*carried, "sequence_id", offset, *(["ids"] if with_ids else []))
+    if not with_ids:
+        return placed.select(*carried, "sequence_id", offset)
+    # The ids are much larger than the rest, so they move once, at the end.
+    name = ["_class", "_part", "_index"]
+    return placed.select(*name, "sequence_id", offset).join(pieces, name).select(*carried, "sequence_id", "offset", "ids")
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
