@@ -46,12 +46,14 @@ def with_null_salt(df: DataFrame, key: str | Sequence[str]) -> DataFrame:
     The salt is taken from the row's position, so it must be added right on
     a file scan, where a recomputed task sees its rows in the same order:
     the salt, and the partition a NULL-keyed row is shuffled to, are then the
-    same on every attempt.
+    same on every attempt. Rows of a stream have no position; a hash of their
+    values takes its place.
     """
+    position = F.xxhash64(*df.columns) if df.isStreaming else F.monotonically_increasing_id()
     keys = [key] if isinstance(key, str) else list(key)
     return df.withColumn(
         salt_column(keys),
-        F.when(_any_null(keys), F.pmod(F.monotonically_increasing_id(), F.lit(NULL_KEY_SPREAD)) + 1)
+        F.when(_any_null(keys), F.pmod(position, F.lit(NULL_KEY_SPREAD)) + 1)
         .otherwise(F.lit(0).cast("bigint")),
     )
 
@@ -67,13 +69,9 @@ def left_join_on_key(
     Rows whose key is NULL are given distinct salt values, so the shuffle of
     the join does not send all of them to one task. The right side gets salt
     0 for every non-NULL key, so matches are exactly those of ``key = key``.
-    If ``left`` already carries the salt of the same key it is reused. A
-    streaming ``left`` is joined on the key alone: each micro-batch is
-    small, and row ids, which the salt is made from, do not exist there.
+    If ``left`` already carries the salt of the same key it is reused.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    if left.isStreaming:
-        return left.join(right, keys, "left")
     salt = salt_column(keys)
     salted_left = left if salt in left.columns else with_null_salt(left, keys)
     salted_right = right.withColumn(salt, _right_salt(keys))

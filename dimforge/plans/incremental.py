@@ -5,10 +5,10 @@ internal rows merged with the whole external extract) are checked against
 the v2 rules, where the key must be unique within the batch and must not
 have been committed by an earlier batch. A run processes every batch after
 the last one recorded as processed, decides which of them commit (see
-``dimforge.operators.sequential``), and writes the committed rows together
-with the record of processed batches in one atomic commit. A stopped run
-therefore leaves either everything of its range or nothing, and the next run
-resumes right after the last recorded batch.
+``dimforge.operators.sequential``), and then writes them range by range: each
+atomic commit holds the rows of some batches and the record that these were
+processed. A run that stops half-way keeps the ranges it has committed, and
+the next one resumes right after the last recorded batch.
 """
 
 from __future__ import annotations
@@ -36,6 +36,7 @@ from dimforge.plans.quality import CUSTOMER_ROW_BROKEN, VALIDATION_CTES
 from dimforge.session import new_scratch_path
 from dimforge.sinks.tables import (
     append_atomic,
+    discard,
     ensure_table,
     materialize,
     read_meta,
@@ -80,10 +81,12 @@ def incremental_customer_run(
     *,
     as_of: dt.date | None = None,
     max_batches: int | None = None,
+    batches_per_commit: int = 100,
 ) -> int:
     """Process the batches after the last processed one; return rows committed.
 
-    ``max_batches`` bounds how many batches one run takes (all by default).
+    ``max_batches`` bounds how many batches one run takes (all by default);
+    every ``batches_per_commit`` of them are committed together.
     """
     ensure_table(spark, CUSTOMER, target)
     pending = _pending(spark, internal, target, max_batches)
@@ -137,15 +140,18 @@ def incremental_customer_run(
         .select(F.col("batch_id").cast("bigint"), F.col("candidate_rows").cast("bigint"),
                 F.col("violating_rows").cast("bigint"), "committed")
     )
-    rows = conform(
-        snapshot.join(decisions.where(F.col("committed")).select("batch_id"),
-                      "batch_id", "left_semi"),
-        CUSTOMER,
-    )
     progress = materialize(spark, progress, f"{run}/progress")
-    append_atomic(spark, rows, target, meta={PROGRESS: progress})
-    written = progress.where(F.col("committed")).agg(F.sum("candidate_rows")).first()[0]
-    return int(written or 0)
+    rows = snapshot.join(decisions.where(F.col("committed")).select("batch_id"), "batch_id", "left_semi")
+    # Ordered by batch, so each range below reads little more than its own rows.
+    rows = materialize(spark, rows.repartitionByRange("batch_id", "cust_id"), f"{run}/rows")
+    # One row per extract batch, that is one per day.
+    done = progress.select("batch_id", "committed", "candidate_rows").orderBy("batch_id").collect()
+    for at in range(0, len(done), batches_per_commit):
+        part = done[at : at + batches_per_commit]
+        within = F.col("batch_id").between(part[0].batch_id, part[-1].batch_id)
+        append_atomic(spark, conform(rows.where(within), CUSTOMER), target, meta={PROGRESS: progress.where(within)})
+    discard(spark, run)
+    return sum(r.candidate_rows for r in done if r.committed)
 
 
 def incremental_customer_load(spark: SparkSession, folder: str) -> DataFrame:

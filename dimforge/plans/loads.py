@@ -35,6 +35,7 @@ from dimforge.session import new_scratch_path
 from dimforge.sinks.load import LoadResult, validated_append
 from dimforge.sinks.tables import (
     append_atomic,
+    discard,
     ensure_table,
     materialize,
     read_meta,
@@ -254,8 +255,8 @@ def load_with_quarantine(
         existing_keys=existing,
         key_copies=customer_key_copies(internal, external),
     )
-    snapshot = materialize(spark, drop_salts(flagged),
-                           new_scratch_path(spark, "candidate-customer"))
+    scratch = new_scratch_path(spark, "candidate-customer")
+    snapshot = materialize(spark, drop_salts(flagged), scratch)
     good = conform(snapshot.where(~is_violating()), CUSTOMER)
     bad = snapshot.where(is_violating()).select(
         *CUSTOMER_FIELDS, F.col("violations").alias("rule_names")
@@ -266,6 +267,7 @@ def load_with_quarantine(
     ).first()
     # One commit holds both, so a stop leaves all of the load or none of it.
     append_atomic(spark, good, target, meta={QUARANTINE: bad})
+    discard(spark, scratch)
     return int(counts["good"] or 0), int(counts["bad"] or 0)
 
 

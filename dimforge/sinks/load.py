@@ -29,12 +29,12 @@ class LoadResult:
 
     ``candidate`` reads the candidate rows converted to the target types, as
     written by the load (committed, or kept under ``_rejected/`` when the
-    load was refused). ``flagged`` is the candidate as it arrived with its
-    ``violations``; the report is built from it.
+    load was refused). ``broken`` reads the offending rows from the same
+    files: the report columns as they arrived, and ``rule_names``.
     """
 
     table: str
-    flagged: DataFrame
+    broken: DataFrame
     candidate: DataFrame
     candidate_rows: int
     violating_rows: int
@@ -45,7 +45,11 @@ class LoadResult:
 
     def report(self, *columns: str) -> DataFrame:
         """One row per offending row and broken rule."""
-        return self.flagged.select(*columns, F.explode(VIOLATIONS).alias("rule_name"))
+        return self.broken.select(*columns, F.explode("rule_names").alias("rule_name"))
+
+
+#: Column of the written files with the report of a row, NULL for a valid row.
+BROKEN = "_broken"
 
 
 def validated_append(
@@ -58,19 +62,18 @@ def validated_append(
     parents: Mapping[str, DataFrame] | None = None,
     key_copies: DataFrame | None = None,
     report_columns: tuple[str, ...] | None = None,
-    write_report: bool = True,
 ) -> LoadResult:
     """Validate ``candidate`` against ``contract`` and append it all-or-nothing.
 
-    Keys are checked against the rows already in the table, so a repeated load is refused as a whole. One job flags
-    every row, converts it and writes it below the table's ``_pending/``
+    Keys are checked against the rows already in the table, so a repeated load
+    is refused as a whole. One job flags every row, converts it and writes it
+    with the rules it breaks below the table's ``_pending/``
     folder, while Spark's observed metrics count the rows and the violating
     rows of exactly what was written. With no violation the written copy is
     committed by a rename; otherwise it is moved under ``_rejected/``, where
     table reads do not look, together with the violation report
-    (``report_columns`` plus ``rule_name``, default the key; with
-    ``write_report`` off the report is only available from the result). The
-    data is written once either way.
+    (``report_columns`` plus ``rule_name``, default the key), which is read
+    from the written copy. The data is built and written once either way.
     """
     ensure_table(spark, contract, path)
     existing = read_table(spark, contract, path).select(contract.key.field)
@@ -84,7 +87,10 @@ def validated_append(
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(is_violating(), 1)).alias("violating"),
     )
-    token = stage(spark, conform(observed, contract), path)
+    cols = report_columns or (contract.key.field,)
+    rules = F.struct(*cols, F.col(VIOLATIONS).alias("rule_names"))
+    judged = conform(observed, contract, also=[F.when(is_violating(), rules).alias(BROKEN)])
+    token = stage(spark, judged, path)
     metrics = observation.get
     n, bad = int(metrics["rows"]), int(metrics["violating"])
     commit = report_path = None
@@ -94,16 +100,13 @@ def validated_append(
     else:
         rejected = f"{path}/_rejected/{token}"
         written = park_staged(spark, path, token, f"{rejected}/candidate")
-        if bad > 0 and write_report:
-            cols = report_columns or (contract.key.field,)
+        if bad > 0:
             report_path = f"{rejected}/report"
-            flagged.select(*cols, F.explode(VIOLATIONS).alias("rule_name")).write.parquet(
-                report_path)
-    converted = spark.read.schema(target_schema(contract)).parquet(written)
-    return LoadResult(
+    broken = spark.read.schema(judged.schema).parquet(written).where(F.col(BROKEN).isNotNull()).select(f"{BROKEN}.*")
+    result = LoadResult(
         table=contract.table,
-        flagged=flagged,
-        candidate=converted,
+        broken=broken,
+        candidate=spark.read.schema(target_schema(contract)).parquet(written),
         candidate_rows=n,
         violating_rows=bad,
         loaded=bad == 0,
@@ -111,3 +114,6 @@ def validated_append(
         commit=commit,
         report_path=report_path,
     )
+    if report_path:
+        result.report(*cols).write.parquet(report_path)
+    return result

@@ -134,9 +134,14 @@ def read_table(spark: SparkSession, contract: Contract, path: str) -> DataFrame:
     return reader.parquet(*[f"{path}/{c}" for c in list_commits(spark, path)])
 
 
-def read_commits(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """All committed data files of a folder of commits, in ``schema``."""
-    commits = list_commits(spark, path)
+def is_committed(spark: SparkSession, path: str, label: str) -> bool:
+    """Whether a commit with this label exists (one listing of the table)."""
+    return any(c.endswith(f"-{label}") for c in list_commits(spark, path))
+
+
+def read_commits(spark: SparkSession, path: str, schema: T.StructType, newest_only: bool = False) -> DataFrame:
+    """The committed data files of a folder of commits, in ``schema``."""
+    commits = list_commits(spark, path)[-1 if newest_only else 0:]
     if not commits:
         return spark.createDataFrame([], schema)
     return (spark.read.schema(schema).option("recursiveFileLookup", "true")
@@ -145,8 +150,8 @@ def read_commits(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
 
 def read_meta(spark: SparkSession, path: str, name: str, schema: T.StructType) -> DataFrame:
     """The side table ``name`` of every commit, unioned."""
-    folders = [f"{path}/{c}/_meta/{name}" for c in list_commits(spark, path)]
-    folders = [f for f in folders if exists(spark, f)]
+    fs, pattern = _fs(spark, f"{path}/{COMMIT_PREFIX}*/_meta/{name}")
+    folders = [s.getPath().toString() for s in fs.globStatus(pattern) or []]
     if not folders:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*folders)
@@ -166,11 +171,15 @@ def stage(spark: SparkSession, df: DataFrame, path: str,
     return token
 
 
-def commit_staged(spark: SparkSession, path: str, token: str) -> str:
-    """Make a staged append visible with one rename; return the commit name."""
+def commit_staged(spark: SparkSession, path: str, token: str, label: str | None = None) -> str:
+    """Make a staged append visible with one rename; return the commit name.
+
+    The name ends with ``label`` if one is given, so that a repeated attempt
+    can tell that the work is done (see :func:`is_committed`).
+    """
     pending = f"{path}/{PENDING}/{token}"
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
-    commit = f"{COMMIT_PREFIX}{stamp}-{token}"
+    commit = f"{COMMIT_PREFIX}{stamp}-{label or token}"
     fs, _ = _fs(spark, path)
     if not fs.rename(_path(spark, f"{pending}/data"), _path(spark, f"{path}/{commit}")):
         raise RuntimeError(f"could not commit {pending} into {path}")
@@ -194,9 +203,10 @@ def append_atomic(
     df: DataFrame,
     path: str,
     meta: Mapping[str, DataFrame] | None = None,
+    label: str | None = None,
 ) -> str:
     """Append ``df`` (and side tables) as one commit; return the commit name."""
-    return commit_staged(spark, path, stage(spark, df, path, meta))
+    return commit_staged(spark, path, stage(spark, df, path, meta), label)
 
 
 def materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
@@ -208,3 +218,9 @@ def materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     """
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def discard(spark: SparkSession, scratch: str) -> None:
+    """Remove a scratch folder that the calling job made and needs no more."""
+    fs, folder = _fs(spark, scratch)
+    fs.delete(folder, True)

@@ -13,10 +13,10 @@ from dimforge.operators.sequential import first_commits
 from dimforge.operators.validate import ROW_RULE_KINDS, flag_violations, is_violating
 from dimforge.plans.dimensions import AS_OF, COUNTRY, COUNTRY_FIELDS, EXTERNAL, INTERNAL
 from dimforge.session import new_scratch_path
-from dimforge.sinks.tables import append_atomic, ensure_table, materialize, read_table
+from dimforge.sinks.tables import append_atomic, discard, ensure_table, is_committed, materialize, read_table
 from dimforge.sources.staging import staging_path
-from dimforge.streaming.customers import EPOCHS, EPOCH_SCHEMA, epoch_done, latest_snapshot, write_snapshots
-from dimforge.streaming.sources import foreach_batch_to_end, read_stream, stream_id
+from dimforge.streaming.customers import latest_snapshot, write_snapshots
+from dimforge.streaming.sources import foreach_batch_to_end, micro_batch_label, read_stream
 
 DISCOVERY_SCHEMA = T.StructType([
     T.StructField("country_id", T.LongType()),
@@ -26,7 +26,6 @@ DISCOVERY_SCHEMA = T.StructType([
     T.StructField("first_batch_id", T.LongType()),
     T.StructField("first_extracted_at", T.TimestampType()),
     T.StructField("rows", T.LongType()),
-    T.StructField("_epoch", T.LongType()),
 ])
 
 
@@ -58,7 +57,6 @@ LATE_AUDIT_SCHEMA = T.StructType([
     T.StructField("rows", T.LongType()),
     T.StructField("late_rows", T.LongType()),
     T.StructField("earliest_extracted_at", T.TimestampType()),
-    T.StructField("_epoch", T.LongType()),
 ])
 
 # Extract batch b stands for day b of 2025: batch 1 is 2025-01-01 (UTC).
@@ -108,7 +106,8 @@ def load_country_micro_batch(micro: DataFrame, epoch: int, target: str,
     """
     spark = micro.sparkSession
     ensure_table(spark, COUNTRY, target)
-    if epoch_done(spark, target, epoch):
+    label = micro_batch_label(spark, epoch)
+    if is_committed(spark, target, label):
         return
     loaded = read_table(spark, COUNTRY, target).select(
         F.col("country_id").cast("bigint").alias("country_id"), *COUNTRY_FIELDS[1:])
@@ -142,8 +141,8 @@ def load_country_micro_batch(micro: DataFrame, epoch: int, target: str,
         judged.join(decisions.where(F.col("committed")).select("batch_id"), "batch_id", "left_semi")
         .select(*COUNTRY_FIELDS).distinct()
     )
-    marker = spark.createDataFrame([(stream_id(spark), epoch)], EPOCH_SCHEMA)
-    append_atomic(spark, conform(new_rows, COUNTRY), target, meta={EPOCHS: marker})
+    append_atomic(spark, conform(new_rows, COUNTRY), target, label=label)
+    discard(spark, run)
 
 
 def stream_country_load(spark: SparkSession, internal_path: str, target: str,

@@ -6,8 +6,8 @@ to accept, which is exactly what processing the extract batch by batch
 (``batch_id`` ascending) would accept: a row is accepted when it breaks no
 rule, its key is unique within its extract batch, and no earlier batch
 accepted the key. Accepted rows, quarantined rows (with the names of the
-rules they break) and the micro-batch id are written in one atomic commit,
-so a replayed micro-batch is recognised and skipped.
+rules they break) are written in one atomic commit that is named for the
+micro-batch, so a replayed one is recognised and skipped.
 """
 
 from __future__ import annotations
@@ -43,28 +43,19 @@ from dimforge.plans.quality import CUSTOMER_ROW_BROKEN, VALIDATION_CTES
 from dimforge.session import new_scratch_path
 from dimforge.sinks.tables import (
     append_atomic,
+    discard,
     ensure_table,
+    is_committed,
     materialize,
     read_commits,
-    read_meta,
     read_table,
 )
 from dimforge.sources.staging import staging_path
-from dimforge.streaming.sources import foreach_batch_to_end, read_stream, stream_id
+from dimforge.streaming.sources import foreach_batch_to_end, micro_batch_label, read_stream
 
 FK_COUNTRY = "FK_CUSTOMER_COUNTRY"
 PK_CUSTOMER = "PK_CUSTOMER"
-EPOCHS = "epochs"
 QUARANTINE = "quarantine"
-EPOCH_SCHEMA = T.StructType([
-    T.StructField("stream", T.StringType()), T.StructField("epoch", T.LongType()),
-])
-
-
-def epoch_done(spark: SparkSession, target: str, epoch: int) -> bool:
-    """Whether this stream's micro-batch was already committed to ``target``."""
-    done = read_meta(spark, target, EPOCHS, EPOCH_SCHEMA)
-    return done.where((F.col("stream") == stream_id(spark)) & (F.col("epoch") == epoch)).limit(1).count() > 0
 
 
 def check_customers(
@@ -124,19 +115,21 @@ def load_customer_micro_batch(
     """Accept or quarantine the rows of one micro-batch, in one commit."""
     spark = micro.sparkSession
     ensure_table(spark, CUSTOMER, target)
-    if epoch_done(spark, target, epoch):
+    label = micro_batch_label(spark, epoch)
+    if is_committed(spark, target, label):
         return
     prior = read_table(spark, CUSTOMER, target).select("cust_id")
     candidate = customer_candidate(micro, external, keep=["batch_id"], keep_salt=True)
     checked = check_customers(candidate, parent_keys, prior, as_of,
                               customer_batch_key_copies(micro, external))
-    snapshot = materialize(spark, drop_salts(checked), new_scratch_path(spark, "stream-customer"))
+    scratch = new_scratch_path(spark, "stream-customer")
+    snapshot = materialize(spark, drop_salts(checked), scratch)
     judged = accept_first(snapshot)
     accepted = conform(judged.where(F.col("accepted")), CUSTOMER)
     quarantined = judged.where(~F.col("accepted")).select(*CUSTOMER_FIELDS, "batch_id",
                                                           "rule_names")
-    marker = spark.createDataFrame([(stream_id(spark), epoch)], EPOCH_SCHEMA)
-    append_atomic(spark, accepted, target, meta={QUARANTINE: quarantined, EPOCHS: marker})
+    append_atomic(spark, accepted, target, meta={QUARANTINE: quarantined}, label=label)
+    discard(spark, scratch)
 
 
 def stream_customer_load(
@@ -175,25 +168,20 @@ def row_rule_counts(candidate: DataFrame, as_of: dt.date | None = None) -> DataF
 
 def latest_snapshot(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
     """The result a complete-mode stream committed last (see ``write_snapshots``)."""
-    snapshots = read_commits(spark, folder, schema)
-    last = snapshots.agg(F.max("_epoch").alias("_epoch"))
-    return snapshots.join(last, "_epoch", "left_semi").drop("_epoch")
-
-
-EPOCH_TAG_SCHEMA = T.StructType([T.StructField("_epoch", T.LongType())])
+    return read_commits(spark, folder, schema, newest_only=True)
 
 
 def commit_snapshot(micro: DataFrame, epoch: int, out: str) -> bool:
-    """Commit one epoch's complete result, tagged with the epoch.
+    """Commit one epoch's complete result.
 
-    An epoch replayed after a failure is recognised by its tag and not
-    written twice. Returns whether it was written.
+    An epoch replayed after a failure is recognised by the name of its commit
+    and not written twice. Returns whether it was written.
     """
     spark = micro.sparkSession
-    done = read_commits(spark, out, EPOCH_TAG_SCHEMA).where(F.col("_epoch") == F.lit(epoch))
-    if done.limit(1).count():
+    label = micro_batch_label(spark, epoch)
+    if is_committed(spark, out, label):
         return False
-    append_atomic(spark, micro.withColumn("_epoch", F.lit(epoch).cast("bigint")), out)
+    append_atomic(spark, micro, out, label=label)
     return True
 
 
@@ -212,7 +200,6 @@ def write_snapshots(result: DataFrame, out: str, checkpoint: str) -> None:
 VIOLATION_COUNT_SCHEMA = T.StructType([
     T.StructField("rule_name", T.StringType()),
     T.StructField("violations", T.LongType()),
-    T.StructField("_epoch", T.LongType()),
 ])
 
 

@@ -72,11 +72,12 @@ def foreach_batch_to_end(
     run_to_end(query)
 
 
+def micro_batch_label(spark: SparkSession, epoch: int) -> str:
+    """Names the micro-batch being processed, for the commit that it ends in.
 
-def stream_id(spark: SparkSession) -> str:
-    """Id of the stream whose micro-batch is being processed.
-
-    It is kept in the stream's checkpoint, so a restart has the same id and a
-    new stream, which numbers its micro-batches from 0 again, another.
+    The stream's id is kept in its checkpoint, so a restart gives the same
+    name, while a new stream, which numbers its micro-batches from 0 again,
+    gives another.
     """
-    return spark.sparkContext.getLocalProperty("sql.streaming.queryId") or ""
+    stream = spark.sparkContext.getLocalProperty("sql.streaming.queryId") or "none"
+    return f"stream-{stream}-epoch-{epoch}"

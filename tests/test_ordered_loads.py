@@ -11,6 +11,7 @@ from __future__ import annotations
 import collections
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from dimforge.plans import incremental
@@ -91,6 +92,28 @@ def test_incremental_load_resumes_after_a_stop(spark, small):
     assert incremental.incremental_customer_run(spark, internal, external, target, as_of=AS_OF) == 0
 
 
+def test_incremental_load_keeps_what_it_committed_before_an_error(spark, small, monkeypatch):
+    target = new_scratch_path(spark, "test-incremental") + "/CUSTOMER"
+    internal = incremental.read_internal(spark, small, extra=["batch_id"])
+    external = incremental.read_external(spark, small)
+    run = lambda: incremental.incremental_customer_run(spark, internal, external, target, as_of=AS_OF, batches_per_commit=150)
+    append, done = incremental.append_atomic, []
+
+    def fails_later(*args, **kwargs):
+        if done:
+            raise OSError("made up for the test")
+        done.append(append(*args, **kwargs))
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(incremental, "append_atomic", fails_later)
+        run()
+    assert incremental.load_progress(spark, target).count() == 150
+    run()
+    got = {r.batch_id: (r.candidate_rows, r.violating_rows, r.committed)
+           for r in incremental.load_progress(spark, target).collect()}
+    assert got == simulate_incremental(small)
+
+
 def _split_extract(spark, folder, out, bounds):
     """Write the internal extract as several files, one per batch range."""
     df = read_source(spark, staging_path(folder, "cust_internal"))
