@@ -60,3 +60,11 @@ def test_shared_passages_are_found_and_others_left_alone(table, prose):
     found = {r["doc_id"]: [tuple(p) for p in r["passages"]] for r in repeated_passages.find_repeated_passages(docs).collect()}
     assert found == {0: [(90, 150)], 1: [(90, 150)], 2: [(90, 150)], 3: [(90, 150)], 4: [(0, 80)], 5: [(40, 120)]}
     assert repeated_passages.find_repeated_passages(docs.limit(0)).count() == 0
+
+
+def test_a_replaced_paragraph_is_found_where_it_came_from(table, prose):
+    first, paragraph = prose(1, 400).split(), prose(2, 80)
+    copy = " ".join([*first[:160], paragraph, *first[240:]])
+    docs = table(list(enumerate([" ".join(first), f"{prose(3, 100)} {paragraph} {prose(4, 100)}", copy])), "doc_id int, text string")
+    found = {r["doc_id"]: [tuple(p) for p in r["passages"]] for r in repeated_passages.find_repeated_passages(docs).collect()}
+    assert found == {0: [(0, 160), (240, 400)], 1: [(100, 180)], 2: [(0, 400)]}
