@@ -68,3 +68,12 @@ def test_a_replaced_paragraph_is_found_where_it_came_from(table, prose):
     docs = table(list(enumerate([" ".join(first), f"{prose(3, 100)} {paragraph} {prose(4, 100)}", copy])), "doc_id int, text string")
     found = {r["doc_id"]: [tuple(p) for p in r["passages"]] for r in repeated_passages.find_repeated_passages(docs).collect()}
     assert found == {0: [(0, 160), (240, 400)], 1: [(100, 180)], 2: [(0, 400)]}
+
+
+def test_passages_are_found_behind_documents_that_quote_a_part(table, prose):
+    words = prose(1, 60).split()
+    parts = [" ".join(p) for p in (words[:49], words[11:], words, words)]
+    texts = [f"{prose(2 * i + 2, 80)} {part} {prose(2 * i + 3, 80)}" for i, part in enumerate(parts)]
+    docs = table(list(enumerate(texts)), "doc_id int, text string").coalesce(1).sortWithinPartitions("doc_id")
+    found = {r["doc_id"]: [tuple(p) for p in r["passages"]] for r in repeated_passages.find_repeated_passages(docs).collect()}
+    assert found == {2: [(80, 140)], 3: [(80, 140)]}
