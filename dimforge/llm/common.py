@@ -28,7 +28,7 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = new_scratch_path(spark, purpose)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     WRITTEN.append(path)
     return spark.read.schema(df.schema).parquet(path)
 

@@ -280,17 +280,19 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", re
     return sketches.select("_row", F.col("_key").alias(key), "_set").join(stored(sets, "sets"), "_set", "left").drop("_set")
 
 
-def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+def keep_one_of_each(docs: DataFrame, text: str = "text") -> DataFrame:
     """The documents without all but the first of every near-duplicate group.
 
-    ``docs`` must yield its rows in the same order whenever it is read, as a
-    table read from files does.
+    The numbered rows are written once, as another read could number them
+    otherwise.
     """
-    linked_rows = lambda: near_duplicates(docs, key, text).where("_links > 0").select("_row", "_group")
+    numbered = stored(docs.select(F.monotonically_increasing_id().alias("_row"), F.struct("*").alias("_doc")), "numbered-documents")
+    texts = numbered.select(F.col("_row").alias("row"), F.col("_doc")[text].alias("text"))
+    linked_rows = lambda: near_duplicates(texts, "row", "text").where("_links > 0").select(F.col("row").alias("_row"), "_group")
     found = stored_alone(docs.sparkSession, linked_rows, "duplicates")
     first = found.groupBy("_group").agg(F.min("_row").alias("first"))
     extra = found.join(first, "_group").where("_row != first").select("_row")
-    return docs.withColumn("_row", F.monotonically_increasing_id()).join(extra, "_row", "left_anti").select(docs.columns)
+    return numbered.join(extra, "_row", "left_anti").select("_doc.*")
 
 
 def duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:

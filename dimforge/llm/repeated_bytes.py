@@ -204,10 +204,11 @@ def covered(starts: list[dict], size: int, threshold: int) -> np.ndarray:
 def remove_repeats(docs: DataFrame, text: str = "text", threshold: int = THRESHOLD) -> DataFrame:
     """Add ``_size``, ``_kept`` (the remaining bytes) and ``_spans`` (removed ranges).
 
-    ``docs`` must yield its rows in the same order whenever it is read, as a
-    table read from files does.
+    The numbered rows are written once, as another read could number them
+    otherwise.
     """
-    numbered = docs.select(F.monotonically_increasing_id().alias("_row"), *docs.columns, F.col(text).cast("binary").alias("_data"))
+    numbered = stored(docs.select(F.monotonically_increasing_id().alias("_row"), *docs.columns), "numbered-documents")
+    numbered = numbered.withColumn("_data", F.col(text).cast("binary"))
     ranked = stored(rank_anchors(numbered, threshold), "anchors")
     first = F.min(F.struct("_row", F.element_at("starts", 1).alias("start"))).alias("first")
     kinds = stored(

@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from dimforge.llm import near_duplicates, repeated_bytes, repeated_passages
 
 
@@ -77,3 +79,14 @@ def test_passages_are_found_behind_documents_that_quote_a_part(table, prose):
     docs = table(list(enumerate(texts)), "doc_id int, text string").coalesce(1).sortWithinPartitions("doc_id")
     found = {r["doc_id"]: [tuple(p) for p in r["passages"]] for r in repeated_passages.find_repeated_passages(docs).collect()}
     assert found == {2: [(80, 140)], 3: [(80, 140)]}
+
+
+def test_rows_may_come_in_another_order_at_every_read(table, prose):
+    texts = [prose(i, 120) for i in range(30)] + [prose(0, 120)]
+    order = F.udf(lambda: random.SystemRandom().random(), "double").asNondeterministic()
+    docs = table(list(enumerate(texts)), "doc_id int, text string").coalesce(1).withColumn("place", order())
+    docs = docs.sortWithinPartitions("place").drop("place")
+    kept = {r["doc_id"] for r in near_duplicates.keep_one_of_each(docs).collect()}
+    assert len(kept) == 30 and set(range(1, 30)) < kept
+    assert {r["doc_id"] for r in repeated_passages.find_repeated_passages(docs).collect()} == {0, 30}
+    assert {r["doc_id"] for r in repeated_bytes.remove_repeats(docs).where("octet_length(_kept) < _size").collect()} == {0, 30}
