@@ -155,7 +155,10 @@ def address_scores(addresses: DataFrame) -> DataFrame:
 
 
 def judge_urls(pages: DataFrame, url: str = "url", rules: list[tuple[str, str]] = RULES) -> DataFrame:
-    """Add ``host``, ``path``, ``rule``, ``verdict`` and ``score`` to every page."""
+    """Add ``host``, ``path``, ``rule``, ``verdict`` and ``score`` to every page.
+
+    Words are learnt from all addresses; a rule that fits only decides the verdict.
+    """
     host, path = host_and_path(F.col(url))
     names = F.array_join(F.filter(F.split(F.lower(F.concat_ws("/", "host", "path")), "[^a-z]+"), lambda x: x != ""), " ")
     judged = (
@@ -163,7 +166,7 @@ def judge_urls(pages: DataFrame, url: str = "url", rules: list[tuple[str, str]]
         .withColumns({"host": host, "path": path})
         .withColumns({"_rule": longest_rule(F.col("host"), F.col("path"), rules), "_address": names})
     )
-    scores = address_scores(judged.where("_rule is null").select(F.col("_address").alias("address")).distinct())
+    scores = address_scores(judged.select(F.col("_address").alias("address")).distinct())
     verdict = F.when(F.col("score") > 0, "block").otherwise("allow")
     return (
         judged.join(scores.withColumnRenamed("address", "_address"), "_address", "left")

@@ -8,7 +8,7 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
-from dimforge.llm import decontaminate, quality_rules, secrets
+from dimforge.llm import decontaminate, quality_rules, secrets, url_filter
 
 DOC = "doc_id long, text string, source string, _row string"
 
@@ -92,3 +92,12 @@ def test_benchmark_text_is_cut_out(table, prose):
     items = table([(1, item)], "item_id int, text string", "items")
     left = {r["doc_id"]: r["text"] for r in decontaminate.remove_benchmark_text(docs, items).collect()}
     assert left == {1: f"{before} É . {after}", 3: before}
+
+
+def test_words_are_learnt_from_addresses_with_a_rule_too(table):
+    # All addresses here are made up for the test.
+    hosts = ["zebra.net", "zebra-casino.net", "zebrapoker.com", "garden.org", "zebragarden.com"]
+    pages = table([(i, f"http://{h}/{p}") for i, (h, p) in enumerate((h, p) for h in hosts for p in "ab")], "page_id int, url string")
+    scores = lambda rules: {r["page_id"]: round(r["score"] or 0, 6) for r in url_filter.judge_urls(pages, rules=rules).collect()}
+    assert scores(url_filter.RULES) == scores([])
+    assert {r["verdict"] for r in url_filter.judge_urls(pages).where("host like '%.net'").collect()} == {"block"}
