@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dimforge.functions.text import trimmed_length
@@ -128,12 +128,13 @@ def frequent_values(df: DataFrame, columns: Sequence[str], min_share: float = 0.
             F.count(c).alias(f"{c}:n"),
         )
     ])
-    return row.select(F.explode(F.concat(*[
-        F.transform(F.col(f"`{c}:top`"), lambda t, c=c: F.struct(
+
+    def found(c: str) -> Column:
+        return F.transform(F.col(f"`{c}:top`"), lambda t: F.struct(
             F.lit(c).alias("column_name"), t["item"].alias("value"),
             t["count"].cast("bigint").alias("approx_rows"), F.col(f"`{c}:n`").alias("n"),
         ))
-        for c in columns
-    ])).alias("r")).select("r.*").where(
+
+    return row.select(F.explode(F.concat(*map(found, columns))).alias("r")).select("r.*").where(
         F.col("value").isNotNull() & (F.col("approx_rows") >= F.col("n") * F.lit(min_share))
     ).drop("n")
