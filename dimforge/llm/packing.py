@@ -159,14 +159,34 @@ def best_filling(sizes: np.ndarray, prices: np.ndarray, capacity: int) -> tuple[
     return value[capacity], counts
 
 
-def first_patterns(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+def exchange(inverse: np.ndarray, change: np.ndarray, column: int) -> None:
+    """Update the inverse of a matrix in which ``column`` was replaced.
+
+    ``change`` is the old inverse times the new column.
+    """
+    pivot = inverse[column] / change[column]
+    inverse -= change[:, None] * pivot
+    inverse[column] = pivot
+
+
+def times(matrix: np.ndarray, vector: np.ndarray) -> np.ndarray:
+    """A matrix times a vector in this thread alone.
+
+    The linear-algebra library starts threads for it, which can hang in a
+    process that has started others, as a Spark driver has.
+    """
+    return (matrix * vector).sum(axis=-1)
+
+
+def first_patterns(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """A feasible start: the largest size left, filled up with the others left.
 
     Each pattern is used until one of its sizes runs out and is that size's
-    column, so the columns are independent.
+    column. Later patterns lack that size, so the columns, in that order, form
+    a triangular matrix. Returns it, its inverse and the patterns' use.
     """
     left, open_ = demand.copy(), np.ones(len(sizes), bool)
-    columns, use = np.zeros((len(sizes), len(sizes))), np.zeros(len(sizes))
+    columns, use, order = np.zeros((len(sizes), len(sizes))), np.zeros(len(sizes)), []
     while open_.any():
         at = np.flatnonzero(open_)
         pattern = np.zeros(len(sizes))
@@ -177,7 +197,11 @@ def first_patterns(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tupl
         columns[:, ended], use[ended] = pattern, lasts[ended]
         left = np.maximum(left - pattern * use[ended], 0)
         open_[ended] = False
-    return columns, use
+        order.append(ended)
+    inverse = np.eye(len(sizes))
+    for column in reversed(order):
+        exchange(inverse, times(inverse, columns[:, column]), column)
+    return columns, inverse, use
 
 
 def fractional_patterns(
@@ -193,32 +217,29 @@ def fractional_patterns(
     m = len(sizes)
     # A tiny change of the demand keeps the simplex method from cycling.
     right = demand * (1 + 1e-7 * np.random.default_rng(0).random(m))
-    columns, use = first_patterns(sizes, right, capacity)
-    inverse = np.linalg.inv(columns)
+    columns, inverse, use = first_patterns(sizes, right, capacity)
     center = sizes / capacity
-    bound = right @ center
+    bound = times(right, center)
     while use.sum() > (1 + gap) * bound:
         prices = inverse.sum(axis=0)
         for weight in (0.1, 0.5, 1.0):
             near = np.maximum((1 - weight) * center + weight * prices, 0)
             worth, pattern = best_filling(sizes, near, capacity)
-            if right @ near / worth > bound:
-                center, bound = near / worth, right @ near / worth
+            if times(right, near) / worth > bound:
+                center, bound = near / worth, times(right, near) / worth
             pattern[near <= 0] = 0
-            if prices @ pattern > 1 + 1e-9:
+            if times(prices, pattern) > 1 + 1e-9:
                 break
         else:
             break
-        change = inverse @ pattern
+        change = times(inverse, pattern)
         ratio = np.where(change > 1e-9, use / np.where(change > 1e-9, change, 1), np.inf)
         out = int(ratio.argmin())
         columns[:, out] = pattern
-        pivot = inverse[out] / change[out]
-        inverse -= np.outer(change, pivot)
-        inverse[out] = pivot
+        exchange(inverse, change, out)
         use = np.maximum(use - change * ratio[out], 0)
         use[out] = ratio[out]
-    return columns, np.maximum(inverse @ demand, 0)
+    return columns, np.maximum(times(inverse, demand), 0)
 
 
 def plan_patterns(histogram: dict[int, int], capacity: int) -> list[Pattern]:
@@ -229,9 +250,9 @@ def plan_patterns(histogram: dict[int, int], capacity: int) -> list[Pattern]:
     left = np.array([histogram[s] for s in sizes])
     patterns = []
     columns, use = fractional_patterns(sizes, left.astype(float), capacity)
-    for column, times in zip(columns.T.astype(int), use, strict=True):
+    for column, often in zip(columns.T.astype(int), use, strict=True):
         fits = min((left[i] // column[i] for i in np.flatnonzero(column)), default=0)
-        copies = int(min(np.floor(times + 1e-6), fits))
+        copies = int(min(np.floor(often + 1e-6), fits))
         if copies:
             left = left - copies * column
             patterns.append(Pattern(copies, {int(sizes[i]): int(column[i]) for i in np.flatnonzero(column)}))

@@ -36,12 +36,13 @@ COMMON_WORDS = (
     "best blog buy cheap club daily deals farm forum free game games hot info live mobile new news now official "
     "online offer pharmacy play shop site store the top video web win world"
 ).split()
-#: Pages that a listed word counts for in the word counts and examples.
+#: Pages that a listed word counts for when names are split.
 LISTED_WEIGHT = 20
+#: Log-odds that a listed word starts with; the examples then add to them.
+LISTED_ODDS = 3.0
+#: Log-odds above which an address is blocked; unwanted ones are the rarer.
+BLOCKED_ABOVE = 2.0
 LONGEST_WORD = 20
-#: Added to every word's count in either class. Both classes are held equally
-#: likely beforehand, since the share of listed words says little about that.
-SMOOTHING = 0.1
 
 RULES = [
     ("block", "net/"),
@@ -139,18 +140,16 @@ def address_scores(addresses: DataFrame) -> DataFrame:
     tokens = stored(named.join(words, "name").select("address", F.explode("words").alias("word")), "address-words")
     blocked = F.col("word").isin(BLOCKED_WORDS)
     labelled = tokens.groupBy("address").agg(F.max(blocked).alias("blocked"))
-    listed = spark.createDataFrame([(w, LISTED_WEIGHT, 0) for w in BLOCKED_WORDS], "word string, b long, a long")
     counts = (
         tokens.join(labelled, "address")
         .groupBy("word")
         .agg(F.count_if("blocked").alias("b"), F.count_if(~F.col("blocked")).alias("a"))
-        .union(listed)
-        .groupBy("word")
-        .agg(F.sum("b").alias("b"), F.sum("a").alias("a"))
     )
-    n = counts.agg(F.sum("b").alias("b"), F.sum("a").alias("a"), F.count("*").alias("v")).first()
-    chance = lambda seen, all_seen: F.log((F.col(seen) + SMOOTHING) / (all_seen + SMOOTHING * n["v"]))
-    odds = counts.select("word", (chance("b", n["b"]) - chance("a", n["a"])).alias("odds"))
+    n = counts.agg(F.coalesce(F.sum("b"), F.lit(0)).alias("b"), F.coalesce(F.sum("a"), F.lit(0)).alias("a")).first()
+    # Both classes are held equally likely and smoothed by the same share, one
+    # word of the smaller class, so their sizes alone say nothing.
+    share = lambda seen: F.col(seen) / max(n[seen], 1) + 1 / (min(n) + 1)
+    odds = counts.select("word", (F.log(share("b") / share("a")) + F.when(blocked, LISTED_ODDS).otherwise(0)).alias("odds"))
     return tokens.join(odds, "word").groupBy("address").agg(F.sum("odds").alias("score"))
 
 
@@ -167,7 +166,7 @@ def judge_urls(pages: DataFrame, url: str = "url", rules: list[tuple[str, str]]
         .withColumns({"_rule": longest_rule(F.col("host"), F.col("path"), rules), "_address": names})
     )
     scores = address_scores(judged.select(F.col("_address").alias("address")).distinct())
-    verdict = F.when(F.col("score") > 0, "block").otherwise("allow")
+    verdict = F.when(F.col("score") > BLOCKED_ABOVE, "block").otherwise("allow")
     return (
         judged.join(scores.withColumnRenamed("address", "_address"), "_address", "left")
         .withColumns({"rule": F.col("_rule.rule"), "verdict": F.coalesce("_rule.verdict", verdict)})
