@@ -7,11 +7,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from dimforge.plans import (
+    current,
     enrichment,
     evolution,
+    history,
     incremental,
     keys,
     loads,
+    maintenance,
     profiling,
     quality,
 )
@@ -25,7 +28,9 @@ JOBS: dict[str, Job] = {
         loads.country_dimension_load, loads.customer_dimension_load,
         loads.channel_dimension_load, loads.dimension_load_all, loads.customer_load_rerun,
         loads.customer_load_with_quarantine, loads.quarantine_summary,
-        incremental.incremental_customer_load,
+        incremental.incremental_customer_load, current.country_resolved_load,
+        current.customer_current_load, current.customer_region_rollup,
+        history.customer_history, maintenance.country_maintenance_run,
         quality.rule_not_null, quality.rule_max_length, quality.rule_type_conversion,
         quality.rule_primary_key, quality.rule_foreign_key, quality.rule_gender,
         quality.rule_gender_case_insensitive, quality.rule_marital_status_v1,

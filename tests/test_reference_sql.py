@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from dimforge.plans import enrichment, evolution, incremental, keys, loads, profiling, quality
+from dimforge.plans import current, enrichment, evolution, history, incremental, keys, loads, profiling, quality
 from dimforge.streaming import countries, customers
 from helpers import duck, same_rows
 
@@ -64,6 +64,10 @@ CASES = [
     (loads.quarantine_summary, loads.QUARANTINE_SUMMARY_SQL),
     (keys.country_delete_apply, keys.COUNTRY_DELETE_APPLY_SQL),
     (profiling.channel_total_profile, profiling.CHANNEL_TOTAL_PROFILE_SQL),
+    (current.country_resolved_load, current.COUNTRY_RESOLVED_LOAD_SQL),
+    (current.customer_current_load, current.CUSTOMER_CURRENT_LOAD_SQL),
+    (current.customer_region_rollup, current.CUSTOMER_REGION_ROLLUP_SQL),
+    (history.customer_history, history.CUSTOMER_HISTORY_SQL),
 ]
 
 
