@@ -90,3 +90,21 @@ def test_rows_may_come_in_another_order_at_every_read(table, prose):
     assert len(kept) == 30 and set(range(1, 30)) < kept
     assert {r["doc_id"] for r in repeated_passages.find_repeated_passages(docs).collect()} == {0, 30}
     assert {r["doc_id"] for r in repeated_bytes.remove_repeats(docs).where("octet_length(_kept) < _size").collect()} == {0, 30}
+
+
+def test_edited_passages_are_found_nearly_always(table, prose):
+    """Passages of 50 to 120 words, some with changed, added or lost words, between other text."""
+    rnd, texts, wanted = random.Random(8), [], []
+    for seed in range(60):
+        words = prose(1000 + seed, rnd.randint(50, 120)).split()
+        for copy in range(rnd.randint(2, 3)):
+            own = words.copy()
+            for _ in range(rnd.randint(0, len(words) // 50) if copy else 0):
+                at = rnd.randrange(5, len(own) - 5)
+                own[at : at + 1] = rnd.choice(([], ["changed"], ["two", "added"]))
+            texts.append(f"{prose(3000 + len(texts), rnd.randint(0, 90))} {' '.join(own)} {prose(6000 + len(texts), rnd.randint(0, 90))}")
+            wanted.append(len(texts) - 1)
+    texts += [prose(9000 + i, 200) for i in range(60)]
+    docs = table(list(enumerate(texts)), "doc_id int, text string")
+    found = {r["doc_id"] for r in repeated_passages.find_repeated_passages(docs).collect()}
+    assert found <= set(wanted) and len(found) >= 0.95 * len(wanted)
