@@ -2,9 +2,9 @@
 
 The page is streamed through the standard library's parser. Every block of
 text becomes one line with its ratio of text to tags. The ratios are smoothed
-with a Gaussian window, and lines above a threshold mark the regions that hold
-content. An ``article`` or ``main`` element is one region and is kept whole;
-elsewhere each line stands for itself. Elements that are boilerplate by name,
+with a Gaussian window, and lines above a threshold stand for content. The
+innermost container that holds nearly all of their text is the content region;
+it is kept whole, short lines included. Elements that are boilerplate by name,
 role, class or id never count.
 
 Defined results: a null or empty page, or one without text, gives an empty
@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
 
@@ -31,6 +32,10 @@ BLOCKS = frozenset(
 )
 SPACED = frozenset("br img td th".split())
 CONTENT = frozenset("article main".split())
+#: Elements that can hold a page's content or a part of it.
+CONTAINERS = CONTENT | frozenset("blockquote body div section table td".split())
+#: Share of the dense text that the chosen container must hold.
+SHARE = 0.8
 LEFT_OUT = frozenset(
     "aside audio button canvas datalist dialog footer form iframe input label math menu nav noscript object option "
     "script select style svg template textarea title video".split()
@@ -45,15 +50,26 @@ NAMES = re.compile(
 )
 
 
+# Whole words in the class of an article that is not the page's own.
+NOT_CONTENT = re.compile(r"(?:^|\s)(?:ad|advert|comment|promo|related|reply|sponsored|teaser)(?:$|\s)", re.IGNORECASE)
+
+
 class Lines(HTMLParser):
-    """Collects a page's blocks as (text length without links, tags, region, text)."""
+    """Collects a page's blocks as (text length without links, tags, container, text).
+
+    Containers are numbered as they open; 0 is the page. ``parents`` holds the
+    container around each.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.lines: list[tuple[int, int, int, str]] = []
         self.parts: list[str] = []
         self.tags = self.linked = self.in_link = 0
-        self.inside = self.region = 0
+        self.inside = 0
+        self.parents = [0]
+        self.containers: list[tuple[str, int]] = [("", 0)]
+        self.open: Counter[str] = Counter()
         self.skipped, self.depth = "", 0
 
     def handle_starttag(self, tag, attrs):
@@ -77,15 +93,18 @@ class Lines(HTMLParser):
             return
         self.tags += 1
         self.in_link += tag == "a"
-        if tag in CONTENT:
-            self.inside += 1
-            if self.inside == 1:
-                self.region += 1
+        self.inside += tag in CONTENT
+        if tag in CONTAINERS:
+            self.parents.append(self.containers[-1][1])
+            self.containers.append((tag, len(self.parents) - 1))
+            self.open[tag] += 1
 
     def is_boilerplate(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         if tag in LEFT_OUT or (tag == "header" and not self.inside):
             return True
-        if tag in CONTENT or tag in ("html", "body"):
+        if tag in CONTENT:
+            return any(name == "class" and value and NOT_CONTENT.search(value) for name, value in attrs)
+        if tag in ("html", "body"):
             return False
         for name, value in attrs:
             if name == "hidden" or (name == "aria-hidden" and value == "true"):
@@ -109,6 +128,12 @@ class Lines(HTMLParser):
             self.in_link = max(0, self.in_link - 1)
         if tag in CONTENT:
             self.inside = max(0, self.inside - 1)
+        # Elements left open end with the one around them.
+        while self.open[tag]:
+            ended, _ = self.containers.pop()
+            self.open[ended] -= 1
+            if ended == tag:
+                break
 
     def handle_data(self, data):
         if not self.skipped:
@@ -120,8 +145,7 @@ class Lines(HTMLParser):
         if self.parts:
             text = " ".join("".join(self.parts).split())
             if text:
-                region = self.region if self.inside else 0
-                self.lines.append((max(0, len(text) - self.linked), self.tags, region, text))
+                self.lines.append((max(0, len(text) - self.linked), self.tags, self.containers[-1][1], text))
             self.parts = []
         self.tags = self.linked = self.in_link = 0
 
@@ -139,7 +163,11 @@ def smoothed(values: list[float], width: float = 1.0) -> list[float]:
 
 
 def main_text(html: str | None) -> str:
-    """The text of a page's content regions, blocks parted by an empty line."""
+    """The text of a page's content region, blocks parted by an empty line.
+
+    Lines with much text per tag, smoothed, stand for content. The region is
+    the innermost container that holds nearly all of them, and is kept whole.
+    """
     if not html:
         return ""
     page = Lines()
@@ -151,13 +179,17 @@ def main_text(html: str | None) -> str:
     ratios = smoothed([length / max(1, tags) for length, tags, _, _ in page.lines])
     mean = sum(ratios) / len(ratios)
     threshold = 0.5 * math.sqrt(sum((r - mean) ** 2 for r in ratios) / len(ratios))
-    above = [r >= threshold for r in ratios]
-    regions = {region for (_, _, region, _), high in zip(page.lines, above, strict=True) if region and high}
-    return "\n\n".join(
-        text
-        for (_, _, region, text), high in zip(page.lines, above, strict=True)
-        if region in regions or (high and not regions)
-    )
+    dense = [0] * len(page.parents)
+    for (length, _, container, _), ratio in zip(page.lines, ratios, strict=True):
+        dense[container] += length * (ratio >= threshold)
+    inner = range(len(dense) - 1, 0, -1)
+    for container in inner:
+        dense[page.parents[container]] += dense[container]
+    content = next((c for c in inner if dense[c] >= SHARE * dense[0] > 0), 0)
+    within = [False] * len(dense)
+    for container, around in enumerate(page.parents):
+        within[container] = container == content or within[around]
+    return "\n\n".join(text for _, _, container, text in page.lines if within[container])
 
 
 def extracted(html: Column) -> Column:

@@ -55,6 +55,34 @@ def test_main_text(html, text):
     assert html_text.main_text(html) == text
 
 
+SENTENCE = "A long sentence of the story, with more than a few words in it, so that it counts as text. "
+
+
+@pytest.mark.parametrize("element", ["div", "section", "article", "td"])
+def test_short_lines_of_a_region_stay_and_others_go(element):
+    """A page with and without an element that names its content."""
+    story = ["Title", SENTENCE * 3, "One", "Two", "Three", SENTENCE * 2, "A", "B", "C", "D", "E"]
+    inner = f"<h1>{story[0]}</h1><p>{story[1]}<ul><li>One<li>Two<li>Three</ul><p>{story[5]}<ol>" + "".join(f"<li>{x}" for x in story[6:]) + "</ol>"
+    page = (
+        f"<body><div><a href=/>Home</a> <a href=/a>About</a></div><{element}>{inner}</{element}>"
+        f"<article class='comment'><p>{SENTENCE}</article><div class=comments><p>{SENTENCE * 9}</div><div>All rights</div></body>"
+    )
+    assert html_text.main_text(page) == "\n\n".join(" ".join(x.split()) for x in story)
+
+
+def test_deeply_nested_and_broken_pages():
+    assert html_text.main_text("<div>a" * 50_000).count("a") >= 1
+    assert html_text.main_text("</div></p><td>x</table></td><p>y") == "x\n\ny"
+
+
+def test_page_report_reads_odd_rows(spark, table, tmp_path):
+    pages = table([(1, "u", "<p>é &amp; ü"), (2, None, None), (3, "u", "")], "page_id int, url string, html string", "pages")
+    rows = {r["page_id"]: (r["text"], r["n_chars"]) for r in html_text.page_texts(spark, str(tmp_path)).collect()}
+    assert rows == {1: ("é & ü", 5), 2: ("", 0), 3: ("", 0)}
+    pages.limit(0).write.parquet(f"{tmp_path}/none/pages.parquet")
+    assert html_text.page_texts(spark, f"{tmp_path}/none").count() == 0
+
+
 def test_line_quality_tells_junk_from_prose(table, prose):
     good = [prose(i, 60) + ".\n" + prose(i + 500, 40) for i in range(60)]
     bad = ["%%% ".join(prose(i, 60).split()) + "\n" + "same words " * 20 for i in range(1000, 1060)]
