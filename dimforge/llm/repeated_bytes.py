@@ -201,15 +201,19 @@ def covered(starts: list[dict], size: int, threshold: int) -> np.ndarray:
     return np.cumsum(edges[:-1]) > 0
 
 
-def remove_repeats(docs: DataFrame, text: str = "text", threshold: int = THRESHOLD) -> DataFrame:
+def remove_repeats(docs: DataFrame, text: str = "text", threshold: int = THRESHOLD, key: str | None = None) -> DataFrame:
     """Add ``_size``, ``_kept`` (the remaining bytes) and ``_spans`` (removed ranges).
 
-    The numbered rows are written once, as another read could number them
-    otherwise.
+    ``key`` names a whole-number column that is never null and holds no value
+    twice. Without one, rows are numbered and written once, as another read
+    could number them otherwise; that costs a copy of the texts.
     """
-    numbered = stored(docs.select(F.monotonically_increasing_id().alias("_row"), *docs.columns), "numbered-documents")
-    numbered = numbered.withColumn("_data", F.col(text).cast("binary"))
-    ranked = stored(rank_anchors(numbered, threshold), "anchors")
+    if key:
+        numbered = docs.withColumn("_row", F.col(key).cast("long"))
+    else:
+        numbered = stored(docs.select(F.monotonically_increasing_id().alias("_row"), *docs.columns), "numbered-documents")
+    texts = numbered.select("_row", F.col(text).cast("binary").alias("_data"))
+    ranked = stored(rank_anchors(texts, threshold), "anchors")
     first = F.min(F.struct("_row", F.element_at("starts", 1).alias("start"))).alias("first")
     kinds = stored(
         ranked.groupBy("anchor", "around", "length").agg(F.sum(F.size("starts")).alias("n"), first)
@@ -223,8 +227,8 @@ def remove_repeats(docs: DataFrame, text: str = "text", threshold: int = THRESHO
     wanted = kinds.join(several.where("kinds > 1 and open > 0"), "anchor").select(
         "anchor", "around", "n", "length", "kinds", "first._row", "first.start"
     )
-    together = surroundings(numbered, wanted.where(F.col("kinds") <= TOGETHER), threshold)
-    apart = surroundings(numbered, wanted.where(F.col("kinds") > TOGETHER), threshold)
+    together = surroundings(texts, wanted.where(F.col("kinds") <= TOGETHER), threshold)
+    apart = surroundings(texts, wanted.where(F.col("kinds") > TOGETHER), threshold)
     repeated = whole.union(compare_together(together, threshold))
     if wanted.where(F.col("kinds") > TOGETHER).take(1):
         repeated = repeated.union(compare_apart(apart, threshold))
@@ -235,13 +239,13 @@ def remove_repeats(docs: DataFrame, text: str = "text", threshold: int = THRESHO
         .agg(F.collect_list(F.struct("starts", "runs")).alias("_repeats"))
     )
     joined = numbered.join(per_row, "_row", "left").drop("_row")
-    carried = joined.columns[:-2]
+    carried = joined.columns[:-1]
     schema = ", ".join(f"`{n}` {k}" for n, k in joined.select(carried).dtypes)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes, kept, spans = [], [], []
-            for data, repeats in zip(batch.column(len(carried)), batch.column(len(carried) + 1), strict=True):
+            for data, repeats in zip(batch.column(carried.index(text)).cast(pa.binary()), batch.column(len(carried)), strict=True):
                 data, repeats = data.as_py() or b"", repeats.as_py()
                 sizes.append(len(data))
                 gone = covered(repeats, len(data), threshold) if repeats else np.zeros(len(data), bool)
@@ -258,7 +262,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", threshold: int = THRESHO
 def repeat_removal(spark: SparkSession, folder: str) -> DataFrame:
     """What every document loses to repeated strings, with a digest of the rest."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    found = remove_repeats(docs)
+    found = remove_repeats(docs, key="doc_id")
     return found.select(
         "doc_id",
         F.col("_size").alias("n_bytes"),
