@@ -7,10 +7,14 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from dimforge.plans import (
+    changes,
     current,
+    dependencies,
+    drift,
     enrichment,
     evolution,
     history,
+    identity,
     incremental,
     keys,
     loads,
@@ -31,6 +35,8 @@ JOBS: dict[str, Job] = {
         incremental.incremental_customer_load, current.country_resolved_load,
         current.customer_current_load, current.customer_region_rollup,
         history.customer_history, maintenance.country_maintenance_run,
+        changes.customer_change_feed, identity.customer_identity_resolution,
+        drift.batch_value_drift, dependencies.place_dependency_discovery,
         quality.rule_not_null, quality.rule_max_length, quality.rule_type_conversion,
         quality.rule_primary_key, quality.rule_foreign_key, quality.rule_gender,
         quality.rule_gender_case_insensitive, quality.rule_marital_status_v1,

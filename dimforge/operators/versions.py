@@ -16,6 +16,27 @@ def row_hash(columns: Sequence[str]) -> Column:
     return F.xxhash64(*[part for c in columns for part in (F.col(c), F.col(c).isNull())])
 
 
+def newest_row_columns(columns: Sequence[str], time: str | None, name: str) -> tuple[Column, Column]:
+    """Aggregates that find a group's newest row, read with :func:`newest_row`.
+
+    Both are greatest values, so partial results combine by taking the greatest
+    again. The first holds the newest row with the greatest hash; the bitwise
+    complement turns the order around, so the second has the smallest hash.
+    """
+    when = [F.col(time)] if time else []
+    hashed = row_hash(columns)
+    return (
+        F.max(F.struct(*when, hashed.alias("hash"), *columns)).alias(f"{name}_last"),
+        F.max(F.struct(*when, F.bitwise_not(hashed).alias("not"))).alias(f"{name}_first"),
+    )
+
+
+def newest_row(name: str, columns: Sequence[str]) -> tuple[dict[str, Column], Column]:
+    """Columns of the newest row found, and whether newest rows differ."""
+    last, first = F.col(f"{name}_last"), F.col(f"{name}_first")
+    return {c: last[c] for c in columns}, last["hash"] != F.bitwise_not(first["not"])
+
+
 def newest_rows(df: DataFrame, keys: Sequence[str], columns: Sequence[str], time: str | None = None) -> DataFrame:
     """One row per ``keys``: the ``columns`` of its newest rows, and ``ambiguous``.
 
@@ -24,15 +45,9 @@ def newest_rows(df: DataFrame, keys: Sequence[str], columns: Sequence[str], time
     told apart by their 64-bit hashes. Each task first reduces its own rows, so
     a key on very many rows moves one row per task.
     """
-    when = [F.col(time)] if time else []
-    # The bitwise complement turns the order around: its greatest value
-    # belongs to the smallest hash.
-    return (
-        df.withColumn("__hash", row_hash(columns))
-        .groupBy(*keys)
-        .agg(F.max(F.struct(*when, "__hash", *columns)).alias("__last"), F.max(F.struct(*when, F.bitwise_not("__hash").alias("__not"))).alias("__first"))
-        .select(*keys, *[F.col(f"__last.{c}").alias(c) for c in columns], (F.col("__last.__hash") != F.bitwise_not("__first.__not")).alias("ambiguous"))
-    )
+    found, ambiguous = newest_row("__row", columns)
+    grouped = df.groupBy(*keys).agg(*newest_row_columns(columns, time, "__row"))
+    return grouped.select(*keys, *[value.alias(c) for c, value in found.items()], ambiguous.alias("ambiguous"))
 
 
 def with_neighbour(df: DataFrame, key: str, order: str, columns: Sequence[str], name: str, following: bool = False) -> DataFrame:

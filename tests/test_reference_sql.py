@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from dimforge.plans import current, enrichment, evolution, history, incremental, keys, loads, profiling, quality
+from dimforge.plans import current, drift, enrichment, evolution, history, identity, incremental, keys, loads, profiling, quality
 from dimforge.streaming import countries, customers
 from helpers import duck, same_rows
 
@@ -68,6 +68,8 @@ CASES = [
     (current.customer_current_load, current.CUSTOMER_CURRENT_LOAD_SQL),
     (current.customer_region_rollup, current.CUSTOMER_REGION_ROLLUP_SQL),
     (history.customer_history, history.CUSTOMER_HISTORY_SQL),
+    (identity.customer_identity_resolution, identity.CUSTOMER_IDENTITY_RESOLUTION_SQL),
+    (drift.batch_value_drift, drift.BATCH_VALUE_DRIFT_SQL),
 ]
 
 
