@@ -44,30 +44,6 @@ def stored_alone(spark: SparkSession, make: Callable[[], DataFrame], purpose: st
     return result
 
 
-def in_blocks(rows: DataFrame, group: str, member: str, block: int) -> DataFrame:
-    """Deal every group's rows into blocks ``a`` and ``b`` that are compared together.
-
-    Each pair of which at least one row is ``open`` meets in some block; pairs
-    without an open row need not. Groups of up to ``block`` rows stay whole.
-    """
-    count = F.count("*")
-    parts = lambda n: F.ceil(n / block).cast("int")
-    sizes = rows.groupBy(group).agg(
-        F.when(count <= block, 1).otherwise(parts(F.count_if("open"))).alias("_open"),
-        F.when(count <= block, 0).otherwise(parts(F.count_if(~F.col("open")))).alias("_rest"),
-    )
-    draw = F.xxhash64(group, member)
-    own = F.when(F.col("open") | (F.col("_rest") == 0), F.pmod(draw, "_open")).otherwise(F.col("_open") + F.pmod(draw, F.greatest("_rest", F.lit(1))))
-    met = F.when(F.col("open"), F.col("_open") + F.col("_rest")).otherwise(F.col("_open"))
-    return (
-        rows.join(sizes.where("_open > 0"), group)
-        .withColumn("_own", own.cast("int"))
-        .withColumn("_other", F.explode(F.sequence(F.lit(0), met - 1)))
-        .withColumns({"a": F.least("_own", "_other"), "b": F.greatest("_own", "_other")})
-        .drop("_open", "_rest", "_own", "_other")
-    )
-
-
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once per row and use the result in ``body``."""
     return F.transform(F.array(value), body)[0]

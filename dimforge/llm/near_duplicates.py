@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dimforge.llm.common import WordHashes, mix, normalised_words, read_table, shingle_hashes, stored, stored_alone
+from dimforge.operators.components import connected
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -56,8 +57,13 @@ def chosen_paths(shingles: np.ndarray, runs: int, similarity: float = SIMILARITY
     most = np.uint64(min(2**64 - 1, int(2**64 / (similarity * len(shingles)))))
     nodes, levels = mix(np.arange(1, runs + 1, dtype=np.uint64)), []
     for _ in range(DEPTH):
-        draws = (shingles[None, :] ^ nodes[:, None]) * (mix(nodes)[:, None] | np.uint64(1))
-        parent, chosen = np.nonzero((draws ^ (draws >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15) <= most)
+        picks = []
+        # Very long texts are drawn from part by part, to bound the memory.
+        for start in range(0, len(shingles), 50_000):
+            draws = (shingles[None, start : start + 50_000] ^ nodes[:, None]) * (mix(nodes)[:, None] | np.uint64(1))
+            picks.append(np.nonzero((draws ^ (draws >> np.uint64(32))) * np.uint64(0x9E3779B97F4A7C15) <= most))
+            picks[-1][1][:] += start
+        parent, chosen = (np.concatenate(p) for p in zip(*picks, strict=True))
         children = mix(nodes[parent] * np.uint64(3) + shingles[chosen])
         levels.append(list(zip(nodes[parent].view(np.int64).tolist(), children.view(np.int64).tolist(), strict=True)))
         nodes = children
@@ -90,9 +96,7 @@ def sketch_texts(docs: DataFrame, key: str, text: str, recall: float) -> DataFra
                 kept = short[short < 2 ** (32 - rate)]
                 samples.append(kept.tobytes())
                 rates.append(rate)
-                tokens = shingles[(shingles >> np.uint64(32)) < 2 ** (32 - rate)]
-                found = chosen_paths(tokens, runs) if len(tokens) else [[]] * DEPTH
-                for column, level in zip(paths, found, strict=True):
+                for column, level in zip(paths, chosen_paths(shingles, runs), strict=True):
                     column.append([{"parent": a, "path": b} for a, b in level])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(sets, pa.int64()), pa.array(samples, pa.binary()),
@@ -171,20 +175,17 @@ def forest(similar: np.ndarray) -> list[tuple[int, int]]:
 def bucket_links(members: DataFrame, sketches: DataFrame) -> DataFrame:
     """Links that connect what is similar within buckets, as ``u`` and ``v``.
 
-    The few buckets that stay large hold texts that are alike throughout.
-    They are compared in parts, and the bucket's first texts by hash take
-    part in each.
+    Buckets that stay large are dealt into blocks, and every two blocks are
+    compared, so each pair of a bucket meets.
     """
-    parts = F.ceil(F.col("size") / BLOCK).cast("int")
-    draw = F.xxhash64("path", "_set")
-    pivot = (F.col("size") > BLOCK) & (F.pmod(draw, F.col("size")) < 32)
-    spread = F.when(pivot, F.sequence(F.lit(0), parts - 1)).otherwise(F.array(F.pmod(F.xxhash64(draw), parts).cast("int")))
+    blocks = F.ceil(F.col("size") / BLOCK).cast("int")
+    own = F.pmod(F.xxhash64("path", "_set"), blocks).cast("int")
     first = sketches.where("_set is not null").groupBy("_set").agg(F.min("_row").alias("_row"))
     rows = (
         members.join(first, "_set")
         .join(sketches.select("_row", "sample", "rate"), "_row")
-        .select("path", F.explode(spread).alias("part"), "_set", "sample", "rate")
-        .groupBy("path", "part")
+        .select("path", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"), "_set", "sample", "rate")
+        .groupBy("path", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"))
         .agg(F.collect_list(F.struct("_set", "sample", "rate")).alias("members"))
         .select("members")
     )
@@ -202,33 +203,6 @@ def bucket_links(members: DataFrame, sketches: DataFrame) -> DataFrame:
     return rows.mapInArrow(compare, "u long, v long")
 
 
-def connected(links: DataFrame) -> DataFrame:
-    """The smallest member ``root`` of the part that each ``node`` belongs to.
-
-    Alternates between joining a node's larger and its smaller neighbours to
-    the least of them until nothing changes; each round is written, so no
-    lineage builds up.
-    """
-    pairs = lambda u, v: (F.greatest(u, v).alias("u"), F.least(u, v).alias("v"))
-    edges = stored(links.where("u != v").select(*pairs("u", "v")).distinct(), "links")
-    state = lambda e: e.agg(F.count("*"), F.sum(F.xxhash64("u", "v") % 2**40)).first()
-    now = state(edges)
-    while True:
-        both = edges.union(edges.select("v", "u"))
-        least = both.groupBy("u").agg(F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
-        edges = both.join(least, "u").where("v > u").select(F.col("v").alias("u"), F.col("m").alias("v")).distinct()
-        least = edges.groupBy("u").agg(F.min("v").alias("m"))
-        joined = edges.join(least, "u")
-        edges = stored(
-            joined.where("v != m").select(F.col("v").alias("u"), F.col("m").alias("v")).union(least.select("u", "m")).distinct(),
-            "links",
-        )
-        before, now = now, state(edges)
-        if before == now:
-            roots = edges.select(F.col("u").alias("node"), F.col("v").alias("root"))
-            return roots.union(roots.select("root", "root").distinct())
-
-
 def count_links(groups: DataFrame, sketches: DataFrame) -> DataFrame:
     """Documents that each set of a group is linked to.
 

@@ -5,12 +5,17 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from dimforge.llm import near_duplicates, repeated_bytes, repeated_passages
 
 
-def test_groups_and_links_equal_all_pairs(table, prose):
+@pytest.mark.parametrize(("bucket", "block"), [(64, 1000), (2, 5)])
+def test_groups_and_links_equal_all_pairs(table, prose, monkeypatch, bucket, block):
+    """Also with buckets and blocks so small that groups are split and dealt."""
+    monkeypatch.setattr(near_duplicates, "BUCKET", bucket)
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
     rnd, texts = random.Random(2), [None, "", "...", "two words", "two words"]
     for seed in range(12):
         words = prose(seed, 120).split()
@@ -33,6 +38,17 @@ def test_groups_and_links_equal_all_pairs(table, prose):
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_long_texts_link_across_the_sample_size(table, prose):
+    """Pairs of which one text has fewer and one more shingles than are compared."""
+    texts = []
+    for seed in range(25):
+        words = prose(seed, near_duplicates.SAMPLE + 60).split()
+        texts += [" ".join(words[:-70]), " ".join(words)]
+    docs = table(list(enumerate(texts)), "doc_id int, text string")
+    groups = {r["doc_id"]: r["_group"] for r in near_duplicates.near_duplicates(docs).collect()}
+    assert sum(groups[i] == groups[i + 1] for i in range(0, 50, 2)) >= 24 and len(set(groups.values())) <= 26
+
+
 def test_repeated_strings_equal_plain_count(table, monkeypatch):
     rnd = random.Random(3)
     parts = ["".join(rnd.choice("ab") for _ in range(60)) for _ in range(6)]
