@@ -4,14 +4,14 @@ Two texts are linked if the Jaccard similarity of their five-word shingles is
 at least 0.8. Each run samples a few shingles of every text; texts that
 sampled the same one share a bucket. Buckets too large to compare are split
 again by further shared samples, and runs repeat until a pair at the threshold
-meets with the target recall. Texts in a bucket are compared; what is linked
-forms groups, and every pair inside a group is then compared once to count its
-links.
+meets with the target recall. Texts in a bucket are compared; what may be
+linked forms groups, and every pair inside a group is then compared once on all
+its shingles, which decides and counts the links.
 
 Texts with the same shingles are one text to all of this, so copies cost
-nothing. Texts of more than ``SAMPLE`` shingles are compared on a fixed random
-half to whole ``SAMPLE`` of them (standard error of the similarity about 0.015);
-shorter ones exactly.
+nothing. In buckets, texts of more than ``SAMPLE`` shingles are compared on a
+fixed random half to whole ``SAMPLE`` of them. That only rules out pairs which are
+clearly different (see ``DOUBT``); it never decides a link.
 
 Defined results: null and empty texts, and those without words, link to
 nothing; a text of fewer than five words is one shingle; repeated rows are
@@ -34,11 +34,16 @@ from dimforge.operators.components import connected
 SHINGLE = 5
 SIMILARITY = 0.8
 SAMPLE = 1024
+#: How far below the threshold a sampled similarity may lie before the pair is
+#: ruled out: five standard errors of the smallest sample.
+DOUBT = 0.085
 DEPTH = 3
 #: Texts that a bucket may hold before it is split again.
 BUCKET = 64
 #: Texts that one task compares with one another.
 BLOCK = 1000
+#: Bytes of shingles, four each, of the texts of a block.
+BLOCK_BYTES = 2**23
 
 
 def runs_for(recall: float, similarity: float = SIMILARITY, depth: int = DEPTH) -> int:
@@ -71,7 +76,10 @@ def chosen_paths(shingles: np.ndarray, runs: int, similarity: float = SIMILARITY
 
 
 def sketch_texts(docs: DataFrame, key: str, text: str, recall: float) -> DataFrame:
-    """Shingle-set id, sampled shingles and buckets of every document."""
+    """Shingle-set id, shingles and buckets of every document.
+
+    ``sample`` holds the smallest shingles and ``rest`` those after them.
+    """
     runs = runs_for(recall)
     links = "array<struct<parent:bigint,path:bigint>>"
     numbered = docs.select(F.monotonically_increasing_id().alias("_row"), F.col(key).alias("_key"), F.col(text).alias("_text"))
@@ -82,29 +90,30 @@ def sketch_texts(docs: DataFrame, key: str, text: str, recall: float) -> DataFra
         hashes = WordHashes()
         pairs = pa.list_(pa.struct([("parent", pa.int64()), ("path", pa.int64())]))
         for batch in batches:
-            sets, samples, rates, paths = [], [], [], [[] for _ in range(DEPTH)]
+            sets, samples, rests, rates, paths = [], [], [], [], [[] for _ in range(DEPTH)]
             for content in batch.column(2).cast(pa.binary()):
                 shingles = np.unique(shingle_hashes(hashes.of(normalised_words(content.as_py())), SHINGLE))
                 if not len(shingles):
-                    for column in (sets, samples, rates, *paths):
+                    for column in (sets, samples, rests, rates, *paths):
                         column.append(None)
                     continue
                 total = mix(shingles).sum() + np.uint64(len(shingles))
                 sets.append(int(mix(np.array([total], np.uint64)).view(np.int64)[0]))
                 rate = max(0, math.ceil(math.log2(len(shingles) / SAMPLE)))
                 short = np.unique((shingles >> np.uint64(32)).astype(np.uint32))
-                kept = short[short < 2 ** (32 - rate)]
-                samples.append(kept.tobytes())
+                kept = np.searchsorted(short, 2 ** (32 - rate)) if rate else len(short)
+                samples.append(short[:kept].tobytes())
+                rests.append(short[kept:].tobytes())
                 rates.append(rate)
                 for column, level in zip(paths, chosen_paths(shingles, runs), strict=True):
                     column.append([{"parent": a, "path": b} for a, b in level])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), batch.column(1), pa.array(sets, pa.int64()), pa.array(samples, pa.binary()),
-                 pa.array(rates, pa.int32()), *(pa.array(p, pairs) for p in paths)],
-                names=["_row", "_key", "_set", "sample", "rate", *(f"level{i}" for i in range(DEPTH))],
+                 pa.array(rests, pa.binary()), pa.array(rates, pa.int32()), *(pa.array(p, pairs) for p in paths)],
+                names=["_row", "_key", "_set", "sample", "rest", "rate", *(f"level{i}" for i in range(DEPTH))],
             )
 
-    return numbered.mapInArrow(sketch, f"_row long, _key {kind}, _set long, sample binary, rate int, {levels}")
+    return numbered.mapInArrow(sketch, f"_row long, _key {kind}, _set long, sample binary, rest binary, rate int, {levels}")
 
 
 def buckets(sketches: DataFrame) -> DataFrame:
@@ -131,7 +140,11 @@ def buckets(sketches: DataFrame) -> DataFrame:
 
 
 def linked(samples: list[bytes], rates: list[int]) -> np.ndarray:
-    """Which of the given sets are similar enough, as a square of booleans."""
+    """Which of the given sets are similar enough, as a square of booleans.
+
+    A rate above zero marks a sample; pairs with one are given the benefit of
+    the doubt.
+    """
     sets = [np.frombuffer(s, np.uint32) for s in samples]
     n, rate = len(sets), np.array(rates)
     owner = np.repeat(np.arange(n), [len(s) for s in sets])
@@ -154,7 +167,7 @@ def linked(samples: list[bytes], rates: list[int]) -> np.ndarray:
         at = np.array([np.searchsorted(s, 2 ** (32 - r)) if r else len(s) for s in sets])
         sizes = np.where(both == r, at[:, None] + at[None, :], sizes)
     np.fill_diagonal(common, np.diag(sizes) / 2)
-    return common >= SIMILARITY * (sizes - common) - 1e-6
+    return common >= (SIMILARITY - DOUBT * (both > 0)) * (sizes - common) - 1e-6
 
 
 def forest(similar: np.ndarray) -> list[tuple[int, int]]:
@@ -173,7 +186,7 @@ def forest(similar: np.ndarray) -> list[tuple[int, int]]:
 
 
 def bucket_links(members: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Links that connect what is similar within buckets, as ``u`` and ``v``.
+    """Links that connect what may be similar within buckets, as ``u`` and ``v``.
 
     Buckets that stay large are dealt into blocks, and every two blocks are
     compared, so each pair of a bucket meets.
@@ -203,38 +216,47 @@ def bucket_links(members: DataFrame, sketches: DataFrame) -> DataFrame:
     return rows.mapInArrow(compare, "u long, v long")
 
 
-def count_links(groups: DataFrame, sketches: DataFrame) -> DataFrame:
-    """Documents that each set of a group is linked to.
+def compare_groups(groups: DataFrame, sketches: DataFrame) -> DataFrame:
+    """All pairs of every group, compared on all their shingles.
 
-    Groups larger than a block are compared block by block, each pair once.
+    Returns rows of a set, the documents ``n`` that it is linked to, itself
+    included, and ``link``, a set that it is connected to. Groups larger than a
+    block are compared block by block, each pair once, so a set can have
+    several rows.
     """
-    texts = sketches.where("_set is not null").groupBy("_set").agg(F.min("_row").alias("_row"), F.count("*").alias("copies"))
-    blocks = groups.groupBy("root").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("_set"), F.col("blocks")).cast("int")
+    texts = sketches.where("_set is not null").groupBy("_set").agg(
+        F.min("_row").alias("_row"), F.count("*").alias("copies"), F.first(F.octet_length("sample") + F.octet_length("rest")).alias("size")
+    )
+    members = groups.withColumnRenamed("node", "_set").join(texts, "_set")
+    needed = F.greatest(F.count("*") / BLOCK, F.sum("size") / BLOCK_BYTES)
+    blocks = members.groupBy("root").agg(F.ceil(needed).cast("int").alias("blocks"))
     rows = (
-        groups.withColumnRenamed("node", "_set").join(blocks, "root").join(texts, "_set")
-        .join(sketches.select("_row", "sample", "rate"), "_row")
-        .withColumn("own", own)
+        members.join(blocks, "root")
+        .join(sketches.select("_row", F.concat("sample", "rest").alias("shingles")), "_row")
+        .withColumn("own", F.pmod(F.xxhash64("_set"), F.col("blocks")).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .groupBy("root", F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"))
-        .agg(F.collect_list(F.struct("_set", "own", "copies", "sample", "rate")).alias("members"))
+        .agg(F.collect_list(F.struct("_set", "own", "copies", "shingles")).alias("members"))
         .select("a", "b", "members")
     )
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found, numbers = [], []
+            found, numbers, links = [], [], []
             for a, b, group in zip(*batch.columns, strict=True):
-                sets, own, copies, samples, rates = zip(*(m.values() for m in group.as_py()), strict=True)
-                similar = linked(samples, rates)
+                sets, own, copies, shingles = zip(*(m.values() for m in group.as_py()), strict=True)
+                similar = linked(shingles, [0] * len(sets))
                 if a != b:
                     own = np.array(own)
                     similar &= own[:, None] != own[None, :]
+                first = {i: root for i, root in forest(similar)}
                 found += sets
                 numbers += (similar @ np.array(copies)).tolist()
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64()), pa.array(numbers, pa.int64())], names=["_set", "n"])
+                links += [sets[first.get(i, i)] for i in range(len(sets))]
+            columns = [pa.array(c, pa.int64()) for c in (found, numbers, links)]
+            yield pa.RecordBatch.from_arrays(columns, names=["_set", "n", "link"])
 
-    return rows.mapInArrow(count, "_set long, n long").groupBy("_set").agg((F.sum("n") - 1).alias("_links"))
+    return rows.mapInArrow(compare, "_set long, n long, link long")
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", recall: float = 0.995) -> DataFrame:
@@ -243,8 +265,10 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", re
     ``_group`` is null for a text without words.
     """
     sketches = stored(sketch_texts(docs, key, text, recall), "sketches")
-    groups = stored(connected(bucket_links(buckets(sketches), sketches)), "groups")
-    links = count_links(groups, sketches)
+    candidates = stored(connected(bucket_links(buckets(sketches), sketches)), "candidate-groups")
+    compared = stored(compare_groups(candidates, sketches), "compared")
+    links = compared.groupBy("_set").agg((F.sum("n") - 1).alias("_links"))
+    groups = connected(compared.select(F.col("_set").alias("u"), F.col("link").alias("v")))
     copies = sketches.where("_set is not null").groupBy("_set").agg((F.count("*") - 1).alias("_copies"))
     sets = (
         copies.join(groups.withColumnRenamed("node", "_set"), "_set", "left")

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
@@ -38,15 +38,50 @@ def test_groups_and_links_equal_all_pairs(table, prose, monkeypatch, bucket, blo
     assert near_duplicates.near_duplicates(docs.limit(0)).count() == 0
 
 
-def test_long_texts_link_across_the_sample_size(table, prose):
-    """Pairs of which one text has fewer and one more shingles than are compared."""
-    texts = []
-    for seed in range(25):
-        words = prose(seed, near_duplicates.SAMPLE + 60).split()
-        texts += [" ".join(words[:-70]), " ".join(words)]
+def links_of_all_pairs(texts: list[str]) -> dict[int, int]:
+    """Links of every text, by comparing each pair that shares a shingle."""
+    sets, holders, common = [], defaultdict(list), Counter()
+    for n, text in enumerate(texts):
+        words = text.split()
+        sets.append({tuple(words[i : i + 5]) for i in range(len(words) - 4)})
+        for shingle in sets[-1]:
+            common.update((other, n) for other in holders[shingle])
+            holders[shingle].append(n)
+    links = dict.fromkeys(range(len(texts)), 0)
+    for (a, b), shared in common.items():
+        if shared >= 0.8 * (len(sets[a]) + len(sets[b]) - shared):
+            links[a] += 1
+            links[b] += 1
+    return links
+
+
+@pytest.mark.parametrize("block_bytes", [2**23, 20_000])
+def test_links_of_long_texts_equal_all_pairs(table, prose, monkeypatch, block_bytes):
+    """Texts around and well over the sample size, many of them close to the threshold."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_BYTES", block_bytes)
+    rnd, texts = random.Random(5), []
+    for seed in range(16):
+        words = prose(seed, near_duplicates.SAMPLE * (1 + seed % 3) + rnd.randint(-60, 60)).split()
+        for copy in range(4):
+            own = words[: len(words) - rnd.randint(0, 80)]
+            # Every changed word touches five shingles; 2.2% of words changed bring a pair to about 0.8.
+            for at in rnd.sample(range(len(own)), int(len(own) * rnd.uniform(0.018, 0.026)) if copy else 0):
+                own[at] = f"changed{copy}"
+            texts.append(" ".join(own))
     docs = table(list(enumerate(texts)), "doc_id int, text string")
-    groups = {r["doc_id"]: r["_group"] for r in near_duplicates.near_duplicates(docs).collect()}
-    assert sum(groups[i] == groups[i + 1] for i in range(0, 50, 2)) >= 24 and len(set(groups.values())) <= 26
+    found = {r["doc_id"]: r["_links"] for r in near_duplicates.near_duplicates(docs, recall=0.9999).collect()}
+    assert found == links_of_all_pairs(texts)
+
+
+def test_links_in_a_bucket_of_over_a_thousand_texts(table, prose):
+    """Texts that share a long template, in pairs that are alike beyond it."""
+    template, texts = prose(1, 60), []
+    for seed in range(560):
+        own = prose(10 + seed, 25).split()
+        texts += [f"{template} {' '.join(own)}", f"{template} {' '.join(own[:-2])} changed"]
+    docs = table(list(enumerate(texts)), "doc_id int, text string")
+    found = {r["doc_id"]: r["_links"] for r in near_duplicates.near_duplicates(docs, recall=0.9999).collect()}
+    assert found == links_of_all_pairs(texts)
 
 
 def test_repeated_strings_equal_plain_count(table, monkeypatch):
