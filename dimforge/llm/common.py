@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import wraps
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -44,6 +45,34 @@ def stored_alone(spark: SparkSession, make: Callable[[], DataFrame], purpose: st
     return result
 
 
+def keeps_columns(*added: str) -> Callable[[Callable[..., DataFrame]], Callable[..., DataFrame]]:
+    """Keep an operator's own columns apart from those of the table it is given.
+
+    The operator may use any name that starts with an underscore and those it
+    adds. Columns of the table with such names are renamed while it runs and
+    named back afterwards; one that bears the name of an ``added`` column gives
+    way to it. Arguments may name these columns too.
+    """
+
+    def decorate(operate: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+        @wraps(operate)
+        def run(docs: DataFrame, *args: object, **kwargs: object) -> DataFrame:
+            clashing = [c for c in docs.columns if c.startswith("_") or c.lower() in added]
+            if not clashing:
+                return operate(docs, *args, **kwargs)
+            aside = {c: f"set_aside_{i}" for i, c in enumerate(clashing)}
+            renamed = lambda value: aside.get(value, value) if isinstance(value, str) else value
+            result = operate(
+                docs.withColumnsRenamed(aside), *map(renamed, args), **{k: renamed(v) for k, v in kwargs.items()}
+            )
+            replaced = [new for old, new in aside.items() if old.lower() in added]
+            return result.drop(*replaced).withColumnsRenamed({new: old for old, new in aside.items() if new not in replaced})
+
+        return run
+
+    return decorate
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """Evaluate ``value`` once per row and use the result in ``body``."""
     return F.transform(F.array(value), body)[0]

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimforge.llm.common import WORD_BYTES, normalised_words, read_table, stored
+from dimforge.llm.common import WORD_BYTES, keeps_columns, normalised_words, read_table, stored
 
 WINDOW = 10
 #: Words of benchmark items that one automaton holds.
@@ -159,6 +159,7 @@ def item_blocks(benchmark: DataFrame, item: str, text: str) -> Iterator[list[tup
     yield block
 
 
+@keeps_columns("_n_words", "_hits", "_items")
 def find_benchmark_text(
     docs: DataFrame, benchmark: DataFrame, text: str = "text", item: str = "item_id",
     item_text: str = "text", window: int = WINDOW, keep_text: bool = True,
@@ -219,6 +220,7 @@ def without_hits(text: Column, hits: Column) -> Column:
     return F.when(F.size(hits) == 0, text).otherwise(F.array_join(parts, ""))
 
 
+@keeps_columns()
 def remove_benchmark_text(
     docs: DataFrame, benchmark: DataFrame, text: str = "text", most_coverage: float = 0.8
 ) -> DataFrame:

@@ -29,7 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dimforge.llm.common import read_table, stored
+from dimforge.llm.common import keeps_columns, read_table, stored
 
 SEQUENCE = 2048
 END_TOKEN = 1
@@ -287,6 +287,7 @@ def slots(patterns: list[Pattern]) -> list[tuple[int, int, int, int, int, int]]:
     return rows
 
 
+@keeps_columns("start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids")
 def pack(docs: DataFrame, text: str, tokenizer_file: str, with_ids: bool = False) -> DataFrame:
     """Pieces of all documents with their place in the packed sequences.
 

@@ -29,7 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimforge.llm.common import mix, read_table, smallest_in_windows, stored
+from dimforge.llm.common import keeps_columns, mix, read_table, smallest_in_windows, stored
 
 THRESHOLD = 400
 #: Surroundings of one anchor that a task compares at once; more are compared
@@ -201,6 +201,7 @@ def covered(starts: list[dict], size: int, threshold: int) -> np.ndarray:
     return np.cumsum(edges[:-1]) > 0
 
 
+@keeps_columns("_size", "_kept", "_spans")
 def remove_repeats(docs: DataFrame, text: str = "text", threshold: int = THRESHOLD, key: str | None = None) -> DataFrame:
     """Add ``_size``, ``_kept`` (the remaining bytes) and ``_spans`` (removed ranges).
 

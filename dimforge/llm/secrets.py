@@ -3,9 +3,10 @@
 Assignments (``token = ...``), access key ids and long hexadecimal runs are
 always reported. Further candidates (vendor tokens, signed web tokens,
 private keys, passwords in addresses) are reported only if they look live: a
-value that several owners hold is a copied example, a value that only a few
-hold is likely a credential in use. Ownership is counted over the whole
-corpus.
+value that several owners hold, or two owners in many repositories, is a
+copied example. A value that one owner holds is likely a credential in use,
+however many of that owner's repositories repeat it. Owners and repositories
+are counted over the whole corpus.
 
 Everything is built from Spark's own column functions.
 
@@ -19,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dimforge.llm.common import let, read_table, stored
+from dimforge.llm.common import keeps_columns, let, read_table, stored
 
 ASSIGNMENT = (
     r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -100,12 +101,15 @@ def ownership(spans: DataFrame, owner: str, repository: str) -> DataFrame:
     )
 
 
+@keeps_columns("_spans", "_copied")
 def find_secrets(
-    docs: DataFrame, text: str, owner: str, repository: str, keep_text: bool = True, example_owners: int = 3
+    docs: DataFrame, text: str, owner: str, repository: str, keep_text: bool = True,
+    example_owners: int = 3, example_repositories: int = 10,
 ) -> DataFrame:
     """Add ``_spans`` (reported spans) and ``_copied`` to every document.
 
-    A value held by ``example_owners`` or more owners is a copied example.
+    A value held by ``example_owners`` or more owners is a copied example, and
+    so is one that several owners hold in ``example_repositories`` or more.
     ``_copied`` counts the reported spans whose value is one.
     """
     found = docs.select(
@@ -115,7 +119,8 @@ def find_secrets(
     )
     found = stored(found, "secret-spans")
     having = found.where(F.size("_spans") > 0)
-    copied = ownership(having, owner, repository).where(F.col("n_owners") >= example_owners)
+    widely = (F.col("n_owners") > 1) & (F.col("n_repositories") >= example_repositories)
+    copied = ownership(having, owner, repository).where((F.col("n_owners") >= example_owners) | widely)
     per_row = (
         having.select("_row", F.explode("_spans.value").alias("value"))
         .join(copied, "value")
@@ -151,6 +156,7 @@ def masked(text: Column, spans: Column) -> Column:
     return F.when(F.size(spans) == 0, text).otherwise(F.aggregate(spans, start, step, rest))
 
 
+@keeps_columns()
 def mask_secrets(docs: DataFrame, text: str = "text", owner: str = "source", repository: str = "doc_id") -> DataFrame:
     """The documents with every reported secret masked; no document is dropped."""
     found = find_secrets(docs, text, owner, repository)

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dimforge.llm.common import read_table, stored
+from dimforge.llm.common import keeps_columns, read_table, stored
 
 #: Words of addresses that are not wanted.
 BLOCKED_WORDS = (
@@ -153,6 +153,7 @@ def address_scores(addresses: DataFrame) -> DataFrame:
     return tokens.join(odds, "word").groupBy("address").agg(F.sum("odds").alias("score"))
 
 
+@keeps_columns("host", "path", "rule", "verdict", "score")
 def judge_urls(pages: DataFrame, url: str = "url", rules: list[tuple[str, str]] = RULES) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``verdict`` and ``score`` to every page.
 
@@ -161,8 +162,7 @@ def judge_urls(pages: DataFrame, url: str = "url", rules: list[tuple[str, str]]
     host, path = host_and_path(F.col(url))
     names = F.array_join(F.filter(F.split(F.lower(F.concat_ws("/", "host", "path")), "[^a-z]+"), lambda x: x != ""), " ")
     judged = (
-        pages.drop("host", "path", "rule", "verdict", "score")
-        .withColumns({"host": host, "path": path})
+        pages.withColumns({"host": host, "path": path})
         .withColumns({"_rule": longest_rule(F.col("host"), F.col("path"), rules), "_address": names})
     )
     scores = address_scores(judged.select(F.col("_address").alias("address")).distinct())
