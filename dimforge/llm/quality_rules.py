@@ -136,16 +136,17 @@ def standard_rules(text: Column, measures: Column | None = None) -> list[Rule]:
     ]
 
 
-def order_by_yield(docs: DataFrame, rules: list[Rule], sample_rows: int = 2_000) -> list[Rule]:
-    """Order ``rules`` by rejected documents per second, measured on a sample.
+def sampled(docs: DataFrame, rows: int = 2_000) -> DataFrame:
+    """About ``rows`` documents, drawn from the whole table."""
+    return docs.sample(min(1.0, rows / max(docs.count(), 1)), seed=7)
 
-    The sample of about ``sample_rows`` documents is drawn from the whole
-    table. Ties keep the given order.
+
+def order_by_yield(sample: DataFrame, rules: list[Rule]) -> list[Rule]:
+    """Order ``rules`` by rejected documents per second, measured on ``sample``.
+
+    Ties keep the given order.
     """
-    total = docs.count()
-    if total == 0:
-        return list(rules)
-    sample = stored(docs.sample(min(1.0, sample_rows / total), seed=7), "rule-sample")
+    sample = stored(sample, "rule-sample")
 
     def run(rejects: Column) -> tuple[float, int]:
         began = time.perf_counter()
@@ -170,7 +171,7 @@ def first_rejection(rules: list[Rule]) -> Column:
 
 def keep_good_documents(docs: DataFrame, text: str = "text") -> DataFrame:
     """The documents no rule rejects, with their columns unchanged."""
-    rules = order_by_yield(docs.select(text), standard_rules(F.col(text)))
+    rules = order_by_yield(sampled(docs.select(text)), standard_rules(F.col(text)))
     return docs.where(first_rejection(rules).isNull())
 
 
@@ -178,24 +179,20 @@ def quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """Measures and verdict of every document.
 
     ``base_failed`` marks texts under 50 words or with over half of their
-    words in repeated three-word windows; ``kept`` is the cascade's verdict
-    and ``rejected_by`` the rule behind it.
+    words in repeated three-word windows; ``kept`` is the cascade's verdict.
     """
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     text, m = F.col("text"), F.col("measures")
-    rules = order_by_yield(docs.select("text", word_measures(text).alias("measures")), standard_rules(text, m))
+    sample = sampled(docs.select("text")).withColumn("measures", word_measures(text))
+    rules = order_by_yield(sample, standard_rules(text, m))
     base_failed = (m["n_words"] < 50) | (100 * m["n_repeat_words"] > 50 * m["n_words"])
-    return (
-        docs.withColumn("measures", word_measures(text))
-        .select(
-            "doc_id",
-            m["n_words"].alias("n_words"),
-            (F.char_length(F.coalesce(text, F.lit(""))) - count_of(text, SPACE)).cast("long").alias("word_chars"),
-            count_of(text, SYMBOLS).alias("n_symbols"),
-            duplicate_lines(text).alias("n_dup_lines"),
-            m["n_repeat_words"].alias("n_repeat_words"),
-            base_failed.alias("base_failed"),
-            first_rejection(rules).alias("rejected_by"),
-        )
-        .withColumn("kept", F.col("rejected_by").isNull())
+    return docs.withColumn("measures", word_measures(text)).select(
+        "doc_id",
+        m["n_words"].alias("n_words"),
+        (F.char_length(F.coalesce(text, F.lit(""))) - count_of(text, SPACE)).cast("long").alias("word_chars"),
+        count_of(text, SYMBOLS).alias("n_symbols"),
+        duplicate_lines(text).alias("n_dup_lines"),
+        m["n_repeat_words"].alias("n_repeat_words"),
+        base_failed.alias("base_failed"),
+        first_rejection(rules).isNull().alias("kept"),
     )
