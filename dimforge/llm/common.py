@@ -19,17 +19,25 @@ def read_table(spark: SparkSession, folder: str, table: str) -> DataFrame:
 #: Folders that ``stored`` has written in this process and not yet removed.
 WRITTEN: list[str] = []
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` once below the shared checkpoint folder and read it back.
 
     Later steps then start from files every executor can read, so a lost
     executor costs no recomputation and row numbers taken before the write
-    stay fixed.
+    stay fixed. The shuffle files behind the write are of no more use after it
+    and are removed at once.
     """
     spark = df.sparkSession
     path = new_scratch_path(spark, purpose)
-    df.write.option("compression", "zstd").parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     WRITTEN.append(path)
     return spark.read.schema(df.schema).parquet(path)
 
