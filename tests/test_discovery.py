@@ -76,3 +76,19 @@ def test_dependencies_equal_a_count_of_all_sets(spark):
     df = spark.createDataFrame(rows, "a int, b string, c string, d int, e string")
     assert sorted(map(tuple, dependencies.column_dependencies(df, names).collect())) == sorted(want)
     assert dependencies.column_dependencies(df.limit(0), names).count() == 0
+
+
+def test_most_sets_are_ruled_out_before_all_rows_are_counted(spark, monkeypatch):
+    """No set determines a value of its own in every row, which a part of the rows shows."""
+    counted = []
+    count = dependencies.checked_sets
+
+    def noted(tuples, candidates):
+        counted.append((tuples.count(), candidates))
+        return count(tuples, candidates)
+
+    monkeypatch.setattr(dependencies, "checked_sets", noted)
+    rows = [(i, i % 7, i % 5, i % 3) for i in range(4000)]
+    found = dependencies.column_dependencies(spark.createDataFrame(rows, "own int, a int, b int, c int"), ["own", "a", "b", "c"])
+    assert {r["determinants"] for r in found.collect()} == {"own"}
+    assert not [c for n, tried in counted if n == 4000 for c in tried if c[1] == "own"]
