@@ -72,6 +72,19 @@ def test_late_and_contradicting_records_in_a_history(spark, tmp_path):
     assert history.load_customer_history(spark, people.limit(0), str(tmp_path)).count() == 0
 
 
+def test_a_history_is_sorted_without_the_attributes(spark, tmp_path, monkeypatch):
+    """Names and addresses are much wider than the keys that order them."""
+    sorted_columns = []
+
+    def noted(rows, *args, **kwargs):
+        sorted_columns.extend(rows.columns)
+        return with_neighbour(rows, *args, **kwargs)
+
+    monkeypatch.setattr(history, "with_neighbour", noted)
+    history.load_customer_history(spark, dated(internal(spark, {"cust_id": 1}), [1]), str(tmp_path))
+    assert sorted_columns and not set(sorted_columns) & set(history.ATTRIBUTES)
+
+
 def test_neighbours_cross_ranges(spark):
     """One key holds most rows, so its neighbours lie in many ranges."""
     rnd = random.Random(1)
