@@ -165,9 +165,9 @@ def stage(spark: SparkSession, df: DataFrame, path: str,
     """
     token = uuid.uuid4().hex
     pending = f"{path}/{PENDING}/{token}"
-    df.write.mode("errorifexists").parquet(f"{pending}/data")
+    df.write.mode("errorifexists").option("compression", "zstd").parquet(f"{pending}/data")
     for name, side in (meta or {}).items():
-        side.write.mode("errorifexists").parquet(f"{pending}/data/_meta/{name}")
+        side.write.mode("errorifexists").option("compression", "zstd").parquet(f"{pending}/data/_meta/{name}")
     return token
 
 
@@ -216,7 +216,7 @@ def materialize(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     the very same rows, and the lineage up to here is cut, so a lost executor
     re-reads files instead of recomputing the joins.
     """
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
     return spark.read.parquet(path)
 
 

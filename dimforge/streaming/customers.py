@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dimforge.operators.conform import conform
-from dimforge.operators.joins import SALT, drop_salts, left_join_on_key
+from dimforge.operators.joins import SALT, checked_broadcast, drop_salts, left_join_on_key
 from dimforge.operators.validate import (
     ROW_RULE_KINDS,
     VIOLATIONS,
@@ -88,12 +88,16 @@ def accept_first(checked: DataFrame) -> DataFrame:
     accepted before, or is accepted by an earlier batch of ``checked``. The
     earliest batch per key is a grouped minimum, aggregated partially before
     its shuffle, so a key held by a third of all rows moves one row per task.
+    Only keys with later rows are looked up; while they are few, ``checked``
+    itself is not shuffled.
     """
-    first_ok = (
-        checked.where(F.col("ok")).groupBy("cust_id")
-        .agg(F.min("batch_id").alias("accept_batch"))
+    batches = checked.groupBy("cust_id").agg(
+        F.min(F.when(F.col("ok"), F.col("batch_id"))).alias("accept_batch"), F.max("batch_id").alias("last_batch")
     )
-    judged = left_join_on_key(checked, first_ok, "cust_id")
+    # Keys with rows after the batch that accepts them. Of any other key, the
+    # row that is ``ok`` is the one to accept.
+    seen_again = batches.where(F.col("accept_batch") < F.col("last_batch")).drop("last_batch")
+    judged = left_join_on_key(checked, checked_broadcast(seen_again), "cust_id")
     key_broken = (
         F.col("dup") | F.col("prior")
         | F.coalesce(F.col("accept_batch") < F.col("batch_id"), F.lit(False))
@@ -102,7 +106,7 @@ def accept_first(checked: DataFrame) -> DataFrame:
         *[c for c in judged.columns
           if c not in ("ok", "dup", "prior", "accept_batch", VIOLATIONS)
           and not c.startswith(SALT)],
-        (F.col("ok") & (F.col("batch_id") == F.col("accept_batch"))).alias("accepted"),
+        (F.col("ok") & (F.col("batch_id") == F.coalesce("accept_batch", "batch_id"))).alias("accepted"),
         F.when(key_broken, F.array_union(F.col(VIOLATIONS), F.array(F.lit(PK_CUSTOMER))))
         .otherwise(F.col(VIOLATIONS)).alias("rule_names"),
     )

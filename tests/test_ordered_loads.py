@@ -193,3 +193,16 @@ def test_replayed_snapshot_epoch_is_not_written_twice(spark):
     assert not customers.commit_snapshot(counts, 0, out)
     latest = customers.latest_snapshot(spark, out, customers.VIOLATION_COUNT_SCHEMA)
     assert sorted(map(tuple, latest.collect())) == [("CK_A", 3), ("CK_B", 1)]
+
+
+def test_few_keys_seen_again_do_not_shuffle_all_rows(spark):
+    rows = [(1, 1, False), (1, 2, True), (1, 3, True), (2, 1, True), (3, 2, False), (None, 1, False)]
+    checked = spark.createDataFrame(
+        [(k, b, ok, False, False, [] if k else ["NOT_NULL:CUST_ID"]) for k, b, ok in rows],
+        "cust_id long, batch_id long, ok boolean, dup boolean, prior boolean, violations array<string>")
+    judged = customers.accept_first(checked)
+    assert "SortMergeJoin" not in judged._jdf.queryExecution().executedPlan().toString()
+    found = {(r["cust_id"], r["batch_id"]): (r["accepted"], r["rule_names"]) for r in judged.collect()}
+    assert found == {
+        (1, 1): (False, []), (1, 2): (True, []), (1, 3): (False, ["PK_CUSTOMER"]), (2, 1): (True, []), (3, 2): (False, []),
+        (None, 1): (False, ["NOT_NULL:CUST_ID"])}
