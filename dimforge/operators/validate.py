@@ -130,6 +130,9 @@ def flag_violations(
                     .alias(key_field)
                 )
                 dups = dups.unionByName(prior).distinct()
+                if salt_column([key_field]) not in candidate.columns:
+                    # The candidate would be shuffled for this join alone.
+                    dups = checked_broadcast(dups)
             flagged = keyed_flag(flagged, dups, key_field, "__pk_broken")
             parts.append(F.when(F.col("__pk_broken"), F.lit(rule.name)))
         elif rule.kind == "foreign_key":

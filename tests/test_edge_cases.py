@@ -191,6 +191,15 @@ def test_second_load_is_refused_and_target_unchanged(spark):
     assert read_table(spark, CHANNELS, target).count() == 2
 
 
+def test_few_taken_keys_do_not_shuffle_the_candidate(spark):
+    rows = channels(spark, {"channel_id": 1}, {"channel_id": 2}, {"channel_id": 3}, {"channel_id": 3})
+    taken = spark.createDataFrame([(1,)], "channel_id int")
+    flagged = flag_violations(channel_candidate(rows), CHANNELS, as_of=AS_OF, existing_keys=taken, only=["primary_key"])
+    assert "SortMergeJoin" not in flagged._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r["channel_id"], r["violations"]) for r in flagged.collect()) == [
+        (1, ["PK_LL_CHANNELS"]), (2, []), (3, ["PK_LL_CHANNELS"]), (3, ["PK_LL_CHANNELS"])]
+
+
 def test_rejected_load_writes_nothing(spark):
     target = new_scratch_path(spark, "test-reject") + "/LL_CHANNELS"
     batch = channel_candidate(channels(spark, (1, "Web", "Direct", "T"), (2, "Shop", None, "T")))
