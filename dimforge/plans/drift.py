@@ -29,14 +29,17 @@ def value_drift(rows: DataFrame, columns: Sequence[str], batch: str) -> DataFram
     known = counts.withColumn("before", F.coalesce(F.sum("n").over(earlier("column_name", "value")), F.lit(0)))
     totals = counts.groupBy("column_name", batch).agg(F.sum("n").alias("rows"))
     totals = totals.withColumn("rows_before", F.sum("rows").over(earlier("column_name")))
-    share, share_before = F.col("n") / F.col("rows"), F.col("before") / F.col("rows_before")
+    # Whole numbers until the last division: sums do not depend on the order of rows.
+    whole = lambda c: F.col(c).cast("decimal(19,0)")
+    share, share_before = whole("n") * whole("rows_before"), whole("before") * whole("rows")
+    all_rows = (whole("rows") * whole("rows_before")).cast("double")
     return (
         known.join(totals, ["column_name", batch])
         .groupBy("column_name", batch, "rows", "rows_before")
         .agg(F.sum(F.abs(share - share_before)).alias("apart"), F.sum(share_before).alias("met"), F.sum(F.when(F.col("before") == 0, F.col("n")).otherwise(0)).alias("unseen"))
         .select(
             "column_name", batch, "rows",
-            ((F.col("apart") + 1 - F.col("met")) / 2).alias("drift"),
+            ((F.col("apart") - F.col("met") + whole("rows") * whole("rows_before")).cast("double") / (2 * all_rows)).alias("drift"),
             F.when(F.col("rows_before").isNotNull(), F.col("unseen")).cast("bigint").alias("unseen_rows"),
         )
     )
@@ -71,7 +74,7 @@ WITH long AS (
   SELECT *, sum(before) OVER (PARTITION BY t, c, b) AS all_before FROM every
 )
 SELECT t AS table_name, c AS column_name, b AS batch_id, rows::BIGINT AS rows,
-       CASE WHEN any_value(all_before) > 0 THEN sum(abs(own / rows - before / all_before)) / 2 END AS drift,
+       CASE WHEN any_value(all_before) > 0 THEN sum(abs(own * all_before - before * rows))::DOUBLE / (2 * (any_value(rows) * any_value(all_before))::DOUBLE) END AS drift,
        CASE WHEN any_value(all_before) > 0 THEN COALESCE(sum(own) FILTER (WHERE before = 0), 0) END::BIGINT AS unseen_rows
 FROM sums GROUP BY ALL
 """

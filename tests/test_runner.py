@@ -14,7 +14,7 @@ from dimforge.plans.dimensions import CUSTOMER
 
 
 def test_every_job_takes_spark_and_folder():
-    assert len(JOBS) == 55
+    assert len(JOBS) == 64
     for name, job in JOBS.items():
         assert job.__code__.co_varnames[:2] == ("spark", "folder"), name
 
